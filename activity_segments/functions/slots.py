@@ -50,6 +50,12 @@ def mask_active(prefix: str = "") -> Column:
     return F.expr(" + ".join(f"bit_count({prefix}{w})" for w in WORDS)).cast("int")
 
 
+def mask_vector(prefix: str = "") -> Column:
+    """168 doubles from a mask: 1.0 where the slot is active, else 0.0."""
+    word = _word_sql("i", prefix)
+    return F.expr(f"transform(sequence(0, {SLOTS - 1}), i -> cast(shiftright({word}, i % {WORD_BITS}) & 1L AS DOUBLE))")
+
+
 def slots_vector(slots: Column | str) -> Column:
     """168 doubles, 1.0 where the slot is in ``slots`` and 0.0 elsewhere."""
     s = col_or_name(slots)

@@ -28,6 +28,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from activity_segments import SLOTS
 from activity_segments.functions.slots import WORDS, mask_active, mask_slots
+from activity_segments.functions.text import computed_once
 
 TIE_TOLERANCE = 1e-9
 COUNT_SLOT = -1
@@ -45,6 +46,25 @@ CENTRE_SCHEMA = StructType(
 )
 
 
+def slot_sum_sql(slots: str, weights: tuple[int, ...]) -> str:
+    """SQL for the sum of ``weights[j]`` over the slots j in the array column ``slots`` (a sparse dot product).
+
+    The weights are one array literal written as SQL text: one expression to
+    parse instead of one API call per slot.
+    """
+    table = ", ".join(f"{int(w)}L" for w in weights)
+    return f"aggregate({slots}, 0L, (acc, j) -> acc + get(array({table}), j))"
+
+
+def _double(x: float) -> str:
+    """A DOUBLE literal in SQL text."""
+    return f"{float(x)!r}D"
+
+
+def slot_sum(slots: str, weights: tuple[int, ...]) -> Column:
+    return F.expr(slot_sum_sql(slots, weights))
+
+
 class NotEnoughProfiles(ValueError):
     """Raised when fewer distinct profiles exist than clusters are asked for."""
 
@@ -80,14 +100,17 @@ class Centres:
         return len(self.centres)
 
     def distances(self, slots: str = "slots", active: str = "active") -> Column:
-        """ARRAY<DOUBLE> of squared distances from a 0/1 profile to every centre."""
+        """ARRAY<DOUBLE> of squared distances from a 0/1 profile to every centre.
+
+        For a centre of ``n`` profiles with per-slot counts S and Q = sum(S^2):
+        ``m - 2 * dot / n + Q / n / n``, with ``dot`` the sum of S over the profile's slots.
+        """
         out = []
         for c in self.centres:
-            weights = F.array(*(F.lit(s) for s in c.sums))
-            dot = F.aggregate(F.col(slots), F.lit(0).cast("long"), lambda acc, j, w=weights: acc + F.get(w, j))
             q = c.square_norm_times_size2 / c.size / c.size
-            out.append(F.col(active) - dot * 2.0 / c.size + F.lit(q))
-        return F.array(*out)
+            dot = slot_sum_sql(slots, c.sums)
+            out.append(f"(CAST({active} AS DOUBLE) - 2.0D * {dot} / {c.size}L + {_double(q)})")
+        return F.expr(f"array({', '.join(out)})")
 
     def table_rows(self) -> list[tuple]:
         rows = []
@@ -116,17 +139,25 @@ class Centres:
 
 
 def nearest(distances: Column) -> Column:
-    """Index of the smallest distance; values within 1e-9 relative of it tie to the lower index."""
-    least = F.array_min(distances)
-    close = F.transform(distances, lambda d: d <= least + F.abs(least) * TIE_TOLERANCE)
+    """Index of the smallest distance; values within 1e-9 relative of it tie to the lower index.
+
+    ``distances`` should be a column reference (see :func:`assign`): the
+    expression is read once per centre.
+    """
+    close = F.transform(
+        distances, lambda d: d <= F.array_min(distances) + F.abs(F.array_min(distances)) * TIE_TOLERANCE
+    )
     return (F.array_position(close, F.lit(True)) - 1).cast("int")
 
 
 def assign(profiles: DataFrame, centres: Centres, slots: str = "slots", active: str = "active") -> DataFrame:
-    """Add ``prediction`` (nearest centre) and ``distance`` (its squared distance)."""
-    with_d = profiles.withColumn("_d", centres.distances(slots, active))
-    pred = nearest(F.col("_d"))
-    return with_d.withColumn("prediction", pred).withColumn(
+    """Add ``prediction`` (nearest centre) and ``distance`` (its squared distance).
+
+    The distance vector is computed once per row (a generator output is not
+    substituted into the expressions that read it).
+    """
+    with_d = profiles.select("*", computed_once(centres.distances(slots, active)).alias("_d"))
+    return with_d.withColumn("prediction", nearest(F.col("_d"))).withColumn(
         "distance", F.get(F.col("_d"), F.col("prediction"))
     ).drop("_d")
 
@@ -204,16 +235,25 @@ def lloyd(patterns: DataFrame, models: list[Centres], iterations: int) -> list[C
     """
     current = list(models)
     for _ in range(iterations):
-        preds = [nearest(m.distances()) for m in current]
-        tagged = patterns.select(
-            "slots", "active", "weight",
-            F.explode(F.array(*(F.struct(F.lit(g).alias("g"), p.alias("p")) for g, p in enumerate(preds)))).alias("_m"),
-        ).select("slots", "active", "weight", F.col("_m.g").alias("_model"), F.col("_m.p").alias("prediction"))
-        totals = _cluster_totals(tagged, "_model")
+        totals = _cluster_totals(assign_models(patterns, current), "_model")
         current = [_moved(m, totals, g) for g, m in enumerate(current)]
     return current
 
 
+def assign_models(patterns: DataFrame, models: list[Centres]) -> DataFrame:
+    """One row per (pattern, model): ``_model`` index, ``prediction`` and ``distance``.
+
+    The distance vector of every model is computed once per pattern.
+    """
+    tagged = patterns.select(
+        "slots", "active", "weight",
+        F.posexplode(F.array(*(m.distances() for m in models))).alias("_model", "_d"),
+    )
+    return tagged.withColumn("prediction", nearest(F.col("_d"))).select(
+        "slots", "active", "weight", "_model", "prediction", F.get(F.col("_d"), F.col("prediction")).alias("distance")
+    )
+
+
 def fit(patterns: DataFrame, k: int, iterations: int) -> Centres:
     """Fit one model: deterministic start, then ``iterations`` Lloyd steps."""
     return lloyd(patterns, [start_centres(patterns, k)], iterations)[0]
@@ -259,8 +299,7 @@ def silhouette_column(stats: list[ClusterStats], slots: str = "slots", active: s
     m = F.col(active).cast("long")
     sums = {}
     for i in nonempty:
-        weights = F.array(*(F.lit(s) for s in stats[i].sums))
-        dot = F.aggregate(F.col(slots), F.lit(0).cast("long"), lambda acc, j, w=weights: acc + F.get(w, j))
+        dot = slot_sum(slots, stats[i].sums)
         sums[i] = m * stats[i].count + F.lit(stats[i].active) - dot * 2
     pred = F.col(prediction)
     own_n = F.element_at(F.array(*(F.lit(s.count) for s in stats)), pred + 1)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from activity_segments import SLOTS
 from activity_segments.functions.dates import hour_of_week, week_start
-from activity_segments.functions.slots import WORDS, mask_active, mask_slots, slot_mask_aggs, slots_vector
+from activity_segments.functions.slots import WORDS, mask_active, mask_slots, mask_vector, slot_mask_aggs
 
 PAIR = ("client_id", "antenna_id")
 
@@ -49,7 +49,7 @@ def active_slots(events: DataFrame) -> DataFrame:
 def activity_vectors(events: DataFrame) -> DataFrame:
     """client_id, antenna_id, the 168-wide 0/1 ``features`` array and ``active``."""
     return slot_masks(events).select(
-        *PAIR, slots_vector(mask_slots()).alias("features"), mask_active().alias("active")
+        *PAIR, mask_vector().alias("features"), mask_active().alias("active")
     )
 
 

@@ -18,9 +18,9 @@ from activity_segments.operators.kmeans import (
     Centre,
     Centres,
     assign,
+    assign_models,
     cluster_stats,
     lloyd,
-    nearest,
     profile_patterns,
     silhouette_column,
     start_centres,
@@ -87,20 +87,7 @@ def k_sweep(patterns: DataFrame, ks: range = range(2, 9), iterations: int = 10)
         starts.append(Centres(tuple(centres)))
     finals = lloyd(patterns, starts, iterations)
 
-    tagged_cols = []
-    for g, m in enumerate(finals):
-        d = m.distances()
-        tagged_cols.append(
-            F.struct(F.lit(g).alias("g"), nearest(d).alias("p"), d.alias("d"))
-        )
-    tagged = patterns.select("slots", "active", "weight", F.explode(F.array(*tagged_cols)).alias("_m")).select(
-        "slots",
-        "active",
-        "weight",
-        F.col("_m.g").alias("_model"),
-        F.col("_m.p").alias("prediction"),
-        F.get(F.col("_m.d"), F.col("_m.p")).alias("distance"),
-    )
+    tagged = assign_models(patterns, finals)
     stats = cluster_stats(tagged, max(usable), "_model")
     s_by_model = [
         F.when(F.col("_model") == g, silhouette_column(stats[g][: usable[g]])) for g in range(len(usable)) if g in stats
