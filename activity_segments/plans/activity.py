@@ -92,3 +92,107 @@ def compare_antennas(spark: SparkSession, data_dir: str, a: str = "A07", b: str
     """Weekly shape of antenna ``a`` (business district) against ``b`` (the probe's antenna)."""
     shapes = profiles.antenna_profiles(profiles.active_slots(_events(spark, data_dir)))
     return profiles.compare_vectors(profiles.pick_vectors(shapes, "antenna_id", a, b, "profile"), 24)
+
+
+# Reference SQL (DuckDB) stating what each job returns, over the raw tables.
+
+_EVENTS = f"({inputs.ACCEPTED_EVENTS_SQL}) AS events"
+_SLOT = "CAST(24 * (isodow(ts) - 1) + hour(ts) AS INTEGER)"
+_FILE_DATE = r"CAST(strptime(regexp_extract(file_name, '([0-9]{2}_[0-9]{2}_[0-9]{4})\.[A-Za-z]+$', 1), '%d_%m_%Y') AS DATE)"
+
+EVENT_HOUR_OF_WEEK_SQL = f"SELECT client_id, antenna_id, ts, {_SLOT} AS slot FROM {_EVENTS}"
+
+EVENT_DAY_HOUR_SQL = f"""
+SELECT '#' || isodow(ts) || ';' || hour(ts) AS label, count(*) AS events FROM {_EVENTS} GROUP BY 1
+"""
+
+ACTIVE_SLOTS_SQL = f"""
+SELECT client_id, antenna_id, list_sort(list_distinct(list({_SLOT}))) AS slots
+FROM {_EVENTS} GROUP BY client_id, antenna_id
+"""
+
+ACTIVITY_VECTORS_SQL = f"""
+SELECT client_id, antenna_id,
+       list_transform(range(168), lambda i: CASE WHEN list_contains(slots, CAST(i AS INTEGER)) THEN 1.0 ELSE 0.0 END) AS features,
+       CAST(len(slots) AS INTEGER) AS active
+FROM ({ACTIVE_SLOTS_SQL}) AS profiles
+"""
+
+WEEKLY_ACTIVE_SLOTS_SQL = f"""
+SELECT client_id, antenna_id, CAST(date_trunc('week', ts) AS DATE) AS week_start,
+       list_sort(list_distinct(list({_SLOT}))) AS slots
+FROM {_EVENTS} GROUP BY 1, 2, 3
+"""
+
+PROFILE_STABILITY_SQL = f"""
+SELECT a.client_id, a.antenna_id, CAST(len(a.slots) AS INTEGER) AS week_a, CAST(len(b.slots) AS INTEGER) AS week_b,
+       CAST(len(list_intersect(a.slots, b.slots)) AS INTEGER) AS common,
+       len(list_intersect(a.slots, b.slots)) / (len(a.slots) + len(b.slots) - len(list_intersect(a.slots, b.slots))) AS jaccard
+FROM ({WEEKLY_ACTIVE_SLOTS_SQL}) AS a
+JOIN ({WEEKLY_ACTIVE_SLOTS_SQL}) AS b USING (client_id, antenna_id)
+WHERE a.week_start = DATE '2026-03-16' AND b.week_start = DATE '2026-03-23'
+"""
+
+SLOT_EVENT_HISTOGRAM_SQL = f"""
+SELECT CAST(g.slot AS INTEGER) AS slot, coalesce(h.events, 0) AS events, coalesce(h.clients, 0) AS clients,
+       coalesce(h.pairs, 0) AS pairs
+FROM (SELECT range AS slot FROM range(168)) AS g
+LEFT JOIN (
+  SELECT {_SLOT} AS slot, count(*) AS events, count(DISTINCT client_id) AS clients,
+         count(DISTINCT (client_id, antenna_id)) AS pairs
+  FROM {_EVENTS} GROUP BY 1
+) AS h ON g.slot = h.slot
+"""
+
+ANTENNA_SLOT_LOAD_SQL = f"""
+SELECT antenna_id, {_SLOT} AS slot, count(*) AS events, count(DISTINCT client_id) AS clients
+FROM {_EVENTS} GROUP BY 1, 2
+"""
+
+CLIENT_ANTENNA_REACH_SQL = f"""
+SELECT client_id, count(DISTINCT antenna_id) AS antennas, count(*) AS events,
+       count(DISTINCT {_SLOT}) AS slots, count(DISTINCT CAST(ts AS DATE)) AS days
+FROM {_EVENTS} GROUP BY client_id
+"""
+
+TOP_CLIENTS_BY_EVENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY events DESC, client_id) AS INTEGER) AS rank, client_id, events,
+       events / (SELECT count(*) FROM {_EVENTS}) AS share
+FROM (SELECT client_id, count(*) AS events FROM {_EVENTS} GROUP BY client_id) AS c
+QUALIFY rank <= 10
+"""
+
+TOP_ANTENNAS_BY_CLIENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY clients DESC, events DESC, antenna_id) AS INTEGER) AS rank,
+       antenna_id, clients, events
+FROM (SELECT antenna_id, count(DISTINCT client_id) AS clients, count(*) AS events FROM {_EVENTS} GROUP BY 1) AS a
+QUALIFY rank <= 10
+"""
+
+DAILY_EVENT_COUNTS_SQL = f"""
+SELECT CAST(ts AS DATE) AS day, antenna_id, count(*) AS events, count(DISTINCT client_id) AS clients,
+       count(*) FILTER (WHERE {_FILE_DATE} > CAST(ts AS DATE)) AS late
+FROM {_EVENTS} GROUP BY 1, 2
+"""
+
+ANTENNA_PROFILES_SQL = f"""
+WITH p AS ({ACTIVE_SLOTS_SQL}),
+     totals AS (SELECT antenna_id, count(*) AS pairs FROM p GROUP BY antenna_id),
+     grid AS (SELECT t.antenna_id, t.pairs, s.range AS slot FROM totals AS t CROSS JOIN range(168) AS s),
+     hits AS (SELECT antenna_id, slot, count(*) AS n
+              FROM (SELECT antenna_id, unnest(slots) AS slot FROM p) AS exploded GROUP BY antenna_id, slot)
+SELECT antenna_id, pairs, list(coalesce(n, 0) / pairs ORDER BY grid.slot) AS profile
+FROM grid LEFT JOIN hits USING (antenna_id, slot)
+GROUP BY antenna_id, pairs
+"""
+
+COMPARE_ANTENNAS_SQL = f"""
+WITH p AS ({ANTENNA_PROFILES_SQL}),
+     a AS (SELECT profile FROM p WHERE antenna_id = 'A07'),
+     b AS (SELECT profile FROM p WHERE antenna_id = 'A13')
+SELECT CAST(s.slot AS INTEGER) AS slot, CAST(s.slot // 24 AS INTEGER) AS block, CAST(s.slot % 24 AS INTEGER) AS "offset",
+       coalesce((SELECT profile[s.slot + 1] FROM a), 0.0) AS a,
+       coalesce((SELECT profile[s.slot + 1] FROM b), 0.0) AS b,
+       coalesce((SELECT profile[s.slot + 1] FROM a), 0.0) - coalesce((SELECT profile[s.slot + 1] FROM b), 0.0) AS diff
+FROM (SELECT range AS slot FROM range(168)) AS s
+"""

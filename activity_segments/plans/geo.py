@@ -30,3 +30,45 @@ def city_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def antennas_without_city(spark: SparkSession, data_dir: str) -> DataFrame:
     antennas = inputs.accepted_antennas(spark, data_dir)
     return geo.antennas_without_city(inputs.accepted_events(spark, data_dir), _pairs(spark, data_dir), antennas)
+
+
+# Reference SQL (DuckDB) stating what each job returns, over the raw tables.
+
+ANTENNAS_IN_CITIES_SQL = f"""
+SELECT a.antenna_id, a.lng, a.lat, c.city_name, c.population
+FROM ({inputs.ACCEPTED_ANTENNAS_SQL}) AS a, ({inputs.ACCEPTED_CITIES_SQL}) AS c
+WHERE len(list_filter(range(1, len(c.boundary)), lambda i:
+        ((c.boundary[i].lat <= a.lat) <> (c.boundary[i + 1].lat <= a.lat))
+        AND a.lng < (c.boundary[i + 1].lng - c.boundary[i].lng) * (a.lat - c.boundary[i].lat)
+                    / (c.boundary[i + 1].lat - c.boundary[i].lat) + c.boundary[i].lng)) % 2 = 1
+"""
+
+_PAIRS = f"(SELECT DISTINCT antenna_id, city_name FROM ({ANTENNAS_IN_CITIES_SQL}) AS placed) AS pairs"
+_EVENTS = f"({inputs.ACCEPTED_EVENTS_SQL}) AS events"
+
+CITY_SLOT_ACTIVITY_SQL = f"""
+SELECT city_name, CAST(24 * (isodow(ts) - 1) + hour(ts) AS INTEGER) AS slot, count(*) AS events,
+       count(DISTINCT client_id) AS clients
+FROM {_EVENTS} JOIN {_PAIRS} USING (antenna_id)
+GROUP BY 1, 2
+"""
+
+CITY_EVENT_TOTALS_SQL = f"""
+WITH names AS (SELECT city_name, max(population) AS population FROM ({inputs.ACCEPTED_CITIES_SQL}) AS c GROUP BY 1),
+     inside AS (SELECT city_name, count(DISTINCT antenna_id) AS antennas FROM {_PAIRS} GROUP BY 1),
+     activity AS (SELECT city_name, count(*) AS events, count(DISTINCT client_id) AS clients
+                  FROM {_EVENTS} JOIN {_PAIRS} USING (antenna_id) GROUP BY 1)
+SELECT n.city_name, n.population, coalesce(i.antennas, 0) AS antennas, coalesce(a.events, 0) AS events,
+       coalesce(a.clients, 0) AS clients,
+       CASE WHEN n.population <> 0 THEN 1000.0 * coalesce(a.events, 0) / n.population END AS per_thousand
+FROM names AS n LEFT JOIN inside AS i USING (city_name) LEFT JOIN activity AS a USING (city_name)
+"""
+
+ANTENNAS_WITHOUT_CITY_SQL = f"""
+SELECT antenna_id,
+       antenna_id IN (SELECT antenna_id FROM ({inputs.ACCEPTED_ANTENNAS_SQL}) AS s) AS has_site,
+       count(*) AS events
+FROM {_EVENTS}
+WHERE antenna_id NOT IN (SELECT antenna_id FROM {_PAIRS})
+GROUP BY antenna_id
+"""

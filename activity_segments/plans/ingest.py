@@ -120,3 +120,87 @@ def duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.struct(*ingest.CLIENT_COLUMNS)).alias("variants"),
     )
     return per_id.where(F.col("copies") >= 2)
+
+
+# Reference SQL (DuckDB) stating what each job returns, over the raw tables.
+
+_DATE_PATTERN = r"^([0-9]{2})(?s:.*)([0-9]{2})(?s:.*)([0-9]{4})-([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{3})$"
+
+SCAN_TABLE_SQL = """
+SELECT file_name, concat_ws(';', coalesce(client_id, ''), coalesce(date, ''), coalesce(antenna_id, '')) AS line
+FROM phone_events
+"""
+
+INGEST_EVENTS_SQL = inputs.ACCEPTED_EVENTS_SQL
+
+REPAIR_EVENT_DATES_SQL = f"""
+SELECT date,
+       CASE WHEN regexp_full_match(date, '{_DATE_PATTERN}') THEN
+         regexp_replace(date, '{_DATE_PATTERN}', '\\1/\\2/\\3-\\4:\\5:\\6.\\7')
+       END AS repaired
+FROM (SELECT DISTINCT date FROM phone_events WHERE date IS NOT NULL) AS dates
+"""
+
+EVENT_TIMESTAMPS_SQL = f"""
+SELECT date,
+       CASE WHEN TRY_CAST(mo AS INTEGER) BETWEEN 1 AND 12 AND TRY_CAST(d AS INTEGER) BETWEEN 1 AND 31
+                 AND TRY_CAST(mi AS INTEGER) <= 59 AND TRY_CAST(s AS INTEGER) <= 59
+                 AND (TRY_CAST(h AS INTEGER) <= 23 OR (h = '24' AND mi = '00' AND s = '00' AND ms = '000'))
+            THEN CAST(make_date(CAST(y AS INTEGER), CAST(mo AS INTEGER), 1) AS TIMESTAMP)
+                 + to_days(least(CAST(d AS INTEGER), day(last_day(make_date(CAST(y AS INTEGER), CAST(mo AS INTEGER), 1)))) - 1)
+                 + to_milliseconds(((CAST(h AS BIGINT) * 60 + CAST(mi AS BIGINT)) * 60 + CAST(s AS BIGINT)) * 1000 + CAST(ms AS BIGINT))
+       END AS ts
+FROM (
+  SELECT date, g.d AS d, g.mo AS mo, g.y AS y, g.h AS h, g.mi AS mi, g.s AS s, g.ms AS ms
+  FROM (
+    SELECT date, regexp_extract(date, '{_DATE_PATTERN}', ['d', 'mo', 'y', 'h', 'mi', 's', 'ms']) AS g
+    FROM (SELECT DISTINCT date FROM phone_events WHERE date IS NOT NULL) AS dates
+    WHERE regexp_full_match(date, '{_DATE_PATTERN}')
+  ) AS parts
+) AS fields
+"""
+
+VALIDATION_SUMMARY_SQL = f"""
+SELECT file_name,
+       count(*) AS lines,
+       count(*) FILTER (WHERE accepted) AS accepted,
+       count(*) FILTER (WHERE accepted AND raw_date <> date) AS repaired,
+       count(*) FILTER (WHERE NOT accepted) AS rejected,
+       count(*) - count(DISTINCT (coalesce(raw_client_id, chr(0) || 'null'), coalesce(raw_date, chr(0) || 'null'),
+                                  coalesce(raw_antenna_id, chr(0) || 'null'))) AS repeated
+FROM ({inputs.CLASSIFIED_EVENTS_SQL}) AS classified
+GROUP BY file_name
+"""
+
+DEDUPE_EVENTS_SQL = f"""
+SELECT client_id, antenna_id, ts, min(file_name) AS file_name, count(*) AS copies
+FROM ({inputs.ACCEPTED_EVENTS_SQL}) AS events
+GROUP BY client_id, antenna_id, ts
+"""
+
+INGEST_CLIENTS_SQL = inputs.ACCEPTED_CLIENTS_SQL
+INGEST_ANTENNAS_SQL = inputs.ACCEPTED_ANTENNAS_SQL
+INGEST_CITIES_SQL = inputs.ACCEPTED_CITIES_SQL
+
+_FILE_DATE_SQL = r"CAST(strptime(regexp_extract(file_name, '([0-9]{2}_[0-9]{2}_[0-9]{4})\.[A-Za-z]+$', 1), '%d_%m_%Y') AS DATE)"
+
+LATE_EVENTS_SQL = f"""
+SELECT client_id, antenna_id, ts, file_name, CAST(date_diff('day', CAST(ts AS DATE), {_FILE_DATE_SQL}) AS INTEGER) AS days_late
+FROM ({inputs.ACCEPTED_EVENTS_SQL}) AS events
+WHERE CAST(ts AS DATE) < {_FILE_DATE_SQL}
+"""
+
+UNKNOWN_CLIENT_EVENTS_SQL = f"""
+SELECT client_id, count(*) AS events, count(DISTINCT antenna_id) AS antennas
+FROM ({inputs.ACCEPTED_EVENTS_SQL}) AS events
+WHERE client_id NOT IN (SELECT client_id FROM ({inputs.ACCEPTED_CLIENTS_SQL}) AS clients)
+GROUP BY client_id
+"""
+
+DUPLICATE_CLIENTS_SQL = f"""
+SELECT client_id, count(*) AS copies,
+       count(DISTINCT (age, gender, nationality, civil_status, socioeconomic_level)) AS variants
+FROM ({inputs.ACCEPTED_CLIENTS_SQL}) AS clients
+GROUP BY client_id
+HAVING count(*) >= 2
+"""
