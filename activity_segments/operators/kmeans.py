@@ -102,14 +102,22 @@ class Centres:
     def distances(self, slots: str = "slots", active: str = "active") -> Column:
         """ARRAY<DOUBLE> of squared distances from a 0/1 profile to every centre.
 
-        For a centre of ``n`` profiles with per-slot counts S and Q = sum(S^2):
-        ``m - 2 * dot / n + Q / n / n``, with ``dot`` the sum of S over the profile's slots.
+        For a centre of ``n`` profiles with per-slot counts S and Q = sum(S^2),
+        the distance from a profile with ``m`` active slots is
+        ``(m*n^2 - 2*n*dot + Q) / n^2`` with ``dot`` the sum of S over the
+        profile's slots. While the numerator fits in 63 bits it is an exact
+        integer and the division is correctly rounded, so equal distances are
+        equal doubles and ties break by key, never by rounding noise; beyond
+        that it falls back to ``m - 2*dot/n + Q/n/n`` in doubles.
         """
         out = []
         for c in self.centres:
-            q = c.square_norm_times_size2 / c.size / c.size
+            n, q = c.size, c.square_norm_times_size2
             dot = slot_sum_sql(slots, c.sums)
-            out.append(f"(CAST({active} AS DOUBLE) - 2.0D * {dot} / {c.size}L + {_double(q)})")
+            if SLOTS * n * n + q < 2**62:
+                out.append(f"(CAST({active} AS BIGINT) * {n * n}L - {2 * n}L * {dot} + {q}L) / {_double(n * n)}")
+            else:
+                out.append(f"(CAST({active} AS DOUBLE) - 2.0D * {dot} / {n}L + {_double(q / n / n)})")
         return F.expr(f"array({', '.join(out)})")
 
     def table_rows(self) -> list[tuple]:

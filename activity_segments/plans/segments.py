@@ -13,7 +13,8 @@ from activity_segments.operators import evaluation, geo, report
 from activity_segments.operators.kmeans import Centres
 from activity_segments.operators.profiles import weekly_active_slots
 from activity_segments.operators.segments import Segmentation, k_sweep as sweep, segment_profiles, stored_profiles
-from activity_segments.plans import inputs
+from activity_segments.plans import activity, inputs
+from activity_segments.plans import geo as geo_jobs
 from activity_segments.plans.activity import WEEK_A, WEEK_B
 from activity_segments.sinks.export import export_partitioned
 from activity_segments.storage import work_folder
@@ -156,3 +157,212 @@ def segment_export_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     back = spark.read.options(header=True, sep=";").schema(schema).csv(folder)
     return back.select(*(F.col(c) for c in report.REPORT_COLUMNS.values()))
+
+
+# Reference SQL (DuckDB) for k = 2 and one iteration, written from the
+# definitions: start centres, one Lloyd step, nearest centre with ties to the
+# lower index, exact squared distances from integer slot counts.
+
+def _distances_sql(centres: str, profiles: str = "profiles", keys: tuple[str, ...] = ("client_id", "antenna_id")) -> str:
+    """Squared distance of every profile to every centre, exactly: sum over the 168 slots of (x - S/n)^2.
+
+    With S the centre's per-slot member counts and n its size this is
+    (m*n^2 - 2*n*dot + sum(S^2)) / n^2, computed on integers and divided once.
+    """
+    cols = ", ".join(f"p.{k}" for k in keys)
+    return f"""
+    SELECT {cols}, c.cluster,
+           (CAST(len(p.slots) AS BIGINT) * c.n * c.n - 2 * c.n * coalesce(sum(c.s) FILTER (WHERE list_contains(p.slots, c.slot)), 0)
+            + max(c.q)) / CAST(c.n * c.n AS DOUBLE) AS d
+    FROM {profiles} AS p CROSS JOIN (SELECT *, sum(s * s) OVER (PARTITION BY cluster) AS q FROM {centres}) AS c
+    GROUP BY {cols}, c.cluster, c.n, len(p.slots)"""
+
+
+def _nearest_sql(distances: str) -> str:
+    return f"""
+    SELECT client_id, antenna_id, CAST(min(cluster) AS INTEGER) AS prediction, arg_min(d, cluster) AS distance
+    FROM (SELECT *, min(d) OVER (PARTITION BY client_id, antenna_id) AS dmin FROM {distances}) AS ranked
+    WHERE d <= dmin + 1e-9 * abs(dmin)
+    GROUP BY client_id, antenna_id"""
+
+
+SEGMENT_CTES = f"""
+profiles AS ({activity.ACTIVE_SLOTS_SQL}),
+firsts AS (SELECT slots, min((client_id, antenna_id)) AS first_key FROM profiles GROUP BY slots),
+start AS (SELECT CAST(row_number() OVER (ORDER BY first_key) - 1 AS INTEGER) AS cluster, slots FROM firsts QUALIFY cluster < 2),
+c0 AS (SELECT s.cluster, CAST(g.range AS INTEGER) AS slot,
+              CASE WHEN list_contains(s.slots, CAST(g.range AS INTEGER)) THEN 1 ELSE 0 END AS s, 1 AS n
+       FROM start AS s CROSS JOIN range(168) AS g),
+d0 AS ({_distances_sql("c0")}),
+a0 AS ({_nearest_sql("d0")}),
+m1 AS (SELECT prediction AS cluster, count(*) AS n FROM a0 GROUP BY prediction),
+s1 AS (SELECT a.prediction AS cluster, x.slot, count(*) AS hits
+       FROM a0 AS a JOIN (SELECT client_id, antenna_id, unnest(slots) AS slot FROM profiles) AS x
+       USING (client_id, antenna_id) GROUP BY a.prediction, x.slot),
+centres AS (SELECT c.cluster, c.slot,
+                   CASE WHEN m.n IS NULL THEN c.s ELSE coalesce(x.hits, 0) END AS s,
+                   coalesce(m.n, c.n) AS n,
+                   CASE WHEN m.n IS NULL THEN c.s / c.n ELSE coalesce(x.hits, 0) / m.n END AS value,
+                   coalesce(m.n, 0) AS members
+            FROM c0 AS c LEFT JOIN m1 AS m ON m.cluster = c.cluster
+            LEFT JOIN s1 AS x ON x.cluster = c.cluster AND x.slot = c.slot),
+d1 AS ({_distances_sql("centres")}),
+assigned AS ({_nearest_sql("d1")}),
+members AS (SELECT a.*, p.slots, len(p.slots) AS active FROM assigned AS a JOIN profiles AS p USING (client_id, antenna_id))
+"""
+"""Profiles, the two start centres, one Lloyd step, final ``centres`` and final ``assigned`` profiles."""
+
+REPRODUCIBLE_SEGMENTS_SQL = f"WITH {SEGMENT_CTES} SELECT client_id, antenna_id, prediction, distance FROM assigned"
+
+_SILHOUETTE_CTES = f"""{SEGMENT_CTES},
+sizes AS (SELECT prediction AS cluster, count(*) AS n, sum(active) AS total_active FROM members GROUP BY prediction),
+slot_hits AS (SELECT prediction AS cluster, slot, count(*) AS hits
+              FROM (SELECT prediction, unnest(slots) AS slot FROM members) AS x GROUP BY prediction, slot),
+dots AS (SELECT m.client_id, m.antenna_id, z.cluster, coalesce(sum(h.hits), 0) AS dot
+         FROM members AS m CROSS JOIN sizes AS z
+         LEFT JOIN (SELECT client_id, antenna_id, unnest(slots) AS slot FROM members) AS e
+           ON e.client_id = m.client_id AND e.antenna_id = m.antenna_id
+         LEFT JOIN slot_hits AS h ON h.cluster = z.cluster AND h.slot = e.slot
+         GROUP BY m.client_id, m.antenna_id, z.cluster),
+spread AS (SELECT m.client_id, m.antenna_id, m.prediction, z.cluster, z.n,
+                  z.n * m.active + z.total_active - 2 * d.dot AS total
+           FROM members AS m JOIN dots AS d USING (client_id, antenna_id) JOIN sizes AS z ON z.cluster = d.cluster),
+ab AS (SELECT client_id, antenna_id, prediction,
+              max(n) FILTER (WHERE cluster = prediction) AS own_n,
+              max(total / (n - 1)) FILTER (WHERE cluster = prediction AND n > 1) AS a,
+              min(total / n) FILTER (WHERE cluster <> prediction) AS b
+       FROM spread GROUP BY client_id, antenna_id, prediction),
+scores AS (SELECT *, CASE WHEN (SELECT count(*) FROM sizes) < 2 THEN NULL
+                          WHEN own_n = 1 OR a = b THEN 0.0
+                          ELSE (b - a) / greatest(a, b) END AS s
+           FROM ab)
+"""
+
+SILHOUETTE_SQL = f"WITH {_SILHOUETTE_CTES} SELECT avg(s) AS silhouette, count(*) AS profiles FROM scores"
+
+SILHOUETTE_PER_CLUSTER_SQL = f"""WITH {_SILHOUETTE_CTES}
+SELECT prediction, count(*) AS members, avg(s) AS silhouette FROM scores GROUP BY prediction
+"""
+
+_CONTINGENCY_CTES = f"""{SEGMENT_CTES},
+contingency AS (
+  SELECT CAST(k.range AS INTEGER) AS prediction, l.label,
+         (SELECT count(*) FROM members AS m WHERE m.prediction = k.range AND m.antenna_id = l.label) AS profiles
+  FROM range(2) AS k CROSS JOIN (SELECT DISTINCT antenna_id AS label FROM members) AS l),
+claims AS (SELECT * FROM contingency QUALIFY row_number() OVER (PARTITION BY prediction ORDER BY profiles DESC, label) = 1),
+kept AS (SELECT * FROM claims QUALIFY row_number() OVER (PARTITION BY label ORDER BY profiles DESC, prediction) = 1),
+label_map AS (SELECT CAST(k.range AS INTEGER) AS prediction, kept.label, coalesce(kept.profiles, 0) AS profiles
+              FROM range(2) AS k LEFT JOIN kept ON kept.prediction = k.range)
+"""
+
+CONTINGENCY_TABLE_SQL = f"WITH {_CONTINGENCY_CTES} SELECT prediction, label, profiles FROM contingency"
+
+CLUSTER_LABEL_MAP_SQL = f"WITH {_CONTINGENCY_CTES} SELECT prediction, label, profiles FROM label_map"
+
+CLUSTER_PURITY_SQL = f"""WITH {_CONTINGENCY_CTES}
+SELECT CASE WHEN n > 0 THEN top / n END AS purity, CASE WHEN n > 0 THEN kept / n END AS matched_purity, n AS profiles
+FROM (SELECT (SELECT sum(profiles) FROM contingency) AS n,
+             (SELECT sum(t) FROM (SELECT max(profiles) AS t FROM contingency GROUP BY prediction) AS x) AS top,
+             (SELECT sum(profiles) FROM label_map) AS kept) AS totals
+"""
+
+RMS_DISTANCE_SQL = f"""WITH {SEGMENT_CTES}
+SELECT coalesce(sum(distance), 0.0) AS cost, sqrt(sum(distance) / count(*)) AS rms, count(*) AS profiles FROM assigned
+"""
+
+COMPARE_PROFILES_SQL = f"""WITH {SEGMENT_CTES}
+SELECT a.slot, CAST(a.slot // 24 AS INTEGER) AS block, CAST(a.slot % 24 AS INTEGER) AS "offset",
+       a.value AS a, b.value AS b, a.value - b.value AS diff
+FROM centres AS a JOIN centres AS b ON a.slot = b.slot AND a.cluster = 0 AND b.cluster = 1
+"""
+
+SEGMENT_SIZES_SQL = f"""WITH {SEGMENT_CTES}
+SELECT CAST(k.range AS INTEGER) AS prediction, count(m.client_id) AS profiles, count(DISTINCT m.client_id) AS clients,
+       count(DISTINCT m.antenna_id) AS antennas, avg(m.active) AS mean_active
+FROM range(2) AS k LEFT JOIN members AS m ON m.prediction = k.range
+GROUP BY k.range
+"""
+
+CENTRE_PROFILES_SQL = f"WITH {SEGMENT_CTES} SELECT cluster, slot, value, members FROM centres"
+
+CLUSTER_PEAK_SLOTS_SQL = f"""WITH {SEGMENT_CTES}
+SELECT cluster, CAST(rank AS INTEGER) AS rank, slot, CAST(slot // 24 + 1 AS INTEGER) AS day,
+       CAST(slot % 24 AS INTEGER) AS hour, value
+FROM (SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY value DESC, slot) AS rank FROM centres) AS r
+WHERE rank <= 5
+"""
+
+NEAREST_CENTRE_DISTANCES_SQL = f"""WITH {SEGMENT_CTES}
+SELECT d.client_id, d.antenna_id, d.cluster, d.d AS distance, d.cluster = a.prediction AS nearest
+FROM d1 AS d JOIN assigned AS a USING (client_id, antenna_id)
+"""
+
+PROFILE_OUTLIERS_SQL = f"""WITH {SEGMENT_CTES}
+SELECT CAST(rank AS INTEGER) AS rank, client_id, antenna_id, prediction, distance, CAST(active AS INTEGER) AS active
+FROM (SELECT *, row_number() OVER (ORDER BY distance DESC, client_id, antenna_id) AS rank FROM members) AS r
+WHERE rank <= 100
+"""
+
+ENRICH_ASSIGNMENTS_SQL = f"""WITH {SEGMENT_CTES}
+SELECT a.client_id, a.antenna_id, a.prediction, c.age, c.gender, c.nationality, c.civil_status, c.socioeconomic_level
+FROM assigned AS a JOIN ({inputs.ACCEPTED_CLIENTS_SQL}) AS c USING (client_id)
+"""
+
+SEGMENT_DEMOGRAPHICS_SQL = f"""
+SELECT prediction, gender, socioeconomic_level, count(*) AS rows, count(DISTINCT client_id) AS clients,
+       avg(age) AS mean_age
+FROM ({ENRICH_ASSIGNMENTS_SQL}) AS enriched GROUP BY 1, 2, 3
+"""
+
+ANTENNA_SEGMENT_SHARE_SQL = f"""WITH {SEGMENT_CTES}
+SELECT l.antenna_id, CAST(k.range AS INTEGER) AS prediction,
+       count(*) FILTER (WHERE m.prediction = k.range) AS profiles,
+       count(*) FILTER (WHERE m.prediction = k.range) / count(*) AS share
+FROM (SELECT DISTINCT antenna_id FROM members) AS l CROSS JOIN range(2) AS k
+JOIN members AS m ON m.antenna_id = l.antenna_id
+GROUP BY l.antenna_id, k.range
+"""
+
+MULTI_SEGMENT_CLIENTS_SQL = f"""WITH {SEGMENT_CTES}
+SELECT client_id, count(*) AS pairs, count(DISTINCT prediction) AS segments,
+       list_sort(list_distinct(list(prediction))) AS segment_list
+FROM assigned GROUP BY client_id HAVING count(DISTINCT prediction) >= 2
+"""
+
+
+def _scored_sql(profile_sql: str, keys: str) -> str:
+    """Assign profiles (``keys`` plus ``slots``) to the final centres."""
+    distances = _distances_sql("centres", f"({profile_sql})", tuple(keys.split(", ")))
+    return f"""
+    SELECT {keys}, CAST(min(cluster) AS INTEGER) AS prediction
+    FROM (SELECT *, min(d) OVER (PARTITION BY {keys}) AS dmin FROM ({distances}) AS dd) AS ranked
+    WHERE d <= dmin + 1e-9 * abs(dmin)
+    GROUP BY {keys}"""
+
+
+SEGMENT_SHIFT_BETWEEN_WEEKS_SQL = f"""WITH {SEGMENT_CTES},
+weekly AS ({activity.WEEKLY_ACTIVE_SLOTS_SQL}),
+wa AS ({_scored_sql("SELECT client_id, antenna_id, slots FROM weekly WHERE week_start = DATE '2026-03-16'", "client_id, antenna_id")}),
+wb AS ({_scored_sql("SELECT client_id, antenna_id, slots FROM weekly WHERE week_start = DATE '2026-03-23'", "client_id, antenna_id")})
+SELECT client_id, antenna_id, wa.prediction AS prediction_a, wb.prediction AS prediction_b,
+       wa.prediction <> wb.prediction AS changed
+FROM wa JOIN wb USING (client_id, antenna_id)
+"""
+
+DAILY_SEGMENT_COUNTS_SQL = f"""WITH {SEGMENT_CTES},
+daily AS (SELECT client_id, antenna_id, CAST(ts AS DATE) AS day,
+                 list_distinct(list(CAST(24 * (isodow(ts) - 1) + hour(ts) AS INTEGER))) AS slots
+          FROM ({inputs.ACCEPTED_EVENTS_SQL}) AS e GROUP BY 1, 2, 3),
+scored AS ({_scored_sql("SELECT client_id, antenna_id, day, slots FROM daily", "client_id, antenna_id, day")})
+SELECT d.day, CAST(k.range AS INTEGER) AS prediction, count(s.client_id) AS profiles
+FROM (SELECT DISTINCT day FROM daily) AS d CROSS JOIN range(2) AS k
+LEFT JOIN scored AS s ON s.day = d.day AND s.prediction = k.range
+GROUP BY d.day, k.range
+"""
+
+SEGMENT_BY_CITY_SQL = f"""WITH {SEGMENT_CTES}
+SELECT p.city_name, a.prediction, count(*) AS profiles, count(DISTINCT a.client_id) AS clients
+FROM assigned AS a
+JOIN (SELECT DISTINCT antenna_id, city_name FROM ({geo_jobs.ANTENNAS_IN_CITIES_SQL}) AS placed) AS p USING (antenna_id)
+GROUP BY 1, 2
+"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from activity_segments.plans import activity, geo, ingest
+from activity_segments.plans import activity, geo, ingest, segments
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
 
@@ -41,6 +41,26 @@ CASES = {
     "city_slot_activity": (geo.city_slot_activity, geo.CITY_SLOT_ACTIVITY_SQL),
     "city_event_totals": (geo.city_event_totals, geo.CITY_EVENT_TOTALS_SQL),
     "antennas_without_city": (geo.antennas_without_city, geo.ANTENNAS_WITHOUT_CITY_SQL),
+    "reproducible_segments": (segments.reproducible_segments, segments.REPRODUCIBLE_SEGMENTS_SQL),
+    "silhouette": (segments.silhouette, segments.SILHOUETTE_SQL),
+    "silhouette_per_cluster": (segments.silhouette_per_cluster, segments.SILHOUETTE_PER_CLUSTER_SQL),
+    "contingency_table": (segments.contingency_table, segments.CONTINGENCY_TABLE_SQL),
+    "cluster_label_map": (segments.cluster_label_map, segments.CLUSTER_LABEL_MAP_SQL),
+    "cluster_purity": (segments.cluster_purity, segments.CLUSTER_PURITY_SQL),
+    "rms_distance": (segments.rms_distance, segments.RMS_DISTANCE_SQL),
+    "compare_profiles": (segments.compare_profiles, segments.COMPARE_PROFILES_SQL),
+    "segment_sizes": (segments.segment_sizes, segments.SEGMENT_SIZES_SQL),
+    "centre_profiles": (segments.centre_profiles, segments.CENTRE_PROFILES_SQL),
+    "cluster_peak_slots": (segments.cluster_peak_slots, segments.CLUSTER_PEAK_SLOTS_SQL),
+    "nearest_centre_distances": (segments.nearest_centre_distances, segments.NEAREST_CENTRE_DISTANCES_SQL),
+    "profile_outliers": (segments.profile_outliers, segments.PROFILE_OUTLIERS_SQL),
+    "enrich_assignments": (segments.enrich_assignments, segments.ENRICH_ASSIGNMENTS_SQL),
+    "segment_demographics": (segments.segment_demographics, segments.SEGMENT_DEMOGRAPHICS_SQL),
+    "antenna_segment_share": (segments.antenna_segment_share, segments.ANTENNA_SEGMENT_SHARE_SQL),
+    "multi_segment_clients": (segments.multi_segment_clients, segments.MULTI_SEGMENT_CLIENTS_SQL),
+    "segment_shift_between_weeks": (segments.segment_shift_between_weeks, segments.SEGMENT_SHIFT_BETWEEN_WEEKS_SQL),
+    "daily_segment_counts": (segments.daily_segment_counts, segments.DAILY_SEGMENT_COUNTS_SQL),
+    "segment_by_city": (segments.segment_by_city, segments.SEGMENT_BY_CITY_SQL),
 }
 
 FOLDERS = ("sf0.001", "odd")
