@@ -31,17 +31,30 @@ DATE_FULL = rf"\A{DATE_PARTS}\z"
 CANONICAL_DATE = "$1/$2/$3-$4:$5:$6.$7"
 
 
-def event_line_fields(line: Column | str) -> Column:
-    """Parse an event line into nine text parts in one regular-expression pass.
+CANONICAL_LINE = r"\A[0-9]{7}[A-Z];[0-9]{2}/[0-9]{2}/[0-9]{4}-[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3};A[0-9]{2}\z"
+"""An event line already in canonical form; matching it needs no backtracking."""
+
+_CANONICAL_SPANS = ((1, 8), (10, 2), (13, 2), (16, 4), (21, 2), (24, 2), (27, 2), (30, 3), (34, 3))
+"""1-based (position, length) of the nine parts in a canonical line."""
 
-    Returns ``[client, dd, MM, yyyy, HH, mm, ss, SSS, antenna]`` for a line that
-    matches, and nine empty strings for one that does not: the pattern has a
-    catch-all alternative whose groups are all absent, so ``regexp_replace``
-    always rewrites the whole line.
+
+def event_line_fields(line: Column | str) -> Column:
+    """Parse an event line into nine text parts.
+
+    Returns ``[client, dd, MM, yyyy, HH, mm, ss, SSS, antenna]`` for a line
+    that matches, and nine empty strings for one that does not. Most lines are
+    already canonical (``0123456Q;16/03/2026-09:30:00.000;A07``); they are
+    recognised by a pattern without backtracking and cut by position. Only the rest go through
+    the regular expression, which has a catch-all alternative whose groups are
+    all absent, so ``regexp_replace`` always rewrites the whole line.
     """
+    c = col_or_name(line)
+    canonical = c.rlike(CANONICAL_LINE)
+    by_position = F.array(*(F.substring(c, pos, length) for pos, length in _CANONICAL_SPANS))
     either = rf"\A(?:{CONTROL_OR_BLANK}*{EVENT_LINE}{CONTROL_OR_BLANK}*|(?s:.*))\z"
     replacement = ";".join(f"${i}" for i in range(1, 10))
-    return F.split(F.regexp_replace(col_or_name(line), either, replacement), ";")
+    by_pattern = F.split(F.regexp_replace(c, either, replacement), ";")
+    return F.when(canonical, by_position).otherwise(by_pattern)
 
 
 def repaired_date(raw: Column | str) -> Column:

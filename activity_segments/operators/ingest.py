@@ -56,19 +56,20 @@ def classify_events(raw: DataFrame) -> DataFrame:
     day, month, year, hour, minute, second, milli = (p[i].cast("int") for i in range(1, 8))
     matched = p[0] != ""
     canonical = F.concat(p[1], F.lit("/"), p[2], F.lit("/"), p[3], F.lit("-"), p[4], F.lit(":"), p[5], F.lit(":"), p[6], F.lit("."), p[7])
-    parsed = stage.select(
-        *(F.col(f"raw_{f}") for f in EVENT_FIELDS),
-        "file_name",
+    record = F.struct(
         F.when(matched, p[0]).alias("client_id"),
         F.when(matched, canonical).alias("date"),
         F.when(matched, p[8]).alias("antenna_id"),
         F.when(matched, lenient_timestamp(day, month, year, hour, minute, second, milli)).alias("ts"),
     )
+    parsed = stage.select(*(F.col(f"raw_{f}") for f in EVENT_FIELDS), "file_name", computed_once(record).alias("_r"))
     reason = (
-        F.when(F.col("client_id").isNull(), F.lit("line does not match client;date;antenna"))
-        .when(F.col("ts").isNull(), F.lit("date does not exist"))
+        F.when(F.col("_r.client_id").isNull(), F.lit("line does not match client;date;antenna"))
+        .when(F.col("_r.ts").isNull(), F.lit("date does not exist"))
+    )
+    return parsed.select(
+        *(F.col(f"raw_{f}") for f in EVENT_FIELDS), "file_name", "_r.*", reason.alias("reason")
     )
-    return parsed.withColumn("reason", reason)
 
 
 def accepted(classified: DataFrame, columns: tuple[str, ...], on_error: str = "drop") -> DataFrame:

@@ -53,13 +53,23 @@ def stash(df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` once for repeated use, cutting its lineage when possible.
 
     With a shared folder the rows are written as Parquet there and read back;
-    otherwise they are persisted (memory, then disk).
+    otherwise they are persisted (memory, then disk). A table small enough to
+    come back in fewer partitions than there are cores is spread over all of
+    them, so the passes that reuse it run in parallel.
     """
     folder = shared_folder(df.sparkSession)
     if folder is None and not df.sparkSession.sparkContext.master.startswith("local"):
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         kept.count()
         return kept
-    path = f"{require_shared_folder(df.sparkSession)}/stash-{name}-{uuid.uuid4().hex[:12]}"
+    spark = df.sparkSession
+    path = f"{require_shared_folder(spark)}/stash-{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    back = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if back.rdd.getNumPartitions() < cores:
+        # A small table came back in few files: spread it over every core once
+        # and keep it in memory for the passes that follow. A lost copy is
+        # rebuilt from the written files.
+        back = back.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    return back
