@@ -1,9 +1,9 @@
 """Model jobs over a data folder: fit MLlib segments, score with a saved model, run the full report.
 
-The full report job is the batch job this library grew from: validate events
-and subscribers, profile once, fit k-means (k = 2, one iteration, seed 1),
-assign every profile, join demographics, export ``analysis.csv`` and compute
-quality metrics over all profiles (before the join).
+The full report job validates events and subscribers, profiles once, fits
+k-means (k = 2, one iteration, seed 1), assigns every profile, joins
+demographics, exports ``analysis.csv`` and computes quality metrics over all
+profiles (before the join).
 """
 
 from __future__ import annotations

@@ -86,7 +86,7 @@ def test_concave_ring(spark):
     assert _placed(spark, CONCAVE, [(3.0, 2.0), (1.0, 2.0)]) == [True, False]
 
 
-def test_reference_antenna_in_madrid_only(spark):
+def test_madrid_antenna_is_not_in_logrono(spark):
     madrid = [(-3.7906265259, 40.3530853269), (-3.5769081116, 40.3530853269), (-3.5769081116, 40.5349377098),
               (-3.7906265259, 40.5349377098), (-3.7906265259, 40.3530853269)]
     logrono = [(-2.5417900085, 42.4284616342), (-2.3403453827, 42.4284616342), (-2.3403453827, 42.5200036645),
