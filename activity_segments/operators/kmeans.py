@@ -239,12 +239,24 @@ def _moved(old: Centres, totals: dict, g: int) -> Centres:
 def lloyd(patterns: DataFrame, models: list[Centres], iterations: int) -> list[Centres]:
     """Run ``iterations`` Lloyd steps for several independent models in lockstep.
 
-    Each step is one aggregation over the patterns for all models together.
+    Each step is one aggregation over the patterns for all models still
+    moving. A step is a deterministic function of the centres, so a model whose
+    centres did not change has converged and is left out of later steps; the
+    loop ends early once every model has converged.
     """
     current = list(models)
+    moving = list(range(len(current)))
     for _ in range(iterations):
-        totals = _cluster_totals(assign_models(patterns, current), "_model")
-        current = [_moved(m, totals, g) for g, m in enumerate(current)]
+        if not moving:
+            break
+        totals = _cluster_totals(assign_models(patterns, [current[g] for g in moving]), "_model")
+        still = []
+        for slot, g in enumerate(moving):
+            moved = _moved(current[g], totals, slot)
+            if moved != current[g]:
+                still.append(g)
+            current[g] = moved
+        moving = still
     return current
 
 

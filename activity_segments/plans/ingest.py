@@ -34,11 +34,8 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> str:
-    """Validate all events once, writing accepted events and the quarantine; returns the folder."""
-    folder = work_folder(spark, "events")
-    classified = ingest.classify_events(inputs.raw_events(spark, data_dir))
-    raw = {f: f"raw_{f}" for f in EVENT_FIELDS} | {"file_name": "file_name"}
-    return write_validated(classified, folder, ingest.EVENT_COLUMNS, raw)
+    """Validate all events, writing accepted events and the quarantine; returns the folder."""
+    return inputs.validated_events_folder(spark, data_dir)
 
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:

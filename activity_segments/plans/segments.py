@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_segments.operators import evaluation, geo, report
-from activity_segments.operators.kmeans import Centres
+from activity_segments.operators.kmeans import Centres, lloyd, start_centres
 from activity_segments.operators.profiles import weekly_active_slots
-from activity_segments.operators.segments import Segmentation, k_sweep as sweep, segment_profiles, stored_profiles
+from activity_segments.operators.segments import Segmentation, k_sweep as sweep, stored_profiles
 from activity_segments.plans import activity, inputs
 from activity_segments.plans import geo as geo_jobs
 from activity_segments.plans.activity import WEEK_A, WEEK_B
@@ -23,8 +23,26 @@ K = 2
 ITERATIONS = 1
 
 
+_fitted: dict[tuple, Segmentation] = {}
+_stored: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+
+
+def stored_profiles_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Profiles and patterns of the validated events, stored once per validated table."""
+    key = (spark.sparkContext.applicationId, inputs.validated_events_folder(spark, data_dir))
+    if key not in _stored:
+        _stored[key] = stored_profiles(inputs.accepted_events(spark, data_dir))
+    return _stored[key]
+
+
 def segmentation(spark: SparkSession, data_dir: str, k: int = K, iterations: int = ITERATIONS) -> Segmentation:
-    return segment_profiles(inputs.accepted_events(spark, data_dir), k, iterations)
+    """The deterministic segmentation of a data folder, fitted once per validated table, k and iterations."""
+    key = (spark.sparkContext.applicationId, inputs.validated_events_folder(spark, data_dir), k, iterations)
+    if key not in _fitted:
+        profiles, patterns = stored_profiles_of(spark, data_dir)
+        centres = lloyd(patterns, [start_centres(patterns, k)], iterations)[0]
+        _fitted[key] = Segmentation(profiles, patterns, centres)
+    return _fitted[key]
 
 
 def save_centres(spark: SparkSession, centres: Centres, folder: str) -> str:
@@ -96,7 +114,7 @@ def cluster_peak_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and silhouette for k = 2..8 with ten iterations each."""
-    _, patterns = stored_profiles(inputs.accepted_events(spark, data_dir))
+    _, patterns = stored_profiles_of(spark, data_dir)
     return sweep(patterns, range(2, 9), 10)
 
 
@@ -129,14 +147,14 @@ def multi_segment_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_shift_between_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     events = inputs.accepted_events(spark, data_dir)
-    seg = segment_profiles(events, K, ITERATIONS)
+    seg = segmentation(spark, data_dir)
     return report.segment_shift_between_weeks(weekly_active_slots(events), seg.centres, WEEK_A, WEEK_B)
 
 
 def daily_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's profiles scored against centres saved by the segmentation job and loaded back."""
     events = inputs.accepted_events(spark, data_dir)
-    seg = segment_profiles(events, K, ITERATIONS)
+    seg = segmentation(spark, data_dir)
     folder = save_centres(spark, seg.centres, work_folder(spark, "centres"))
     return report.daily_segment_counts(events, load_centres(spark, folder))
 

@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from activity_segments.operators.segments import segment_profiles
 from activity_segments.plans import inputs
-from activity_segments.plans.segments import load_centres, save_centres
+from activity_segments.plans.segments import load_centres, save_centres, segmentation
 from activity_segments.sinks.export import export_text_lines as write_text_lines, text_lines
 from activity_segments.storage import work_folder
 from activity_segments.streaming import jobs
@@ -40,7 +39,7 @@ def streaming_profile_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the event stream against centres saved beforehand by the reproducible segmentation."""
     folder = work_folder(spark, "scoring-stream")
-    seg = segment_profiles(inputs.accepted_events(spark, data_dir), 2, 1)
+    seg = segmentation(spark, data_dir)
     centres = load_centres(spark, save_centres(spark, seg.centres, f"{folder}/centres"))
     jobs.run_segment_scoring(_stream(spark, data_dir), centres, f"{folder}/scores", f"{folder}/checkpoint")
     return jobs.read_scores(spark, f"{folder}/scores")
