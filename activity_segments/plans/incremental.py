@@ -43,18 +43,23 @@ def loaded_files(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", True).parquet(path).select("file_name", "load_id")
 
 
-def pending_files(raw: DataFrame, target: str) -> list[str]:
-    """Delivered file names not yet loaded, by delivery date and then name (names only reach the driver)."""
+def pending_files(raw: DataFrame, target: str, limit: int | None = None) -> list[str]:
+    """The next delivered file names not yet loaded, by delivery date and then name.
+
+    Only the names of the next ``limit`` files reach the Spark driver.
+    """
     done = loaded_files(raw.sparkSession, target)
     files = raw.select("file_name").distinct().join(done, "file_name", "left_anti")
     ordered = files.orderBy(file_date("file_name").asc_nulls_last(), F.col("file_name"))
+    if limit is not None:
+        ordered = ordered.limit(limit)
     return [r["file_name"] for r in ordered.collect()]
 
 
 def load_new_event_files(raw: DataFrame, target: str, max_files: int | None = None) -> list[str]:
     """One run: validate and append up to ``max_files`` pending files; returns the files loaded."""
     spark = raw.sparkSession
-    batch = pending_files(raw, target)[:max_files] if max_files else pending_files(raw, target)
+    batch = pending_files(raw, target, max_files)
     if not batch:
         return []
     load_id = uuid.uuid4().hex
