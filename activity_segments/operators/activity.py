@@ -198,6 +198,31 @@ def approx_pair_event_quantiles(
     )
 
 
+NIGHT_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
+"""Hours counted as night when estimating where a client lives."""
+
+
+def client_home_antenna(events: DataFrame) -> DataFrame:
+    """Each client's likely home antenna: the one with most distinct night hour-of-week slots.
+
+    Night is 22h to 05h on any weekday. Ties go to more night events, then to
+    the lower antenna id. Only clients with a night event appear. Events are
+    reduced to (client, antenna) before the per-client ranking, so a client
+    contributes at most one row per antenna to it.
+    """
+    night = events.where(F.hour("ts").isin(*NIGHT_HOURS)).select(
+        "client_id", "antenna_id", hour_of_week("ts").alias("slot")
+    )
+    per_pair = night.groupBy("client_id", "antenna_id").agg(
+        F.count_distinct("slot").alias("night_slots"), _count().alias("night_events")
+    )
+    order = Window.partitionBy("client_id").orderBy(
+        F.col("night_slots").desc(), F.col("night_events").desc(), F.col("antenna_id").asc()
+    )
+    ranked = per_pair.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
+    return ranked.select("client_id", "antenna_id", "night_slots", "night_events")
+
+
 def heavy_hitter_clients(events: DataFrame, threshold: float = 0.0075) -> DataFrame:
     """Clients whose share of all accepted events is at least ``threshold``.
 

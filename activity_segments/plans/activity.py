@@ -84,6 +84,10 @@ def heavy_hitter_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.heavy_hitter_clients(_events(spark, data_dir))
 
 
+def client_home_antenna(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.client_home_antenna(_events(spark, data_dir))
+
+
 def antenna_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.antenna_profiles(profiles.active_slots(_events(spark, data_dir)))
 
@@ -196,3 +200,10 @@ SELECT CAST(s.slot AS INTEGER) AS slot, CAST(s.slot // 24 AS INTEGER) AS block,
        coalesce((SELECT profile[s.slot + 1] FROM a), 0.0) - coalesce((SELECT profile[s.slot + 1] FROM b), 0.0) AS diff
 FROM (SELECT range AS slot FROM range(168)) AS s
 """
+
+CLIENT_HOME_ANTENNA_SQL = f"""
+SELECT client_id, antenna_id, night_slots, night_events
+FROM (SELECT client_id, antenna_id, count(DISTINCT {_SLOT}) AS night_slots, count(*) AS night_events
+      FROM {_EVENTS} WHERE hour(ts) IN (22, 23, 0, 1, 2, 3, 4, 5) GROUP BY client_id, antenna_id) AS nights
+QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY night_slots DESC, night_events DESC, antenna_id) = 1
+"""

@@ -36,6 +36,7 @@ CASES = {
     "top_antennas_by_clients": (activity.top_antennas_by_clients, activity.TOP_ANTENNAS_BY_CLIENTS_SQL),
     "daily_event_counts": (activity.daily_event_counts, activity.DAILY_EVENT_COUNTS_SQL),
     "antenna_profiles": (activity.antenna_profiles, activity.ANTENNA_PROFILES_SQL),
+    "client_home_antenna": (activity.client_home_antenna, activity.CLIENT_HOME_ANTENNA_SQL),
     "compare_antennas": (activity.compare_antennas, activity.COMPARE_ANTENNAS_SQL),
     "antennas_in_cities": (geo.antennas_in_cities, geo.ANTENNAS_IN_CITIES_SQL),
     "city_slot_activity": (geo.city_slot_activity, geo.CITY_SLOT_ACTIVITY_SQL),
