@@ -23,9 +23,6 @@ DATE_PARTS = (
 EVENT_LINE = r"([0-9]{7}[A-Z]);" + DATE_PARTS + r";(A[0-9]{2})"
 """Client id (7 digits and a capital), the date, and the antenna id ('A' and 2 digits)."""
 
-EVENT_LINE_FULL = rf"\A{CONTROL_OR_BLANK}*{EVENT_LINE}{CONTROL_OR_BLANK}*\z"
-"""A whole event line, allowing the blanks that trimming would remove at both ends."""
-
 DATE_FULL = rf"\A{DATE_PARTS}\z"
 
 CANONICAL_DATE = "$1/$2/$3-$4:$5:$6.$7"

@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from activity_segments import SLOTS
-from activity_segments.functions.text import col_or_name
 
 WORD_BITS = 56
 WORDS = ("w0", "w1", "w2")
@@ -54,19 +53,3 @@ def mask_vector(prefix: str = "") -> Column:
     """168 doubles from a mask: 1.0 where the slot is active, else 0.0."""
     word = _word_sql("i", prefix)
     return F.expr(f"transform(sequence(0, {SLOTS - 1}), i -> cast(shiftright({word}, i % {WORD_BITS}) & 1L AS DOUBLE))")
-
-
-def slots_vector(slots: Column | str) -> Column:
-    """168 doubles, 1.0 where the slot is in ``slots`` and 0.0 elsewhere."""
-    s = col_or_name(slots)
-    return F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: F.array_contains(s, i).cast("double"))
-
-
-def slots_mask(slots: str, prefix: str = "") -> list[Column]:
-    """The three mask words of the slot array column ``slots`` (per row, no aggregation)."""
-    return [
-        F.expr(
-            f"aggregate({slots}, 0L, (acc, x) -> acc | if(x div {WORD_BITS} = {i}, shiftleft(1L, x % {WORD_BITS}), 0L))"
-        ).alias(f"{prefix}{w}")
-        for i, w in enumerate(WORDS)
-    ]

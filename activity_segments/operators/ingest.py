@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from activity_segments.functions.dates import (
     canonical_date_parts,
@@ -35,9 +34,6 @@ CLIENT_COLUMNS = ("client_id", "age", "gender", "nationality", "civil_status", "
 ANTENNA_COLUMNS = ("antenna_id", "intensity", "lng", "lat")
 CITY_COLUMNS = ("city_name", "population", "boundary")
 
-POINT = StructType([StructField("lng", DoubleType()), StructField("lat", DoubleType())])
-
-
 def _raw(fields: tuple[str, ...]) -> list[Column]:
     return [F.col(f).alias(f"raw_{f}") for f in fields]
 

@@ -20,11 +20,6 @@ from activity_segments.functions.slots import WORDS, mask_active, mask_slots, ma
 PAIR = ("client_id", "antenna_id")
 
 
-def with_slot(events: DataFrame) -> DataFrame:
-    """Accepted events with ``slot`` = 24 x (ISO weekday - 1) + hour."""
-    return events.withColumn("slot", hour_of_week("ts"))
-
-
 def event_hour_of_week(events: DataFrame) -> DataFrame:
     """One row per accepted event: client_id, antenna_id, ts, slot."""
     return events.select("client_id", "antenna_id", "ts", hour_of_week("ts").alias("slot"))
