@@ -158,3 +158,14 @@ def merge_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_pending_days(events, table)
     return read_merged_profiles(spark, table)
 
+
+
+# Reference SQL (DuckDB): after every delivery date is merged, one row per pair.
+
+MERGE_DAILY_PROFILES_SQL = f"""
+SELECT client_id, antenna_id, list_sort(list_distinct(list(CAST(24 * (isodow(ts) - 1) + hour(ts) AS INTEGER)))) AS slots,
+       max(CAST(strptime(regexp_extract(file_name, '([0-9]{{2}}_[0-9]{{2}}_[0-9]{{4}})\\.[A-Za-z]+$', 1), '%d_%m_%Y') AS DATE))
+         AS last_file_date
+FROM ({inputs.ACCEPTED_EVENTS_SQL}) AS events
+GROUP BY client_id, antenna_id
+"""

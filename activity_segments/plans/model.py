@@ -108,7 +108,8 @@ def run_report(spark: SparkSession, data_dir: str, output: str) -> ReportRun:
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(header=True, sep=";").schema(REPORT_SCHEMA).csv(path)
+    """Rows of a written report file; report rows hold no nulls, so an empty field is empty text."""
+    return spark.read.options(header=True, sep=";", nullValue="\u0000").schema(REPORT_SCHEMA).csv(path)
 
 
 def segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:

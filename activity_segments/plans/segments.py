@@ -173,7 +173,8 @@ def segment_export_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
         "clientId string, antennaId string, K int, age int, gender string, nat string, civil string, socioEco string,"
         " segment int"
     )
-    back = spark.read.options(header=True, sep=";").schema(schema).csv(folder)
+    # report rows hold no nulls, so an empty field is read back as empty text
+    back = spark.read.options(header=True, sep=";", nullValue="\u0000").schema(schema).csv(folder)
     return back.select(*(F.col(c) for c in report.REPORT_COLUMNS.values()))
 
 
@@ -384,3 +385,11 @@ FROM assigned AS a
 JOIN (SELECT DISTINCT antenna_id, city_name FROM ({geo_jobs.ANTENNAS_IN_CITIES_SQL}) AS placed) AS p USING (antenna_id)
 GROUP BY 1, 2
 """
+
+SEGMENT_EXPORT_PARTITIONED_SQL = f"""
+SELECT client_id AS "clientId", antenna_id AS "antennaId", prediction AS "K", age, gender,
+       nationality AS nat, civil_status AS civil, socioeconomic_level AS "socioEco"
+FROM ({ENRICH_ASSIGNMENTS_SQL}) AS enriched
+"""
+
+STREAMING_SEGMENT_SCORING_SQL = f"WITH {SEGMENT_CTES} SELECT client_id, antenna_id, slots, prediction FROM members"

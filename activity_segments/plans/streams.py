@@ -70,3 +70,31 @@ def export_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_lines(events)
 
 
+
+
+# Reference SQL (DuckDB) stating what each job returns, over the raw tables.
+
+_EVENTS = f"({inputs.ACCEPTED_EVENTS_SQL}) AS events"
+_FILE_DATE = r"CAST(strptime(regexp_extract(file_name, '([0-9]{2}_[0-9]{2}_[0-9]{4})\.[A-Za-z]+$', 1), '%d_%m_%Y') AS DATE)"
+
+
+def _csv(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches(coalesce({col}, ''), '[,\"\\r\\n]') "
+        f"THEN '\"' || replace({col}, '\"', '\"\"') || '\"' ELSE coalesce({col}, '') END"
+    )
+
+
+EXPORT_TEXT_LINES_SQL = f"""
+SELECT true AS is_header, 'client_id,date,antenna_id' AS line
+UNION ALL
+SELECT false AS is_header, {_csv("client_id")} || ',' || {_csv("date")} || ',' || {_csv("antenna_id")} AS line
+FROM {_EVENTS}
+"""
+
+STREAMING_ANTENNA_SLOT_COUNTS_SQL = f"""
+SELECT antenna_id, date_trunc('hour', ts) AS window_start, count(*) AS events, count(DISTINCT client_id) AS clients
+FROM {_EVENTS}
+WHERE CAST(ts AS DATE) >= {_FILE_DATE} - INTERVAL 1 DAY
+GROUP BY 1, 2
+"""

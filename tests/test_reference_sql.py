@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from activity_segments.plans import activity, geo, ingest, segments
+from activity_segments.plans import activity, geo, incremental, ingest, segments, streams
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
 
@@ -42,6 +42,14 @@ CASES = {
     "city_slot_activity": (geo.city_slot_activity, geo.CITY_SLOT_ACTIVITY_SQL),
     "city_event_totals": (geo.city_event_totals, geo.CITY_EVENT_TOTALS_SQL),
     "antennas_without_city": (geo.antennas_without_city, geo.ANTENNAS_WITHOUT_CITY_SQL),
+    "export_text_lines": (streams.export_text_lines, streams.EXPORT_TEXT_LINES_SQL),
+    "streaming_antenna_slot_counts": (streams.streaming_antenna_slot_counts, streams.STREAMING_ANTENNA_SLOT_COUNTS_SQL),
+    "streaming_event_validation": (streams.streaming_event_validation, ingest.INGEST_EVENTS_SQL),
+    "streaming_profile_update": (streams.streaming_profile_update, activity.ACTIVE_SLOTS_SQL),
+    "incremental_event_load": (incremental.incremental_event_load, ingest.INGEST_EVENTS_SQL),
+    "merge_daily_profiles": (incremental.merge_daily_profiles, incremental.MERGE_DAILY_PROFILES_SQL),
+    "segment_export_partitioned": (segments.segment_export_partitioned, segments.SEGMENT_EXPORT_PARTITIONED_SQL),
+    "streaming_segment_scoring": (streams.streaming_segment_scoring, segments.STREAMING_SEGMENT_SCORING_SQL),
     "reproducible_segments": (segments.reproducible_segments, segments.REPRODUCIBLE_SEGMENTS_SQL),
     "silhouette": (segments.silhouette, segments.SILHOUETTE_SQL),
     "silhouette_per_cluster": (segments.silhouette_per_cluster, segments.SILHOUETTE_PER_CLUSTER_SQL),
@@ -83,3 +91,15 @@ def test_job_matches_reference_sql(spark, folder, name):
     job, sql = CASES[name]
     con = duck_for(folder)
     assert_same_rows(job(spark, folder), con.sql(sql))
+
+
+def test_report_rows_are_the_demographic_join(spark, folder):
+    from activity_segments.plans import model
+
+    report = model.segmentation_report(spark, folder)
+    assert set(r["K"] for r in report.select("K").distinct().collect()) <= {0, 1}
+    sql = (
+        'SELECT "clientId", "antennaId", age, gender, nat, civil, "socioEco" '
+        f"FROM ({segments.SEGMENT_EXPORT_PARTITIONED_SQL}) AS rows"
+    )
+    assert_same_rows(report.drop("K"), duck_for(folder).sql(sql))
