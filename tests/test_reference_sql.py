@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from activity_segments.plans import activity, geo, incremental, ingest, segments, streams
+from activity_segments.plans import activity, geo, incremental, ingest, inputs, segments, streams
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
 
@@ -103,3 +103,26 @@ def test_report_rows_are_the_demographic_join(spark, folder):
         f"FROM ({segments.SEGMENT_EXPORT_PARTITIONED_SQL}) AS rows"
     )
     assert_same_rows(report.drop("K"), duck_for(folder).sql(sql))
+
+
+def test_rejects_are_the_rows_validation_does_not_accept(spark, folder):
+    rejects = ingest.event_rejects(spark, folder)
+    assert rejects.where("reason IS NULL OR reason = ''").count() == 0
+    sql = (
+        "SELECT raw_client_id AS client_id, raw_date AS date, raw_antenna_id AS antenna_id, file_name "
+        f"FROM ({inputs.CLASSIFIED_EVENTS_SQL}) AS classified WHERE NOT accepted"
+    )
+    assert_same_rows(rejects.drop("reason"), duck_for(folder).sql(sql))
+
+
+def test_fitted_centres_keep_their_laws(spark, folder):
+    from activity_segments.plans import model
+
+    centres = model.fit_segments(spark, folder).collect()
+    profiles = duck_for(folder).sql(f"SELECT count(*) FROM ({activity.ACTIVE_SLOTS_SQL}) AS p").fetchall()[0][0]
+    members = {r["cluster"]: r["members"] for r in centres}
+    assert sorted(members) == [0, 1] and sum(members.values()) == profiles
+    assert len(centres) == 2 * 168
+    for r in centres:
+        assert 0.0 <= r["value"] <= 1.0
+        assert abs(r["value"] * r["members"] - round(r["value"] * r["members"])) < 1e-6
