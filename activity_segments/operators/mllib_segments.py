@@ -99,8 +99,16 @@ class SegmentFit:
         ]
 
     def assign(self, profiles: DataFrame | None = None) -> DataFrame:
-        """Profiles (default: the fitted ones) with the model's ``prediction``."""
-        return self.kmeans.transform(self.profiles if profiles is None else profiles)
+        """Profiles (default: the fitted ones) with the model's ``prediction``.
+
+        Stored profiles keep only their mask words; the feature vector is
+        rebuilt from them on the fly.
+        """
+        df = self.profiles if profiles is None else profiles
+        features = self.kmeans.getFeaturesCol()
+        if features not in df.columns:
+            df = df.withColumn(features, array_to_vector(mask_vector()))
+        return self.kmeans.transform(df)
 
 
 def fit_segments(events: DataFrame, k: int = 2, max_iter: int = 1, seed: int = 1) -> SegmentFit:
@@ -113,7 +121,7 @@ def fit_segments(events: DataFrame, k: int = 2, max_iter: int = 1, seed: int = 1
     are assigned to it.
     """
     profiler = ActivityProfiler()
-    profiles = stash(profiler.transform(events), "profiles")
+    profiles = stash(profiler.transform(events).drop(profiler.getOutputCol()), "profiles")
     patterns = stash(weighted_patterns(profiles), "patterns")
     distinct = patterns.limit(k).count()
     if distinct < k:

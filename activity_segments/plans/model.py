@@ -85,7 +85,8 @@ def run_report(spark: SparkSession, data_dir: str, output: str) -> ReportRun:
     events = inputs.accepted_events(spark, data_dir)
     clients = inputs.accepted_clients(spark, data_dir)
     fit = mllib_segments.fit_segments(events, K, MAX_ITER, SEED)
-    assigned = fit.assign().withColumn("prediction", F.col("prediction").cast("int"))
+    scored = fit.assign().select("client_id", "antenna_id", "slots", "active", F.col("prediction").cast("int"))
+    assigned = stash(scored, "assignments")  # read by the export and by every metric below
     rows = report.as_report(report.enrich_assignments(assigned, clients))
     path = write_single_file(rows, output)
 
