@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .tables import NO_ID, id_key, text_key, written
+from .tables import NO_ID, id_key, small_side, text_key, written
 
 BITS = 64
 #: Fingerprints under one key above which pairs are no longer compared directly.
@@ -134,7 +134,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 4, dense_key: int = DEN
     high = F.shiftrightunsigned("fingerprint", 32).bitwiseOR(F.lit(1 << 32))
     keyed = prints.select("fingerprint", F.explode(F.concat(_ball(low, 1, 32), _ball(high, 1, 32))).alias("key"))
     shared = written(keyed.groupBy("key").agg(F.count("*").alias("prints")).where("prints > 1"), "shared-keys")
-    met = written(keyed.join(shared, "key"), "met-keys")
+    met = written(keyed.join(small_side(shared), "key"), "met-keys")
     sparse = (
         met.where(F.col("prints") <= dense_key)
         .select("key", "fingerprint")

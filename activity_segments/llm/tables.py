@@ -39,3 +39,8 @@ def id_key(doc_id: str = "doc_id") -> Column:
 def text_key(text: str = "text") -> Column:
     """A 64-bit hash of the text; null counts as empty."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
+def small_side(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """A written table of short rows as a join side: sent to all tasks only while it is small."""
+    return F.broadcast(table) if table.count() <= most_rows else table
