@@ -23,7 +23,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 MAX_GRAM = 4
 #: Training texts used per language at most, and the words and n-grams of the model.
 TEXTS_PER_LANGUAGE = 5_000
-MOST_ENTRIES = 400_000
+MOST_ENTRIES = 200_000
 BACKOFF = math.log(0.4)
 
 
@@ -35,34 +35,30 @@ def letter_words(text: str | None) -> list[str]:
 class WordScores(dict):
     """Row numbers of scored words; unseen words are scored when first asked for."""
 
-    MOST_WORDS = 500_000
+    MOST_UNSEEN = 200_000
 
     def __init__(self, languages: list[str], words: dict[str, list[int]], grams: dict[str, list[int]]):
-        super().__init__()
-        self.languages = languages
+        super().__init__(zip(words, range(len(words))))
+        self.languages, self.known = languages, len(words)
         size = len(languages)
-        self.words, self.grams = ({k: self._log(v, total) for k, v in table.items()} for table, total in ((words, self._total(words, size)), (grams, self._total(grams, size))))
-        self.floor = -np.log(np.maximum(self._total(grams, size), 2.0)) + 2 * BACKOFF
-        self.rows = np.empty((1024, size))
+        self.rows = self._log(words, size)
+        self.grams, self.gram_rows = dict(zip(grams, range(len(grams)))), self._log(grams, size)
+        total = np.sum(list(grams.values()), axis=0, dtype=float) if grams else np.ones(size)
+        self.floor = -np.log(np.maximum(total, 2.0)) + 2 * BACKOFF
 
     @staticmethod
-    def _total(table: dict[str, list[int]], size: int) -> np.ndarray:
-        return np.sum(list(table.values()), axis=0, dtype=float) if table else np.ones(size)
-
-    @staticmethod
-    def _log(counts: list[int], total: np.ndarray) -> np.ndarray:
-        return np.log((np.array(counts) + 0.1) / (total + 1.0))
+    def _log(table: dict[str, list[int]], size: int) -> np.ndarray:
+        counts = np.array(list(table.values()), dtype=np.float32).reshape(-1, size)
+        return np.log((counts + 0.1) / (counts.sum(axis=0) + 1.0))
 
     def score(self, word: str) -> np.ndarray:
-        """Log score of one word in every language."""
-        if word in self.words:
-            return self.words[word]
+        """Log score of an unseen word in every language, from its n-grams."""
         marked, found = f"<{word}>", []
-        for at in range(max(1, len(marked) - 1)):
+        for at in range(len(marked) - 1):
             for size in range(MAX_GRAM, 0, -1):
                 row = self.grams.get(marked[at : at + size]) if at + size <= len(marked) else None
                 if row is not None:
-                    found.append(row + (MAX_GRAM - size) * BACKOFF)
+                    found.append(self.gram_rows[row] + (MAX_GRAM - size) * BACKOFF)
                     break
             else:
                 found.append(self.floor)
@@ -70,21 +66,26 @@ class WordScores(dict):
 
     def __missing__(self, word: str) -> int:
         at = len(self)
-        if at == len(self.rows):
-            self.rows = np.concatenate([self.rows, np.empty_like(self.rows)])
+        if at >= len(self.rows):
+            self.rows = np.concatenate([self.rows, np.empty((16384, len(self.languages)), np.float32)])
         self.rows[at] = self.score(word)
         self[word] = at
         return at
 
+    def forget(self) -> None:
+        """Drop the unseen words remembered so far."""
+        for word in [w for w, at in self.items() if at >= self.known]:
+            del self[word]
+
     def classify(self, text: str | None) -> tuple[str, float]:
         """The best language and its share of the probability; no letters give ``und`` and 0."""
         words = letter_words(text)
         if not words or not self.languages or not any(c.isalpha() for c in text):
             return UNKNOWN, 0.0
-        if len(self) > self.MOST_WORDS:
-            self.clear()
+        if len(self) > self.known + self.MOST_UNSEEN:
+            self.forget()
         at = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
-        total = sum(self.rows[at[i : i + 65536]].sum(axis=0) for i in range(0, len(at), 65536))
+        total = sum(self.rows[at[i : i + 65536]].sum(axis=0, dtype=float) for i in range(0, len(at), 65536))
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self.languages[best], float(1 / odds.sum())
