@@ -1,11 +1,11 @@
 """Antennas placed in city polygons, and event activity rolled up per city.
 
 The placement is a spatial theta join. A crossing edge needs the point's
-latitude in ``[min_lat, max_lat)`` of the ring and its longitude below the
-ring's ``max_lng``, whether or not the ring is closed, so those bounds are a
-safe prefilter. The polygon side is broadcast only after checking its row
-count; beyond the limit, polygons are replicated into the latitude bands they
-span and joined to antennas on the band (an equi-join), then tested exactly.
+latitude in ``[min_lat, max_lat)`` of the ring, whether or not the ring is
+closed, so these bounds are an exact prefilter. (Longitudes are none: where an
+edge crosses a latitude is rounded and may lie just beyond its end.) The antenna
+side goes to every task: an antenna id has two digits, so the table stays small
+however many polygons there are.
 """
 
 from __future__ import annotations
@@ -16,12 +16,6 @@ from pyspark.sql import functions as F
 from activity_segments.functions.dates import hour_of_week
 from activity_segments.functions.geometry import boundary_box, contains_point
 
-BROADCAST_POLYGON_LIMIT = 10_000
-"""Most polygons shipped to every executor; about 1 KB each."""
-
-LATITUDE_BAND = 0.25
-"""Band height, in degrees, of the band join used for large polygon sets."""
-
 PAIR_BROADCAST_LIMIT = 1_000_000
 """Most (antenna, city) pairs broadcast in event roll-ups."""
 
@@ -30,29 +24,16 @@ def _polygons(cities: DataFrame) -> DataFrame:
     return cities.select("city_name", "population", "boundary", *boundary_box("boundary"))
 
 
-def _within_bounds() -> F.Column:
-    return (F.col("lat") >= F.col("min_lat")) & (F.col("lat") < F.col("max_lat")) & (F.col("lng") < F.col("max_lng"))
-
-
-def antennas_in_cities(antennas: DataFrame, cities: DataFrame, band: float = LATITUDE_BAND) -> DataFrame:
+def antennas_in_cities(antennas: DataFrame, cities: DataFrame) -> DataFrame:
     """Every (antenna row, city row) pair whose boundary contains the antenna (even-odd rule).
 
     Output: antenna_id, lng, lat, city_name, population. Repeated rows on
     either side repeat the pair; a point in two overlapping cities gives two.
     """
-    points = antennas.select("antenna_id", "lng", "lat")
-    polygons = _polygons(cities)
-    inside = contains_point("boundary", "lng", "lat")
-    columns = ["antenna_id", "lng", "lat", "city_name", "population"]
-    if polygons.count() <= BROADCAST_POLYGON_LIMIT:
-        joined = points.join(F.broadcast(polygons), _within_bounds(), "inner")
-        return joined.where(inside).select(*columns)
-    first = F.floor(F.col("min_lat") / band).cast("long")
-    last = F.floor(F.col("max_lat") / band).cast("long")
-    banded = polygons.withColumn("band", F.explode(F.sequence(first, F.greatest(first, last))))
-    placed = points.withColumn("band", F.floor(F.col("lat") / band).cast("long"))
-    joined = placed.join(banded, "band", "inner")
-    return joined.where(_within_bounds() & inside).select(*columns)
+    points = F.broadcast(antennas.select("antenna_id", "lng", "lat"))
+    near = (F.col("lat") >= F.col("min_lat")) & (F.col("lat") < F.col("max_lat"))
+    joined = _polygons(cities).join(points, near & contains_point("boundary", "lng", "lat"))
+    return joined.select("antenna_id", "lng", "lat", "city_name", "population")
 
 
 def city_antennas(antennas: DataFrame, cities: DataFrame) -> DataFrame:

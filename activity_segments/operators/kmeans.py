@@ -105,10 +105,9 @@ class Centres:
         For a centre of ``n`` profiles with per-slot counts S and Q = sum(S^2),
         the distance from a profile with ``m`` active slots is
         ``(m*n^2 - 2*n*dot + Q) / n^2`` with ``dot`` the sum of S over the
-        profile's slots. While the numerator fits in 63 bits it is an exact
-        integer and the division is correctly rounded, so equal distances are
-        equal doubles and ties break by key, never by rounding noise; beyond
-        that it falls back to ``m - 2*dot/n + Q/n/n`` in doubles.
+        profile's slots. The numerator is an exact integer at every size (a
+        long where it fits in 63 bits, else a decimal), so equal distances tie
+        and ties break by key, never by rounding noise.
         """
         out = []
         for c in self.centres:
@@ -117,7 +116,8 @@ class Centres:
             if SLOTS * n * n + q < 2**62:
                 out.append(f"(CAST({active} AS BIGINT) * {n * n}L - {2 * n}L * {dot} + {q}L) / {_double(n * n)}")
             else:
-                out.append(f"(CAST({active} AS DOUBLE) - 2.0D * {dot} / {n}L + {_double(q / n / n)})")
+                exact = f"CAST({active} AS DECIMAL(9, 0)) * {n * n}BD - {2 * n}BD * CAST({dot} AS DECIMAL(19, 0)) + {q}BD"
+                out.append(f"CAST({exact} AS DOUBLE) / {_double(n * n)}")
         return F.expr(f"array({', '.join(out)})")
 
     def table_rows(self) -> list[tuple]:

@@ -3,10 +3,9 @@
 ``ActivityProfiler`` is a pipeline stage that turns events into one profile per
 (client, antenna) pair with a 168-slot 0/1 feature vector. ``fit_segments``
 profiles the events once, stores the profiles, and fits MLlib k-means
-(k-means|| start, squared Euclidean distance, no scaling) on the distinct slot
-sets weighted by how many profiles share them: Lloyd's updates with those
-weights equal the updates over all profiles, while each pass reads far fewer
-rows. The fitted pipeline (profiler and k-means model) scores any event table
+(k-means|| start, squared Euclidean distance, no weights or scaling) on all of
+them, so that common profiles are as likely to start a cluster as they are
+common. The fitted pipeline (profiler and k-means model) scores any event table
 and is saved and loaded with the standard ML persistence.
 """
 
@@ -78,12 +77,12 @@ def weighted_patterns(profiles: DataFrame, features: str = "features") -> DataFr
 
 @dataclass
 class SegmentFit:
-    """A fitted segment pipeline, the profiles it was fitted on, and the members behind each centre."""
+    """A fitted segment pipeline and the profiles it was fitted on."""
 
     model: PipelineModel
     profiles: DataFrame
     patterns: DataFrame
-    members: list[int]
+    seed: int
 
     @property
     def kmeans(self) -> KMeansModel:
@@ -92,10 +91,26 @@ class SegmentFit:
     def centres(self) -> list[list[float]]:
         return [list(map(float, c)) for c in self.kmeans.clusterCenters()]
 
+    def members(self) -> list[int]:
+        """Per cluster, the profiles whose mean the centre is after the last iteration.
+
+        MLlib does not report them, so the start of that iteration is
+        recovered by a fit with one iteration fewer (the same seed and stored
+        profiles give the same start) and the profiles are assigned to it.
+        """
+        iterations = self.kmeans.summary.numIter
+        start = self.kmeans if iterations == 0 else _fit(self.profiles, self.kmeans.getK(), iterations - 1, self.seed)
+        counts = start.transform(self.patterns).groupBy("prediction").agg(F.sum("weight").alias("n")).collect()
+        members = [0] * self.kmeans.getK()
+        for row in counts:
+            members[row["prediction"]] = int(row["n"])
+        return members
+
     def centre_rows(self) -> list[tuple[int, int, float, int]]:
         """(cluster, slot, value, members) for every cluster and slot."""
+        members = self.members()
         return [
-            (i, j, centre[j], self.members[i]) for i, centre in enumerate(self.centres()) for j in range(SLOTS)
+            (i, j, centre[j], members[i]) for i, centre in enumerate(self.centres()) for j in range(SLOTS)
         ]
 
     def assign(self, profiles: DataFrame | None = None) -> DataFrame:
@@ -111,31 +126,22 @@ class SegmentFit:
         return self.kmeans.transform(df)
 
 
-def fit_segments(events: DataFrame, k: int = 2, max_iter: int = 1, seed: int = 1) -> SegmentFit:
-    """Profile ``events`` once and fit k-means with ``k``, ``max_iter`` and ``seed``.
+def _fit(profiles: DataFrame, k: int, max_iter: int, seed: int) -> KMeansModel:
+    features = profiles.select(array_to_vector(mask_vector()).alias("features"))
+    return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(features)
 
-    ``members`` counts, per cluster, the profiles whose mean the centre is
-    after the last iteration. MLlib does not report them, so the start of that
-    iteration is recovered by fitting with one iteration fewer (same seed and
-    same stored input give the same k-means|| start) and the weighted patterns
-    are assigned to it.
-    """
+
+def fit_segments(events: DataFrame, k: int = 2, max_iter: int = 1, seed: int = 1) -> SegmentFit:
+    """Profile ``events`` once and fit k-means with ``k``, ``max_iter`` and ``seed`` on all profiles."""
     profiler = ActivityProfiler()
     profiles = stash(profiler.transform(events).drop(profiler.getOutputCol()), "profiles")
     patterns = stash(weighted_patterns(profiles), "patterns")
     distinct = patterns.limit(k).count()
     if distinct < k:
         raise NotEnoughProfiles(f"k-means needs at least k={k} distinct profiles, found {distinct}")
-    estimator = KMeans(k=k, maxIter=max_iter, seed=seed, weightCol="weight", featuresCol="features")
-    fitted = estimator.fit(patterns)
-    iterations = fitted.summary.numIter
-    before_last = fitted if iterations == 0 else estimator.copy().setMaxIter(iterations - 1).fit(patterns)
-    counts = before_last.transform(patterns).groupBy("prediction").agg(F.sum("weight").alias("n")).collect()
-    members = [0] * k
-    for row in counts:
-        members[row["prediction"]] = int(row["n"])
-    log.info("fitted %d segments in %d iterations; members %s", k, iterations, members)
-    return SegmentFit(PipelineModel(stages=[profiler, fitted]), profiles, patterns, members)
+    fitted = _fit(profiles, k, max_iter, seed)
+    log.info("fitted %d segments in %d iterations", k, fitted.summary.numIter)
+    return SegmentFit(PipelineModel(stages=[profiler, fitted]), profiles, patterns, seed)
 
 
 def save_model(fit: SegmentFit, folder: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from activity_segments.operators import activity, profiles
 from activity_segments.plans import inputs
@@ -94,7 +95,8 @@ def antenna_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_antennas(spark: SparkSession, data_dir: str, a: str = "A07", b: str = "A13") -> DataFrame:
     """Weekly shape of antenna ``a`` (business district) against ``b`` (the probe's antenna)."""
-    shapes = profiles.antenna_profiles(profiles.active_slots(_events(spark, data_dir)))
+    events = _events(spark, data_dir).where(F.col("antenna_id").isin(a, b))
+    shapes = profiles.antenna_profiles(profiles.active_slots(events))
     return profiles.compare_vectors(profiles.pick_vectors(shapes, "antenna_id", a, b, "profile"), 24)
 
 

@@ -1,24 +1,24 @@
 """The four landed tables of a data folder, raw and validated.
 
 A data folder holds ``phone_events``, ``subscribers``, ``antenna_sites`` and
-``city_bounds`` as Parquet, every column raw text. Only the columns a job needs
+``city_bounds`` as Parquet (``<name>.parquet``) or as delivered ';' files in a
+folder ``<name>``, every column raw text. Only the columns a job needs
 are read, so the scans prune the rest.
 """
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 
 from activity_segments.operators import ingest
-from activity_segments.sinks.quarantine import read_accepted, write_validated
+from activity_segments.sinks.quarantine import write_validated
 from activity_segments.sources.tables import (
     ANTENNA_FIELDS,
     CITY_FIELDS,
     CLIENT_FIELDS,
     EVENT_FIELDS,
     path_exists,
+    read_delimited_files,
     read_table,
     spread_scan,
 )
@@ -34,71 +34,45 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _raw(spark: SparkSession, data_dir: str, name: str, fields: tuple[str, ...]) -> DataFrame:
+    """A landed Parquet table or, where there is none, the delivered ';' files in the folder ``name``."""
+    path = table_path(data_dir, name)
+    delivered = f"{data_dir.rstrip('/')}/{name}"
+    if not path_exists(spark, path) and path_exists(spark, delivered):
+        return read_delimited_files(spark, delivered, tuple(f for f in fields if f != "file_name")).select(*fields)
+    return read_table(spark, path, fields)
+
+
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_scan(read_table(spark, table_path(data_dir, EVENTS), (*EVENT_FIELDS, "file_name")))
+    return spread_scan(_raw(spark, data_dir, EVENTS, (*EVENT_FIELDS, "file_name")))
 
 
 def raw_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, SUBSCRIBERS), CLIENT_FIELDS)
+    return _raw(spark, data_dir, SUBSCRIBERS, CLIENT_FIELDS)
 
 
 def raw_antennas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, ANTENNAS), ANTENNA_FIELDS)
+    return _raw(spark, data_dir, ANTENNAS, ANTENNA_FIELDS)
 
 
 def raw_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, CITIES), CITY_FIELDS)
+    return _raw(spark, data_dir, CITIES, CITY_FIELDS)
 
 
 EVENT_SCHEMA = "client_id string, date string, antenna_id string, ts timestamp_ntz, file_name string"
 
-_validated: dict[tuple, str] = {}
-_lock = threading.Lock()
-
-
-def input_version(spark: SparkSession, path: str) -> tuple:
-    """Identity of a table's current content: its files with their sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return ()
-    files = fs.listFiles(hpath, True)
-    listed = []
-    while files.hasNext():
-        status = files.next()
-        listed.append((str(status.getPath().toString()), int(status.getLen()), int(status.getModificationTime())))
-    return tuple(sorted(listed))
-
-
-def session_key(spark: SparkSession, path: str) -> tuple:
-    return (spark.sparkContext.applicationId, path, input_version(spark, path))
-
 
 def validated_events_folder(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the validated event table and its quarantine, written once per version of the input.
-
-    The first job of a session that needs validated events validates the raw
-    table and writes both halves under the shared folder; later jobs read the
-    written table instead of validating again. A changed input (other files,
-    sizes or times) is validated anew.
-    """
-    key = session_key(spark, table_path(data_dir, EVENTS))
-    with _lock:
-        folder = _validated.get(key)
-        if folder is not None and path_exists(spark, folder):
-            return folder
-        folder = work_folder(spark, "validated-events")
-        classified = ingest.classify_events(raw_events(spark, data_dir))
-        raw = {f: f"raw_{f}" for f in EVENT_FIELDS} | {"file_name": "file_name"}
-        write_validated(classified, folder, ingest.EVENT_COLUMNS, raw)
-        _validated[key] = folder
-        return folder
+    """Validate the events into a new folder, accepted rows and quarantine in one pass."""
+    folder = work_folder(spark, "validated-events")
+    raw = {f: f"raw_{f}" for f in EVENT_FIELDS} | {"file_name": "file_name"}
+    write_validated(ingest.classify_events(raw_events(spark, data_dir)), folder, ingest.EVENT_COLUMNS, raw)
+    return folder
 
 
 def accepted_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated events: client_id, date, antenna_id, ts, file_name (from the validated table)."""
-    return read_accepted(spark, validated_events_folder(spark, data_dir), ingest.EVENT_COLUMNS, EVENT_SCHEMA)
+    """Validated events: client_id, date, antenna_id, ts, file_name."""
+    return ingest.ingest_events(raw_events(spark, data_dir))
 
 
 def accepted_clients(spark: SparkSession, data_dir: str) -> DataFrame:

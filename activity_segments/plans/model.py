@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_segments.operators import evaluation, mllib_segments, report
-from activity_segments.operators.kmeans import assign, lloyd, profile_patterns, start_centres
+from activity_segments.operators.kmeans import NotEnoughProfiles, assign, lloyd, profile_patterns, start_centres
 from activity_segments.operators.profiles import profiles as build_profiles
 from activity_segments.plans import inputs
 from activity_segments.sinks.export import export_report as write_single_file
@@ -49,8 +49,8 @@ def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _between(events: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    day = F.to_date("ts")
-    return events.where((day >= F.lit(first)) & (day <= F.lit(last)))
+    start, end = (F.lit(str(day)).cast("timestamp_ntz") for day in (first, last + dt.timedelta(days=1)))
+    return events.where((F.col("ts") >= start) & (F.col("ts") < end))
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +128,8 @@ def sampled_segment_fit(spark: SparkSession, data_dir: str, fraction: float = 0.
     """Fit centres on a hash sample of the profiles, then assign every profile.
 
     The sample keeps a profile when a hash of its (client, antenna) key falls
-    under ``fraction``: the same profiles whatever the partitioning. When the
-    sample holds fewer than k distinct profiles, all profiles are used.
+    under ``fraction``: the same profiles whatever the partitioning. A
+    sample with fewer than k distinct profiles is an error: ask for a larger one.
     Output: client_id, antenna_id, prediction, distance, in_sample.
     """
     events = inputs.accepted_events(spark, data_dir)
@@ -138,7 +138,7 @@ def sampled_segment_fit(spark: SparkSession, data_dir: str, fraction: float = 0.
     chosen = bucket < int(fraction * 1_000_000)
     sample_patterns = stash(profile_patterns(profiles.where(chosen)), "sample-patterns")
     if sample_patterns.limit(k).count() < k:
-        sample_patterns = stash(profile_patterns(profiles), "patterns")
+        raise NotEnoughProfiles(f"a sample of {fraction:g} of the profiles holds fewer than k={k} distinct ones")
     centres = lloyd(sample_patterns, [start_centres(sample_patterns, k)], iterations)[0]
     scored = assign(profiles, centres)
     return scored.select("client_id", "antenna_id", "prediction", "distance", chosen.alias("in_sample"))

@@ -23,26 +23,15 @@ K = 2
 ITERATIONS = 1
 
 
-_fitted: dict[tuple, Segmentation] = {}
-_stored: dict[tuple, tuple[DataFrame, DataFrame]] = {}
-
-
 def stored_profiles_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Profiles and patterns of the validated events, stored once per validated table."""
-    key = (spark.sparkContext.applicationId, inputs.validated_events_folder(spark, data_dir))
-    if key not in _stored:
-        _stored[key] = stored_profiles(inputs.accepted_events(spark, data_dir))
-    return _stored[key]
+    """Profiles and patterns of the accepted events, stored for several passes."""
+    return stored_profiles(inputs.accepted_events(spark, data_dir))
 
 
 def segmentation(spark: SparkSession, data_dir: str, k: int = K, iterations: int = ITERATIONS) -> Segmentation:
-    """The deterministic segmentation of a data folder, fitted once per validated table, k and iterations."""
-    key = (spark.sparkContext.applicationId, inputs.validated_events_folder(spark, data_dir), k, iterations)
-    if key not in _fitted:
-        profiles, patterns = stored_profiles_of(spark, data_dir)
-        centres = lloyd(patterns, [start_centres(patterns, k)], iterations)[0]
-        _fitted[key] = Segmentation(profiles, patterns, centres)
-    return _fitted[key]
+    """The deterministic segmentation of a data folder."""
+    profiles, patterns = stored_profiles_of(spark, data_dir)
+    return Segmentation(profiles, patterns, lloyd(patterns, [start_centres(patterns, k)], iterations)[0])
 
 
 def save_centres(spark: SparkSession, centres: Centres, folder: str) -> str:

@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from activity_segments.plans import inputs
 from activity_segments.plans.segments import load_centres, save_centres, segmentation
 from activity_segments.sinks.export import export_text_lines as write_text_lines, text_lines
+from activity_segments.sources.tables import is_folder
 from activity_segments.storage import work_folder
 from activity_segments.streaming import jobs
 
-EVENT_FILES = f"{inputs.EVENTS}.parquet"
-
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.event_stream(spark, data_dir, EVENT_FILES)
+    """The event table as a stream, whether it is one file or a folder of files."""
+    table = inputs.table_path(data_dir, inputs.EVENTS)
+    if is_folder(spark, table):
+        return jobs.event_stream(spark, table)
+    folder, _, name = table.rpartition("/")
+    return jobs.event_stream(spark, folder, name)
 
 
 def streaming_event_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority of its file system."""
     hpath, fs = _hadoop_path(spark, path)

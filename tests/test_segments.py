@@ -119,11 +119,12 @@ def test_k_sweep_skips_k_without_enough_profiles(spark):
 def test_mllib_members_are_behind_each_centre(spark):
     many = {(f"{i:07d}X", f"A{i % 3:02d}"): [(i * 5) % 168, (i * 11) % 168, 9 + i % 4] for i in range(40)}
     fit = mllib_segments.fit_segments(_events(spark, many), k=2, max_iter=1, seed=1)
-    assert sum(fit.members) == 40
+    members = fit.members()
+    assert sum(members) == 40
     for cluster, centre in enumerate(fit.centres()):
         for value in centre:
             assert 0.0 <= value <= 1.0
-            assert abs(value * fit.members[cluster] - round(value * fit.members[cluster])) < 1e-6
+            assert abs(value * members[cluster] - round(value * members[cluster])) < 1e-6
 
 
 def test_mllib_model_reloads_with_the_same_predictions(spark, tmp_path):
@@ -137,3 +138,17 @@ def test_mllib_model_reloads_with_the_same_predictions(spark, tmp_path):
     assert before == after
     same = mllib_segments.score_events(loaded, events).groupBy("slots").agg(F.count_distinct("prediction").alias("n"))
     assert same.where("n > 1").count() == 0
+
+
+def test_common_profiles_make_a_cluster_of_their_own(spark):
+    many = {(f"{i:07d}X", "A01"): [5] for i in range(400)} | {(f"{i:07d}Y", "A02"): [20 + i, 100, 101, 102] for i in range(20)}
+    fit = mllib_segments.fit_segments(_events(spark, many), k=2, max_iter=1, seed=1)
+    assert [float(slot == 5) for slot in range(168)] in fit.centres()
+    assert sorted(fit.members()) == [20, 400]
+
+
+def test_equal_centres_tie_at_any_size(spark):
+    sums = tuple(10**8 if slot in (3, 9, 20) else 10**7 if slot < 60 else 0 for slot in range(168))
+    centres = kmeans.Centres((kmeans.Centre(10**8, sums), kmeans.Centre(2 * 10**8, tuple(2 * s for s in sums))))
+    row = spark.createDataFrame([([3, 9, 70], 3)], "slots array<int>, active int").select(centres.distances().alias("d")).first()
+    assert row["d"][0] == row["d"][1] > 0

@@ -95,11 +95,18 @@ def test_madrid_antenna_is_not_in_logrono(spark):
     assert _placed(spark, logrono, [(-3.710762, 40.425788)]) == [False]
 
 
-def test_band_join_matches_broadcast(spark, monkeypatch):
-    points = [(x / 4, y / 4) for x in range(-2, 20) for y in range(-2, 20)]
-    expected = _placed(spark, CONCAVE, points)
-    monkeypatch.setattr(geo, "BROADCAST_POLYGON_LIMIT", 0)
-    assert _placed(spark, CONCAVE, points) == expected
+def test_antenna_on_an_edge_just_beyond_its_corner(spark):
+    # the edge's crossing is rounded to just above the corner's longitude
+    lng, lat = -2.313995, 40.12546
+    ring = [(-3.956425, 40.907474), (lng, lat), (-3.0, 39.0), (-4.0, 39.5), (-3.956425, 40.907474)]
+    crossings = sum(
+        (y1 > lat) != (y2 > lat) and lng < (x2 - x1) * (lat - y1) / (y2 - y1) + x1 for (x1, y1), (x2, y2) in zip(ring, ring[1:])
+    )
+    assert _placed(spark, ring, [(lng, lat)]) == [crossings % 2 == 1]
+
+
+def test_mistyped_latitude_does_not_stop_the_job(spark):
+    assert _placed(spark, [(0.0, 0.0), (2.0, 0.0), (2.0, 1e10), (0.0, 1e10), (0.0, 0.0)], [(1.0, 1.0)]) == [True]
 
 
 def test_open_ring_is_used_as_listed(spark):
