@@ -48,7 +48,7 @@ class WordScores(dict):
 
     @staticmethod
     def _log(table: dict[str, list[int]], size: int) -> np.ndarray:
-        counts = np.array(list(table.values()), dtype=np.float32).reshape(-1, size)
+        counts = np.array(list(table.values()), dtype=np.float32).reshape(len(table), size)
         return np.log((counts + 0.1) / (counts.sum(axis=0) + 1.0))
 
     def score(self, word: str) -> np.ndarray:
