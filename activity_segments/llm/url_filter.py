@@ -134,7 +134,7 @@ def judge_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     # The last label of a host is a registry, not a word of the site.
     labels = F.regexp_extract_all(F.regexp_replace("host", r"\.[^.]*$", ""), F.lit(r"\p{L}+"), F.lit(0))
     named = hosts.select("host", F.explode(labels).alias("name"))
-    split = segmented_names(written(named.select("name").distinct(), "names"), page_words(pages))
+    split = segmented_names(written(named.select("name").distinct(), "names"), written(page_words(pages), "page-words"))
     words = written(named.join(split, "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words")), "host-words")
     path_words = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}+"), F.lit(0))
     name, verdict = rule_verdict(F.col("host"), F.col("path"), rules)
