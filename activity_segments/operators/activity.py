@@ -65,6 +65,41 @@ def antenna_slot_load(events: DataFrame) -> DataFrame:
     )
 
 
+def antenna_peak_hours(load: DataFrame, percent: int = 1) -> DataFrame:
+    """Slots that carry more than ``percent`` of their antenna's weekly events, with their share.
+
+    ``load`` is the result of :func:`antenna_slot_load`: at most 168 rows an antenna.
+    """
+    total = F.sum("events").over(Window.partitionBy("antenna_id"))
+    loads = load.select("antenna_id", "slot", "events", total.alias("load"))
+    peaks = loads.where(F.col("events") * 100 > F.col("load") * percent)
+    return peaks.select("antenna_id", "slot", "events", (F.col("events") / F.col("load")).alias("share"))
+
+
+def antenna_movements(events: DataFrame) -> DataFrame:
+    """How often clients move from one antenna to another: moves and distinct clients per ordered pair.
+
+    A move is two successive events of a client (by time, then antenna) on
+    different antennas. Events are put in order within each hour of a client,
+    so a client with a large share of all events is spread over many tasks.
+    Only the first and last event of every hour are then lined up per client to
+    find the moves between hours.
+    """
+    hour = Window.partitionBy("client_id", "day", "hour").orderBy("ts", "antenna_id")
+    steps = events.select(
+        "client_id", "antenna_id", "ts", F.to_date("ts").alias("day"), F.hour("ts").alias("hour")
+    ).withColumns({"before": F.lag("antenna_id").over(hour), "after": F.lead("antenna_id").over(hour)})
+    opens, closes = F.col("before").isNull(), F.col("after").isNull()
+    # Of equal events the one that opens the hour comes first.
+    ends = Window.partitionBy("client_id").orderBy("ts", "antenna_id", F.when(opens, 0).otherwise(1))
+    between = steps.where(opens | closes).withColumn("last", F.lag("antenna_id").over(ends)).where(opens)
+    moves = steps.select("client_id", F.col("before").alias("from_antenna"), F.col("antenna_id").alias("to_antenna")).unionByName(
+        between.select("client_id", F.col("last").alias("from_antenna"), F.col("antenna_id").alias("to_antenna"))
+    )
+    per_client = moves.where("from_antenna <> to_antenna").groupBy("from_antenna", "to_antenna", "client_id").agg(_count().alias("moves"))
+    return per_client.groupBy("from_antenna", "to_antenna").agg(F.sum("moves").alias("moves"), _count().alias("clients"))
+
+
 def client_antenna_reach(events: DataFrame) -> DataFrame:
     """Per client: distinct antennas, events, distinct active slots over all antennas, distinct days."""
     slotted = events.select("client_id", "antenna_id", hour_of_week("ts").alias("slot"), F.to_date("ts").alias("day"))

@@ -63,6 +63,19 @@ def city_slot_activity(events: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def city_visitor_groups(events: DataFrame, clients: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Distinct clients per city and day, by gender and socioeconomic level, with all subtotals.
+
+    A null gender or level stands for all of them. Clients without a subscriber row don't count.
+    """
+    seen = events.select("client_id", "antenna_id", F.to_date("ts").alias("day")).distinct()
+    visits = seen.join(_lookup(pairs), "antenna_id").select("client_id", "city_name", "day").distinct()
+    groups = clients.select("client_id", "gender", "socioeconomic_level").distinct()
+    place, gender, level = [F.col("city_name"), F.col("day")], F.col("gender"), F.col("socioeconomic_level")
+    sets = [[*place, gender, level], [*place, gender], [*place, level], place]
+    return visits.join(groups, "client_id").groupingSets(sets, *place, gender, level).agg(F.count_distinct("client_id").alias("clients"))
+
+
 def city_event_totals(events: DataFrame, cities: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per city name (all of them): antennas inside, their events, distinct clients, events per 1,000 inhabitants.
 

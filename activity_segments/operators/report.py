@@ -9,7 +9,7 @@ check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from activity_segments.functions.dates import hour_of_week
@@ -93,6 +93,54 @@ def segment_shift_between_weeks(weekly: DataFrame, centres: Centres, week_a, wee
     return both.select(*PAIR, "prediction_a", "prediction_b", (F.col("prediction_a") != F.col("prediction_b")).alias("changed"))
 
 
+def weekly_segments(weekly: DataFrame, centres: Centres) -> DataFrame:
+    """The segment (``prediction``) of every pair's profile of every week."""
+    return assign(weekly.withColumn("active", F.size("slots")), centres).select(*PAIR, "week_start", "prediction")
+
+
+def segment_transition_matrix(weekly: DataFrame, centres: Centres) -> DataFrame:
+    """Pairs per (week, segment, segment a week later), zero-filled, for weeks with pairs active in both."""
+    following = Window.partitionBy(*PAIR).orderBy("week_start")
+    moves = (
+        weekly_segments(weekly, centres)
+        .withColumn("next", F.lead(F.struct("week_start", "prediction")).over(following))
+        .where(F.col("next.week_start") == F.date_add("week_start", 7))
+    )
+    cells = [(a, b) for a in range(centres.k) for b in range(centres.k)]
+    counts = moves.groupBy("week_start").agg(
+        *(F.count_if((F.col("prediction") == a) & (F.col("next.prediction") == b)).alias(f"n{a}_{b}") for a, b in cells)
+    )
+    rows = [F.struct(F.lit(a).alias("from_segment"), F.lit(b).alias("to_segment"), F.col(f"n{a}_{b}").alias("pairs")) for a, b in cells]
+    return counts.select("week_start", F.inline(F.array(*rows)))
+
+
+def city_segment_drift(weekly: DataFrame, centres: Centres, city_antennas: DataFrame, week_a, week_b) -> DataFrame:
+    """Each segment's share of a city's profiles in two weeks, and the change between them.
+
+    Profiles are counted per antenna first, so only a few rows an antenna meet the cities.
+    """
+    weeks = weekly.where(F.col("week_start").isin(week_a, week_b))
+    per_antenna = weekly_segments(weeks, centres).groupBy("antenna_id", "week_start", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_antenna.join(city_antennas.select("antenna_id", "city_name").distinct(), "antenna_id")
+
+    def profiles(week, *segment: int) -> Column:
+        chosen = F.col("week_start") == F.lit(week)
+        for c in segment:
+            chosen &= F.col("prediction") == c
+        return F.sum(F.when(chosen, F.col("n")).otherwise(0))
+
+    shares = [
+        F.struct(
+            F.lit(c).alias("prediction"),
+            F.try_divide(profiles(week_a, c), profiles(week_a)).alias("share_a"),
+            F.try_divide(profiles(week_b, c), profiles(week_b)).alias("share_b"),
+        )
+        for c in range(centres.k)
+    ]
+    rows = joined.groupBy("city_name").agg(F.array(*shares).alias("shares")).select("city_name", F.inline("shares"))
+    return rows.withColumn("change", F.col("share_b") - F.col("share_a"))
+
+
 def daily_segment_counts(events: DataFrame, centres: Centres) -> DataFrame:
     """Per day and cluster (zero-filled): profiles built from that day's events alone, scored."""
     daily = (

@@ -53,6 +53,16 @@ def antenna_slot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.antenna_slot_load(_events(spark, data_dir))
 
 
+def antenna_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours of the week that carry more than 1% of an antenna's load, to plan capacity."""
+    return activity.antenna_peak_hours(activity.antenna_slot_load(_events(spark, data_dir)), 1)
+
+
+def antenna_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin-destination matrix of client moves between antennas."""
+    return activity.antenna_movements(_events(spark, data_dir))
+
+
 def client_antenna_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.client_antenna_reach(_events(spark, data_dir))
 
@@ -209,3 +219,19 @@ FROM (SELECT client_id, antenna_id, count(DISTINCT {_SLOT}) AS night_slots, coun
       FROM {_EVENTS} WHERE hour(ts) IN (22, 23, 0, 1, 2, 3, 4, 5) GROUP BY client_id, antenna_id) AS nights
 QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY night_slots DESC, night_events DESC, antenna_id) = 1
 """
+
+ANTENNA_PEAK_HOURS_SQL = f"""
+SELECT antenna_id, slot, events, events / load AS share
+FROM (SELECT antenna_id, slot, events, sum(events) OVER (PARTITION BY antenna_id) AS load
+      FROM ({ANTENNA_SLOT_LOAD_SQL}) AS loads) AS totals
+WHERE 100 * events > load
+"""
+
+ANTENNA_MOVEMENTS_SQL = f"""
+SELECT from_antenna, to_antenna, count(*) AS moves, count(DISTINCT client_id) AS clients
+FROM (SELECT client_id, antenna_id AS to_antenna,
+             lag(antenna_id) OVER (PARTITION BY client_id ORDER BY ts, antenna_id) AS from_antenna
+      FROM {_EVENTS}) AS steps
+WHERE from_antenna <> to_antenna
+GROUP BY from_antenna, to_antenna
+"""

@@ -27,6 +27,12 @@ def city_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.city_event_totals(inputs.accepted_events(spark, data_dir), cities, _pairs(spark, data_dir))
 
 
+def city_visitor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily visitors of every city by gender and socioeconomic level, with subtotals."""
+    events, clients = inputs.accepted_events(spark, data_dir), inputs.accepted_clients(spark, data_dir)
+    return geo.city_visitor_groups(events, clients, _pairs(spark, data_dir))
+
+
 def antennas_without_city(spark: SparkSession, data_dir: str) -> DataFrame:
     antennas = inputs.accepted_antennas(spark, data_dir)
     return geo.antennas_without_city(inputs.accepted_events(spark, data_dir), _pairs(spark, data_dir), antennas)
@@ -72,3 +78,9 @@ FROM {_EVENTS}
 WHERE antenna_id NOT IN (SELECT antenna_id FROM {_PAIRS})
 GROUP BY antenna_id
 """
+
+CITY_VISITOR_GROUPS_SQL = f"""
+SELECT city_name, CAST(ts AS DATE) AS day, gender, socioeconomic_level, count(DISTINCT client_id) AS clients
+FROM {_EVENTS} JOIN {_PAIRS} USING (antenna_id) JOIN ({inputs.ACCEPTED_CLIENTS_SQL}) AS clients USING (client_id)
+GROUP BY GROUPING SETS ((city_name, day, gender, socioeconomic_level), (city_name, day, gender), (city_name, day, socioeconomic_level), (city_name, day))
+"""

@@ -1,23 +1,25 @@
 """Incremental loads that survive stops and restarts.
 
-``load_new_event_files`` appends newly delivered event files to a validated
-event table, each file exactly once. A run picks files not yet in the load
-ledger (oldest delivery date first), validates them, writes accepted rows and
-their quarantine under a new load id, and only then records the files in the
-ledger. Readers see the loads the ledger names, so a run stopped before its
+``load_all_pending_files`` appends newly delivered event files to a validated
+event table, each file exactly once. A run takes the files not yet in the load
+ledger, validates them, writes accepted rows and their quarantine under a new
+load id, and only then records the files in the ledger.
+``load_new_event_files`` does so for a limited number of files, oldest first. Readers see the loads the ledger names, so a run stopped before its
 ledger entry leaves nothing visible and the next run loads those files again.
 
-``merge_daily_profiles`` keeps a profile table current one delivery date at a
-time. Each merge writes a new version (the union of the previous version's
-slot masks with the day's) and then records the version and date in a ledger.
-Merging is a union, so re-running a date changes nothing, and a restart
-continues after the last recorded date.
+``merge_daily_profiles`` keeps a profile table current. A merge writes the slot
+sets of the new delivery dates alone, one partition per date, and then records
+the dates in a ledger; what is stored already isn't written again. Reading
+takes the union of a pair's sets over all dates. A union counts repeats once,
+so re-running a date changes nothing, and a restart continues after the last
+recorded date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from activity_segments.operators.profiles import PAIR
 from activity_segments.plans import inputs
 from activity_segments.sinks.quarantine import write_validated
 from activity_segments.sources.tables import EVENT_FIELDS, path_exists
-from activity_segments.storage import stash, work_folder
+from activity_segments.storage import work_folder
 
 EVENT_SCHEMA = "client_id string, date string, antenna_id string, ts timestamp_ntz, file_name string"
 LEDGER = "ledger"
@@ -56,22 +58,43 @@ def pending_files(raw: DataFrame, target: str, limit: int | None = None) -> list
     return [r["file_name"] for r in ordered.collect()]
 
 
-def load_new_event_files(raw: DataFrame, target: str, max_files: int | None = None) -> list[str]:
-    """One run: validate and append up to ``max_files`` pending files; returns the files loaded."""
+def _load(raw: DataFrame, target: str, load_id: str) -> str:
+    """Validate ``raw`` into the folder of a load; readers don't see it before the ledger names it."""
+    raw_cols = {f: f"raw_{f}" for f in EVENT_FIELDS} | {"file_name": "file_name"}
+    return write_validated(ingest.classify_events(raw), f"{target}/loads/{load_id}", ingest.EVENT_COLUMNS, raw_cols)
+
+
+def load_new_event_files(raw: DataFrame, target: str, max_files: int) -> list[str]:
+    """One run of bounded size: validate and append the next ``max_files`` pending files; returns them."""
     spark = raw.sparkSession
     batch = pending_files(raw, target, max_files)
     if not batch:
         return []
     load_id = uuid.uuid4().hex
-    classified = ingest.classify_events(raw.where(F.col("file_name").isin(batch)))
-    raw_cols = {f: f"raw_{f}" for f in EVENT_FIELDS} | {"file_name": "file_name"}
-    write_validated(classified, f"{target}/loads/{load_id}", ingest.EVENT_COLUMNS, raw_cols)
+    _load(raw.where(F.col("file_name").isin(batch)), target, load_id)
     entries = [(name, load_id, dt.datetime.now(dt.timezone.utc).isoformat()) for name in batch]
     ledger = spark.createDataFrame(entries, "file_name string, load_id string, loaded_at string")
     ledger.coalesce(1).write.parquet(f"{target}/{LEDGER}/{load_id}")
     return batch
 
 
+def load_all_pending_files(raw: DataFrame, target: str) -> None:
+    """Validate and append every pending file in one pass that reads each of them once.
+
+    The ledger entries come from the rows that were written, so a file that
+    arrives meanwhile is loaded by the next run, and no list of files passes
+    through the Spark driver.
+    """
+    spark = raw.sparkSession
+    if path_exists(spark, f"{target}/{LEDGER}"):
+        raw = raw.join(loaded_files(spark, target).select("file_name").distinct(), "file_name", "left_anti")
+    load_id = uuid.uuid4().hex
+    rows = spark.read.schema("t_file_name string, r_file_name string").parquet(_load(raw, target, load_id))
+    files = rows.select(F.coalesce("t_file_name", "r_file_name").alias("file_name")).distinct()
+    entries = files.select("file_name", F.lit(load_id).alias("load_id"), F.current_timestamp().cast("string").alias("loaded_at"))
+    entries.write.parquet(f"{target}/{LEDGER}/{load_id}")
+
+
 def read_loaded_events(spark: SparkSession, target: str) -> DataFrame:
     """The validated event table: accepted rows of every committed load."""
     ids = [r["load_id"] for r in loaded_files(spark, target).select("load_id").distinct().collect()]
@@ -82,84 +105,69 @@ def read_loaded_events(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(*paths).select(*(F.col(f"t_{c}").alias(c) for c in ingest.EVENT_COLUMNS))
 
 
-def incremental_event_load(spark: SparkSession, data_dir: str, files_per_run: int = 14) -> DataFrame:
-    """Load the delivered event files run after run until none is pending; returns the event table."""
-    raw = inputs.raw_events(spark, data_dir)
+def incremental_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivered event file that is not loaded yet; returns the event table."""
     target = work_folder(spark, "event-table")
-    while load_new_event_files(raw, target, files_per_run):
-        pass
+    load_all_pending_files(inputs.raw_events(spark, data_dir), target)
     return read_loaded_events(spark, target)
 
 
 PROFILE_SCHEMA = "client_id string, antenna_id string, w0 bigint, w1 bigint, w2 bigint, last_file_date date"
 
 
-def merged_versions(spark: SparkSession, table: str) -> DataFrame:
-    """Ledger rows (version, file_date, folder) of committed merges."""
+def merged_days(spark: SparkSession, table: str) -> DataFrame:
+    """Ledger rows (file_date, folder) of committed merges."""
     path = f"{table}/{LEDGER}"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "version bigint, file_date date, folder string")
+        return spark.createDataFrame([], "file_date date, folder string")
     return spark.read.option("recursiveFileLookup", True).parquet(path)
 
 
-def current_profiles(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed version of the profile table (mask words and last_file_date)."""
-    newest = merged_versions(spark, table).orderBy(F.col("version").desc()).limit(1).collect()
-    if not newest:
-        return spark.createDataFrame([], PROFILE_SCHEMA)
-    return spark.read.parquet(f"{table}/{newest[0]['folder']}")
-
-
-def merge_day(events: DataFrame, table: str, day: dt.date) -> int:
-    """Merge the accepted events delivered on ``day`` into the profile table; returns the new version."""
-    spark = events.sparkSession
-    ledger = merged_versions(spark, table)
-    last = ledger.agg(F.max("version").alias("v")).collect()[0]["v"]
-    version = 0 if last is None else last + 1
+def _merge(events: DataFrame, table: str) -> list[dt.date]:
+    """Add the slot sets of ``events`` per pair and delivery date, then record the dates; returns them."""
+    spark, folder = events.sparkSession, uuid.uuid4().hex
     daily = (
-        events.where(file_date("file_name") == F.lit(day))
-        .select(*PAIR, hour_of_week("ts").alias("slot"))
-        .groupBy(*PAIR)
+        events.select(*PAIR, hour_of_week("ts").alias("slot"), file_date("file_name").alias("last_file_date"))
+        .where("last_file_date is not null")
+        .groupBy(*PAIR, "last_file_date")
         .agg(*slot_mask_aggs("slot"))
-        .withColumn("last_file_date", F.lit(day))
     )
-    merged = current_profiles(spark, table).unionByName(daily).groupBy(*PAIR).agg(
-        *merge_mask_aggs(), F.max("last_file_date").alias("last_file_date")
-    )
-    folder = f"v{version}-{uuid.uuid4().hex[:8]}"
-    merged.write.parquet(f"{table}/{folder}")
-    entry = spark.createDataFrame([(version, day, folder)], "version bigint, file_date date, folder string")
-    entry.coalesce(1).write.parquet(f"{table}/{LEDGER}/{folder}")
-    return version
+    daily.write.partitionBy("last_file_date").parquet(f"{table}/{folder}")
+    added = spark.read.schema(PROFILE_SCHEMA).parquet(f"{table}/{folder}")
+    days = sorted(r["last_file_date"] for r in added.select("last_file_date").distinct().collect())
+    if days:
+        entries = spark.createDataFrame([(day, folder) for day in days], "file_date date, folder string")
+        entries.coalesce(1).write.parquet(f"{table}/{LEDGER}/{folder}")
+    return days
+
+
+def merge_day(events: DataFrame, table: str, day: dt.date) -> None:
+    """Merge the accepted events delivered on ``day``; merging a day again changes nothing."""
+    _merge(events.where(file_date("file_name") == F.lit(day)), table)
 
 
 def merge_pending_days(events: DataFrame, table: str) -> list[dt.date]:
-    """Merge every delivery date after the last merged one, oldest first."""
-    spark = events.sparkSession
-    last = merged_versions(spark, table).agg(F.max("file_date").alias("d")).collect()[0]["d"]
-    days = events.select(file_date("file_name").alias("d")).where(F.col("d").isNotNull()).distinct()
-    if last is not None:
-        days = days.where(F.col("d") > F.lit(last))
-    todo = sorted(r["d"] for r in days.collect())
-    for day in todo:
-        merge_day(events, table, day)
-    return todo
+    """Merge every delivery date after the last merged one in one pass over their events."""
+    last = merged_days(events.sparkSession, table).agg(F.max("file_date").alias("d")).first()["d"]
+    return _merge(events if last is None else events.where(file_date("file_name") > F.lit(last)), table)
 
 
 def read_merged_profiles(spark: SparkSession, table: str) -> DataFrame:
-    current = current_profiles(spark, table)
-    return current.select(*PAIR, mask_slots().alias("slots"), "last_file_date")
+    """One row per pair: the union of its slots over all merged days, and its last delivery date."""
+    folders = [r["folder"] for r in merged_days(spark, table).select("folder").distinct().collect()]
+    parts = [spark.read.schema(PROFILE_SCHEMA).parquet(f"{table}/{folder}") for folder in folders]
+    days = reduce(DataFrame.unionByName, parts, spark.createDataFrame([], PROFILE_SCHEMA))
+    merged = days.groupBy(*PAIR).agg(*merge_mask_aggs(), F.max("last_file_date").alias("last_file_date"))
+    return merged.select(*PAIR, mask_slots().alias("slots"), "last_file_date")
 
 
 def merge_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the profile table by merging each delivery date in order; returns the final table."""
-    events = stash(inputs.accepted_events(spark, data_dir), "events")
+    """Bring a profile table up to date with every delivery date; returns the table."""
     table = work_folder(spark, "daily-profiles")
-    merge_pending_days(events, table)
+    merge_pending_days(inputs.accepted_events(spark, data_dir), table)
     return read_merged_profiles(spark, table)
 
 
-
 # Reference SQL (DuckDB): after every delivery date is merged, one row per pair.
 
 MERGE_DAILY_PROFILES_SQL = f"""

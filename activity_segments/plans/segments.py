@@ -140,6 +140,19 @@ def segment_shift_between_weeks(spark: SparkSession, data_dir: str) -> DataFrame
     return report.segment_shift_between_weeks(weekly_active_slots(events), seg.centres, WEEK_A, WEEK_B)
 
 
+def segment_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How (client, antenna) pairs move between segments from one week to the next."""
+    weekly = weekly_active_slots(inputs.accepted_events(spark, data_dir))
+    return report.segment_transition_matrix(weekly, segmentation(spark, data_dir).centres)
+
+
+def city_segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each segment's share of a city's profiles changed from the first week to the second."""
+    weekly = weekly_active_slots(inputs.accepted_events(spark, data_dir))
+    pairs = geo.city_antennas(inputs.accepted_antennas(spark, data_dir), inputs.accepted_cities(spark, data_dir))
+    return report.city_segment_drift(weekly, segmentation(spark, data_dir).centres, pairs, WEEK_A, WEEK_B)
+
+
 def daily_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's profiles scored against centres saved by the segmentation job and loaded back."""
     events = inputs.accepted_events(spark, data_dir)
@@ -357,6 +370,30 @@ SELECT client_id, antenna_id, wa.prediction AS prediction_a, wb.prediction AS pr
 FROM wa JOIN wb USING (client_id, antenna_id)
 """
 
+_WEEKLY_SCORED = f"""weekly AS ({activity.WEEKLY_ACTIVE_SLOTS_SQL}),
+scored AS ({_scored_sql("SELECT client_id, antenna_id, week_start, slots FROM weekly", "client_id, antenna_id, week_start")})"""
+
+SEGMENT_TRANSITION_MATRIX_SQL = f"""WITH {SEGMENT_CTES}, {_WEEKLY_SCORED},
+moves AS (SELECT a.week_start, a.prediction AS x, b.prediction AS y
+          FROM scored AS a JOIN scored AS b USING (client_id, antenna_id) WHERE CAST(b.week_start AS DATE) = CAST(a.week_start AS DATE) + 7)
+SELECT w.week_start, CAST(f.range AS INTEGER) AS from_segment, CAST(t.range AS INTEGER) AS to_segment, count(m.x) AS pairs
+FROM (SELECT DISTINCT week_start FROM moves) AS w CROSS JOIN range(2) AS f CROSS JOIN range(2) AS t
+LEFT JOIN moves AS m ON m.week_start = w.week_start AND m.x = f.range AND m.y = t.range
+GROUP BY 1, 2, 3
+"""
+
+CITY_SEGMENT_DRIFT_SQL = f"""WITH {SEGMENT_CTES}, {_WEEKLY_SCORED},
+placed AS (SELECT DISTINCT antenna_id, city_name FROM ({geo_jobs.ANTENNAS_IN_CITIES_SQL}) AS x),
+shares AS (
+  SELECT city_name, CAST(k.range AS INTEGER) AS prediction,
+         avg(CAST(prediction = k.range AS INTEGER)) FILTER (WHERE week_start = DATE '2026-03-16') AS share_a,
+         avg(CAST(prediction = k.range AS INTEGER)) FILTER (WHERE week_start = DATE '2026-03-23') AS share_b
+  FROM scored JOIN placed USING (antenna_id) CROSS JOIN range(2) AS k
+  WHERE week_start IN (DATE '2026-03-16', DATE '2026-03-23')
+  GROUP BY city_name, k.range)
+SELECT *, share_b - share_a AS change FROM shares
+"""
+
 DAILY_SEGMENT_COUNTS_SQL = f"""WITH {SEGMENT_CTES},
 daily AS (SELECT client_id, antenna_id, CAST(ts AS DATE) AS day,
                  list_distinct(list(CAST(24 * (isodow(ts) - 1) + hour(ts) AS INTEGER))) AS slots

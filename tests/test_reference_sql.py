@@ -36,6 +36,11 @@ CASES = {
     "top_antennas_by_clients": (activity.top_antennas_by_clients, activity.TOP_ANTENNAS_BY_CLIENTS_SQL),
     "daily_event_counts": (activity.daily_event_counts, activity.DAILY_EVENT_COUNTS_SQL),
     "antenna_profiles": (activity.antenna_profiles, activity.ANTENNA_PROFILES_SQL),
+    "antenna_peak_hours": (activity.antenna_peak_hours, activity.ANTENNA_PEAK_HOURS_SQL),
+    "antenna_movements": (activity.antenna_movements, activity.ANTENNA_MOVEMENTS_SQL),
+    "city_visitor_groups": (geo.city_visitor_groups, geo.CITY_VISITOR_GROUPS_SQL),
+    "segment_transition_matrix": (segments.segment_transition_matrix, segments.SEGMENT_TRANSITION_MATRIX_SQL),
+    "city_segment_drift": (segments.city_segment_drift, segments.CITY_SEGMENT_DRIFT_SQL),
     "client_home_antenna": (activity.client_home_antenna, activity.CLIENT_HOME_ANTENNA_SQL),
     "compare_antennas": (activity.compare_antennas, activity.COMPARE_ANTENNAS_SQL),
     "antennas_in_cities": (geo.antennas_in_cities, geo.ANTENNAS_IN_CITIES_SQL),
