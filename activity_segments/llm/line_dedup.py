@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from .tables import WORD, id_key, text_key, written
 
 MIN_WORDS = 50
+#: Words of 64 bits in the set that marks documents with repeats; bounds what every task holds.
+MARK_WORDS = 1 << 20
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -68,6 +70,22 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return merged.groupBy("id_key", "text_key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
+def _mark_word() -> Column:
+    return F.pmod("text_key", F.lit(MARK_WORDS))
+
+
+def _mark_bit() -> Column:
+    return F.expr(f"shiftleft(1L, CAST(pmod(text_key div {MARK_WORDS}, 64) AS INT))")
+
+
+def _marks(runs: DataFrame) -> DataFrame:
+    """A bit set of the documents in ``runs`` as rows ``(word, bits)``, at most ``MARK_WORDS`` of them.
+
+    A document whose bit is not set has no runs, so its text needs no shuffle to meet them.
+    """
+    return runs.groupBy(_mark_word().alias("word")).agg(F.bit_or(_mark_bit()).alias("bits"))
+
+
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Delete later repeats of passages from the texts of ``docs(doc_id, text, ...)``.
 
@@ -78,11 +96,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     """
     runs = written(repeated_passages(docs, min_words), "repeated-passages")
     keyed = docs.select(F.struct("*").alias("row"), id_key().alias("id_key"), text_key().alias("text_key"))
+    keyed = keyed.join(F.broadcast(_marks(runs)), _mark_word() == F.col("word"), "left")
+    marked = F.coalesce(F.col("bits").bitwiseAND(_mark_bit()) != 0, F.lit(False))
     lines = F.split("row.text", "\n")
     kept = F.filter(lines, lambda _, at: ~F.exists("runs", lambda r: at.between(r["first"], r["last"])))
     removed = F.aggregate("runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
-    return keyed.join(runs, ["id_key", "text_key"], "left").select(
+    changed = keyed.where(marked).join(runs, ["id_key", "text_key"], "left").select(
         "row",
         F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.coalesce(removed, F.lit(0)).cast("long").alias("removed_lines"),
     )
+    same = keyed.where(~marked).select("row", F.col("row.text").alias("text"), F.lit(0).cast("long").alias("removed_lines"))
+    return changed.unionByName(same)
