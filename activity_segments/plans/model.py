@@ -16,11 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_segments.operators import evaluation, mllib_segments, report
+from activity_segments.operators import evaluation, ingest, mllib_segments, report
 from activity_segments.operators.kmeans import NotEnoughProfiles, assign, lloyd, profile_patterns, start_centres
 from activity_segments.operators.profiles import profiles as build_profiles
 from activity_segments.plans import inputs
 from activity_segments.sinks.export import export_report as write_single_file
+from activity_segments.sources.tables import CLIENT_FIELDS, EVENT_FIELDS, read_delimited_files
 from activity_segments.storage import stash, work_folder
 
 log = logging.getLogger(__name__)
@@ -80,15 +81,18 @@ class ReportRun:
     contingency: list[tuple[int, str, int]]
 
 
-def run_report(spark: SparkSession, data_dir: str, output: str) -> ReportRun:
-    """The whole batch job; writes ``analysis.csv`` under ``output`` and metrics beside its folder."""
-    events = inputs.accepted_events(spark, data_dir)
-    clients = inputs.accepted_clients(spark, data_dir)
+def run_report(events: DataFrame, clients: DataFrame, output: str, name: str | None = None) -> ReportRun:
+    """The whole batch job over validated events and subscribers.
+
+    Writes ``analysis.csv`` into the folder ``name`` (or one called by the run
+    time) under ``output``, and the metrics beside that folder.
+    """
+    spark = events.sparkSession
     fit = mllib_segments.fit_segments(events, K, MAX_ITER, SEED)
     scored = fit.assign().select("client_id", "antenna_id", "slots", "active", F.col("prediction").cast("int"))
     assigned = stash(scored, "assignments")  # read by the export and by every metric below
     rows = report.as_report(report.enrich_assignments(assigned, clients))
-    path = write_single_file(rows, output)
+    path = write_single_file(rows, output, name=name)
 
     patterns = fit.kmeans.transform(fit.patterns).withColumn("prediction", F.col("prediction").cast("int"))
     sil = evaluation.silhouette(patterns, K).collect()[0]["silhouette"]
@@ -110,13 +114,20 @@ def run_report(spark: SparkSession, data_dir: str, output: str) -> ReportRun:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a written report file; report rows hold no nulls, so an empty field is empty text."""
-    return spark.read.options(header=True, sep=";", nullValue="\u0000").schema(REPORT_SCHEMA).csv(path)
+    return spark.read.options(header=True, sep=";", nullValue="\u0000", multiLine=True).schema(REPORT_SCHEMA).csv(path)
 
 
 def segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job and return the report rows as written."""
-    run = run_report(spark, data_dir, work_folder(spark, "reports"))
-    return read_report(spark, run.path)
+    events, clients = inputs.accepted_events(spark, data_dir), inputs.accepted_clients(spark, data_dir)
+    return read_report(spark, run_report(events, clients, work_folder(spark, "reports")).path)
+
+
+def report_from_files(spark: SparkSession, event_folder: str, client_folder: str, output: str, name: str | None = None) -> DataFrame:
+    """Run the whole job on two folders of delivered ';' files; returns the report rows as written."""
+    events = read_delimited_files(spark, event_folder, EVENT_FIELDS)
+    clients = read_delimited_files(spark, client_folder, CLIENT_FIELDS)
+    return read_report(spark, run_report(ingest.ingest_events(events), ingest.ingest_clients(clients), output, name).path)
 
 
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,7 +176,7 @@ def segment_export_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
         " segment int"
     )
     # report rows hold no nulls, so an empty field is read back as empty text
-    back = spark.read.options(header=True, sep=";", nullValue="\u0000").schema(schema).csv(folder)
+    back = spark.read.options(header=True, sep=";", nullValue="\u0000", multiLine=True).schema(schema).csv(folder)
     return back.select(*(F.col(c) for c in report.REPORT_COLUMNS.values()))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,29 +33,42 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def free_folder(spark: SparkSession, output: str, now: dt.datetime | None = None) -> str:
-    """``output/<run time>``, or ``output/<run time>-<hour><minute>`` when that exists (then a counter)."""
+CLAIM = "_claim"
+
+
+def _claimed(spark: SparkSession, folder: str) -> bool:
+    """Take a folder that nobody has, by creating a file in it; of two runs at once only one succeeds."""
+    if _exists(spark, folder):
+        return False
+    claim, fs = _fs(spark, f"{folder}/{CLAIM}")
+    if not fs.createNewFile(claim):
+        return False
+    if len(fs.listStatus(claim.getParent())) > 1:  # another run came first and has released its claim
+        fs.delete(claim, False)
+        return False
+    return True
+
+
+def claim_folder(spark: SparkSession, output: str, name: str | None = None, now: dt.datetime | None = None) -> str:
+    """Create ``output/<name or run time>``, or ``...-<hour><minute>`` when that exists (then a counter)."""
     now = now or dt.datetime.now()
-    base = f"{output.rstrip('/')}/{now.strftime(RUN_FOLDER_FORMAT)}"
-    if not _exists(spark, base):
-        return base
+    base = f"{output.rstrip('/')}/{name or now.strftime(RUN_FOLDER_FORMAT)}"
     fallback = f"{base}-{now.hour}{now.minute}"
-    candidate, n = fallback, 1
-    while _exists(spark, candidate):
-        n += 1
-        candidate = f"{fallback}-{n}"
-    return candidate
+    candidates = chain([base, fallback], (f"{fallback}-{n}" for n in count(2)))
+    return next(c for c in candidates if _claimed(spark, c))
 
 
-def export_report(df: DataFrame, output: str, fmt: str = "csv", sep: str = ";", now: dt.datetime | None = None) -> str:
-    """Write ``df`` as one ``analysis.<fmt>`` file with a header in a fresh run folder; returns the file path.
+def export_report(
+    df: DataFrame, output: str, fmt: str = "csv", sep: str = ";", now: dt.datetime | None = None, name: str | None = None
+) -> str:
+    """Write ``df`` as one ``analysis.<fmt>`` file with a header in a fresh folder; returns the file path.
 
-    The rows are written by one task into a staging folder inside the run
-    folder; the single part file is then renamed and the staging folder
-    (created by this call) removed.
+    The folder is called ``name`` or, without one, by the run time. The rows are
+    written by one task into a staging folder inside it; the single part file is
+    then renamed and the staging folder (created by this call) removed.
     """
     spark = df.sparkSession
-    folder = free_folder(spark, output, now)
+    folder = claim_folder(spark, output, name, now)
     staging = f"{folder}/_staging-{uuid.uuid4().hex[:8]}"
     df.repartition(1).write.format(fmt).options(header=True, sep=sep).save(staging)
     hstaging, fs = _fs(spark, staging)
@@ -65,6 +79,7 @@ def export_report(df: DataFrame, output: str, fmt: str = "csv", sep: str = ";",
     if not fs.rename(parts[0], target):
         raise RuntimeError(f"could not rename {parts[0]} to {target}")
     fs.delete(hstaging, True)
+    fs.delete(_fs(spark, f"{folder}/{CLAIM}")[0], False)
     return str(target.toString())
 
 

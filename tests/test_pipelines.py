@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from activity_segments.operators import ingest, profiles
-from activity_segments.plans import incremental
+from activity_segments.plans import incremental, model
 from activity_segments.sinks import export
 from activity_segments.sources.tables import EVENT_FIELDS, read_delimited_files, scan_lines
 from activity_segments.streaming import jobs
@@ -158,6 +158,17 @@ def test_report_file_is_alone_and_never_overwritten(spark, tmp_path):
         assert fh.read().splitlines() == ["clientId;antennaId;K;age;gender;nat;civil;socioEco", "0000001A;A01;0;30;F;ES;Single;Low"]
 
 
+def test_named_report_keeps_line_breaks_in_fields(spark, tmp_path):
+    # made-up subscriber with a line break in the nationality
+    row = ("0000001A", "A01", 0, 30, "F", "E\nS", "Single", "")
+    rows = spark.createDataFrame([row], model.REPORT_SCHEMA)
+    when = dt.datetime(2027, 1, 9, 10, 5, 7)
+    first = export.export_report(rows, str(tmp_path), now=when, name="weekly")
+    second = export.export_report(rows, str(tmp_path), now=when, name="weekly")
+    assert first.endswith("/weekly/analysis.csv") and second.endswith("/weekly-105/analysis.csv")
+    assert [tuple(r) for r in model.read_report(spark, first).collect()] == [row]
+
+
 def test_text_lines_header_first_and_quoting(spark, tmp_path):
     df = spark.createDataFrame([("a,b", 'say "hi"', "plain"), ("x", None, "y")], "client_id string, date string, antenna_id string")
     out = str(tmp_path / "text")
