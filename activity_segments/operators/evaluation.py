@@ -24,7 +24,7 @@ def _weighted(assigned: DataFrame) -> DataFrame:
 def with_silhouette(assigned: DataFrame, k: int) -> DataFrame:
     """Add ``s``, each row's silhouette, computed from final-assignment cluster statistics."""
     weighted = _weighted(assigned)
-    stats = cluster_stats(weighted, k)[0]
+    stats = cluster_stats(weighted, k)
     return weighted.withColumn("s", silhouette_column(stats))
 
 

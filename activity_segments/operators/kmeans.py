@@ -20,8 +20,13 @@ the iteration count and nothing proportional to the data is collected.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import mul
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -32,7 +37,6 @@ from activity_segments.functions.text import computed_once
 
 TIE_TOLERANCE = 1e-9
 COUNT_SLOT = -1
-ACTIVE_SLOT = -2
 
 CENTRE_SCHEMA = StructType(
     [
@@ -120,6 +124,18 @@ class Centres:
                 out.append(f"CAST({exact} AS DOUBLE) / {_double(n * n)}")
         return F.expr(f"array({', '.join(out)})")
 
+    def nearest_to(self, bits: np.ndarray) -> np.ndarray:
+        """The nearest centre of every row of a 0/1 matrix: the distances and ties of :meth:`distances` and :func:`nearest`."""
+        active = bits.sum(axis=1).astype(np.int64)
+        dots = (bits @ np.array([c.sums for c in self.centres], dtype=float).T).astype(np.int64)
+        found = np.empty(dots.shape)
+        for i, c in enumerate(self.centres):
+            n, q = c.size, c.square_norm_times_size2
+            exact = np.int64 if SLOTS * n * n + q < 2**62 else object
+            found[:, i] = (active.astype(exact) * (n * n) - dots[:, i].astype(exact) * (2 * n) + q).astype(float) / float(n * n)
+        least = found.min(axis=1, keepdims=True)
+        return (found <= least + np.abs(least) * TIE_TOLERANCE).argmax(axis=1)
+
     def table_rows(self) -> list[tuple]:
         rows = []
         for i, c in enumerate(self.centres):
@@ -198,61 +214,79 @@ def start_centres(patterns: DataFrame, k: int) -> Centres:
     return Centres(tuple(centres))
 
 
-def _cluster_totals(assigned: DataFrame, model_col: str | None = None) -> dict:
-    """Per (model, cluster): weighted member count, per-slot counts and sum of active slots.
+@dataclass(frozen=True)
+class ClusterStats:
+    """The members of one cluster: their number, per-slot counts and total active slots."""
+
+    count: int
+    sums: tuple[int, ...]
+    active: int
 
-    One aggregation: each pattern contributes its weight to every one of its
-    slots, to a count pseudo-slot and (weighted by ``active``) to an
-    active-sum pseudo-slot. At most k x 170 rows per model come back.
+
+def _matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The profiles of a batch as a 0/1 matrix with a column per slot, and their weights."""
+    slots = batch.column("slots")
+    row = np.repeat(np.arange(batch.num_rows), slots.value_lengths().to_numpy(zero_copy_only=False))
+    bits = np.zeros((batch.num_rows, SLOTS))
+    bits[row, slots.flatten().to_numpy()] = 1
+    return bits, batch.column("weight").to_numpy()
+
+
+def member_stats(patterns: DataFrame, models: list[Centres]) -> list[list[ClusterStats]]:
+    """Assign every pattern to its nearest centre in each model and add up the members per cluster.
+
+    Each task multiplies its profiles with all centres as matrices and returns
+    one row of totals per cluster, however many profiles it has read.
     """
-    model = F.col(model_col) if model_col else F.lit(0)
-    marks = F.concat(F.col("slots"), F.array(F.lit(COUNT_SLOT), F.lit(ACTIVE_SLOT)))
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((m.k, SLOTS + 1), dtype=np.int64) for m in models]
+        for batch in batches:
+            bits, weight = _matrix(batch)
+            marks = np.c_[bits, np.ones(len(bits))] * weight[:, None]
+            for model, total in zip(models, totals):
+                members = np.arange(model.k)[:, None] == model.nearest_to(bits)
+                total += (members.astype(float) @ marks).astype(np.int64)
+        rows = [{"model": g, "cluster": i, "totals": t} for g, total in enumerate(totals) for i, t in enumerate(total.tolist())]
+        yield pa.RecordBatch.from_pylist(
+            rows, pa.schema([("model", pa.int32()), ("cluster", pa.int32()), ("totals", pa.list_(pa.int64()))])
+        )
+
+    parts = patterns.select("slots", "weight").mapInArrow(partial, "model int, cluster int, totals array<long>")
     rows = (
-        assigned.select(model.alias("_g"), "prediction", "weight", "active", F.explode(marks).alias("slot"))
-        .groupBy("_g", "prediction", "slot")
-        .agg(F.sum(F.when(F.col("slot") == ACTIVE_SLOT, F.col("weight") * F.col("active")).otherwise(F.col("weight"))).alias("n"))
+        parts.select("model", "cluster", F.posexplode("totals").alias("slot", "n"))
+        .groupBy("model", "cluster", "slot")
+        .agg(F.sum("n").alias("n"))
         .collect()
     )
-    out: dict = {}
+    found = [np.zeros((m.k, SLOTS + 1), dtype=np.int64) for m in models]
     for r in rows:
-        entry = out.setdefault((r["_g"], r["prediction"]), {"count": 0, "active": 0, "sums": [0] * SLOTS})
-        if r["slot"] == COUNT_SLOT:
-            entry["count"] = int(r["n"])
-        elif r["slot"] == ACTIVE_SLOT:
-            entry["active"] = int(r["n"])
-        else:
-            entry["sums"][r["slot"]] = int(r["n"])
-    return out
-
-
-def _moved(old: Centres, totals: dict, g: int) -> Centres:
-    new = []
-    for i, c in enumerate(old.centres):
-        t = totals.get((g, i))
-        if t is None or t["count"] == 0:
-            new.append(Centre(c.size, c.sums, 0))
-        else:
-            new.append(Centre(t["count"], tuple(t["sums"]), t["count"]))
-    return Centres(tuple(new))
+        found[r["model"]][r["cluster"], r["slot"]] = r["n"]
+    return [[ClusterStats(t[-1], tuple(t[:-1]), sum(t[:-1])) for t in total.tolist()] for total in found]
+
+
+def _moved(old: Centres, stats: list[ClusterStats]) -> Centres:
+    return Centres(tuple(
+        Centre(s.count, s.sums, s.count) if s.count else Centre(c.size, c.sums, 0) for c, s in zip(old.centres, stats)
+    ))
 
 
 def lloyd(patterns: DataFrame, models: list[Centres], iterations: int) -> list[Centres]:
     """Run ``iterations`` Lloyd steps for several independent models in lockstep.
 
-    Each step is one aggregation over the patterns for all models still
-    moving. A step is a deterministic function of the centres, so a model whose
-    centres did not change has converged and is left out of later steps; the
-    loop ends early once every model has converged.
+    Each step is one pass over the patterns for all models still moving. A step
+    is a deterministic function of the centres, so a model whose centres did
+    not change has converged and is left out of later steps; the loop ends
+    early once every model has converged.
     """
     current = list(models)
     moving = list(range(len(current)))
     for _ in range(iterations):
         if not moving:
             break
-        totals = _cluster_totals(assign_models(patterns, [current[g] for g in moving]), "_model")
         still = []
-        for slot, g in enumerate(moving):
-            moved = _moved(current[g], totals, slot)
+        for g, stats in zip(moving, member_stats(patterns, [current[g] for g in moving])):
+            moved = _moved(current[g], stats)
             if moved != current[g]:
                 still.append(g)
             current[g] = moved
@@ -260,47 +294,62 @@ def lloyd(patterns: DataFrame, models: list[Centres], iterations: int) -> list[C
     return current
 
 
-def assign_models(patterns: DataFrame, models: list[Centres]) -> DataFrame:
-    """One row per (pattern, model): ``_model`` index, ``prediction`` and ``distance``.
-
-    The distance vector of every model is computed once per pattern.
-    """
-    tagged = patterns.select(
-        "slots", "active", "weight",
-        F.posexplode(F.array(*(m.distances() for m in models))).alias("_model", "_d"),
-    )
-    return tagged.withColumn("prediction", nearest(F.col("_d"))).select(
-        "slots", "active", "weight", "_model", "prediction", F.get(F.col("_d"), F.col("prediction")).alias("distance")
+def clustering_cost(centres: Centres, stats: list[ClusterStats]) -> float:
+    """Sum of squared distances from all members to their centres, from exact integers."""
+    return math.fsum(
+        (c.size**2 * s.active - 2 * c.size * sum(map(mul, c.sums, s.sums)) + c.square_norm_times_size2 * s.count) / c.size**2
+        for c, s in zip(centres.centres, stats)
     )
 
 
+def _silhouettes(bits: np.ndarray, own: np.ndarray, stats: list[ClusterStats]) -> np.ndarray:
+    """Silhouettes of profiles in clusters ``own``, as :func:`silhouette_column` states them."""
+    counts = np.array([s.count for s in stats], dtype=float)
+    dots = bits @ np.array([s.sums for s in stats], dtype=float).T
+    sums = bits.sum(axis=1)[:, None] * counts + np.array([s.active for s in stats], dtype=float) - 2 * dots
+    mine = np.arange(len(stats)) == own[:, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        a = sums[mine] / (counts[own] - 1)
+        b = np.where(mine | (counts == 0), np.inf, sums / counts).min(axis=1)
+        return np.where((counts[own] <= 1) | (a == b), 0.0, (b - a) / np.maximum(a, b))
+
+
+def mean_silhouettes(patterns: DataFrame, models: list[Centres], stats: list[list[ClusterStats]]) -> list[float | None]:
+    """The mean silhouette of all profiles in each model; None where fewer than two clusters have members."""
+    scored = [g for g, own in enumerate(stats) if sum(s.count > 0 for s in own) > 1]
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = dict.fromkeys(scored, 0.0)
+        for batch in batches:
+            bits, weight = _matrix(batch)
+            for g in scored:
+                totals[g] += float(_silhouettes(bits, models[g].nearest_to(bits), stats[g]) @ weight)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(totals), pa.int32()), pa.array(list(totals.values()), pa.float64())], names=["model", "total"]
+        )
+
+    parts = patterns.select("slots", "weight").mapInArrow(partial, "model int, total double")
+    found = {r["model"]: r["total"] for r in parts.groupBy("model").agg(F.sum("total").alias("total")).collect()}
+    return [found[g] / sum(s.count for s in own) if g in found else None for g, own in enumerate(stats)]
+
+
 def fit(patterns: DataFrame, k: int, iterations: int) -> Centres:
     """Fit one model: deterministic start, then ``iterations`` Lloyd steps."""
     return lloyd(patterns, [start_centres(patterns, k)], iterations)[0]
 
 
-@dataclass(frozen=True)
-class ClusterStats:
-    """Final-assignment statistics of one cluster: members, per-slot counts, total active slots."""
-
-    count: int
-    sums: tuple[int, ...]
-    active: int
+def cluster_stats(assigned: DataFrame, k: int) -> list[ClusterStats]:
+    """The members of clusters 0..k-1 in assigned patterns (empty clusters have count 0).
 
-
-def cluster_stats(assigned: DataFrame, k: int, model_col: str | None = None) -> dict[int, list[ClusterStats]]:
-    """Per model, the statistics of clusters 0..k-1 (empty clusters have count 0)."""
-    totals = _cluster_totals(assigned, model_col)
-    models = {g for g, _ in totals} or {0}
-    out = {}
-    for g in models:
-        out[g] = [
-            ClusterStats(t["count"], tuple(t["sums"]), t["active"])
-            if (t := totals.get((g, i))) is not None
-            else ClusterStats(0, tuple([0] * SLOTS), 0)
-            for i in range(k)
-        ]
-    return out
+    One aggregation: each pattern adds its weight to every one of its slots and
+    to a pseudo-slot that counts members. At most k x 169 rows come back.
+    """
+    marks = F.concat(F.col("slots"), F.array(F.lit(COUNT_SLOT)))
+    rows = assigned.select("prediction", "weight", F.explode(marks).alias("slot")).groupBy("prediction", "slot").agg(F.sum("weight").alias("n"))
+    totals = [[0] * (SLOTS + 1) for _ in range(k)]
+    for r in rows.collect():
+        totals[r["prediction"]][r["slot"]] = int(r["n"])
+    return [ClusterStats(t[COUNT_SLOT], tuple(t[:SLOTS]), sum(t[:SLOTS])) for t in totals]
 
 
 def silhouette_column(stats: list[ClusterStats], slots: str = "slots", active: str = "active", prediction: str = "prediction") -> Column:

@@ -12,17 +12,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from activity_segments.operators.kmeans import (
     Centre,
     Centres,
     assign,
-    assign_models,
-    cluster_stats,
+    clustering_cost,
     lloyd,
+    mean_silhouettes,
+    member_stats,
     profile_patterns,
-    silhouette_column,
     start_centres,
 )
 from activity_segments.operators.profiles import profiles as build_profiles
@@ -67,9 +66,9 @@ def segment_profiles(events: DataFrame, k: int = 2, iterations: int = 1) -> Segm
 def k_sweep(patterns: DataFrame, ks: range = range(2, 9), iterations: int = 10) -> DataFrame:
     """Cost, silhouette and nonempty clusters for every k in ``ks`` that has k distinct profiles.
 
-    All k are fitted in lockstep: each Lloyd iteration is one aggregation over
-    the patterns for every k at once, and the final statistics and metrics are
-    one aggregation each.
+    All k are fitted in lockstep: each Lloyd iteration is one pass over the
+    patterns for every k at once. The cost follows from the members' totals; the
+    silhouette takes one more pass.
     """
     spark = patterns.sparkSession
     first = [r["slots"] for r in patterns.orderBy("first_key").limit(max(ks)).select("slots").collect()]
@@ -86,17 +85,9 @@ def k_sweep(patterns: DataFrame, ks: range = range(2, 9), iterations: int = 10)
             centres.append(Centre(1, tuple(bits), 0))
         starts.append(Centres(tuple(centres)))
     finals = lloyd(patterns, starts, iterations)
-
-    tagged = assign_models(patterns, finals)
-    stats = cluster_stats(tagged, max(usable), "_model")
-    s_by_model = [
-        F.when(F.col("_model") == g, silhouette_column(stats[g][: usable[g]])) for g in range(len(usable)) if g in stats
+    stats = member_stats(patterns, finals)
+    rows = [
+        (model.k, clustering_cost(model, own), silhouette, sum(s.count > 0 for s in own))
+        for model, own, silhouette in zip(finals, stats, mean_silhouettes(patterns, finals, stats))
     ]
-    scored = tagged.withColumn("s", F.coalesce(*s_by_model) if s_by_model else F.lit(None).cast("double"))
-    ks_col = F.element_at(F.array(*(F.lit(k) for k in usable)), F.col("_model") + 1)
-    return scored.groupBy("_model").agg(
-        F.first(ks_col).cast("int").alias("k"),
-        F.sum(F.col("distance") * F.col("weight")).alias("cost"),
-        F.try_divide(F.sum(F.col("s") * F.col("weight")), F.sum("weight")).alias("silhouette"),
-        F.count_distinct("prediction").cast("int").alias("nonempty"),
-    ).select("k", "cost", "silhouette", "nonempty")
+    return spark.createDataFrame(rows, "k int, cost double, silhouette double, nonempty int")

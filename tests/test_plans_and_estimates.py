@@ -41,7 +41,10 @@ def test_approximate_distinct_clients_within_five_percent(spark, small_data):
     for r in activity.approx_distinct_clients_per_antenna(events).collect():
         assert abs(r["clients"] - exact[r["antenna_id"]]) <= 0.05 * exact[r["antenna_id"]]
     slots = activity_jobs.approx_distinct_clients_per_slot(spark, small_data).collect()
-    assert len(slots) == 168 and all(r["clients"] >= 0 for r in slots)
+    by_slot = events.groupBy((F.weekday("ts") * 24 + F.hour("ts")).alias("slot")).agg(F.count_distinct("client_id").alias("n"))
+    exact = {r["slot"]: r["n"] for r in by_slot.collect()}
+    assert sorted(r["slot"] for r in slots) == list(range(168))
+    assert all(abs(r["clients"] - exact.get(r["slot"], 0)) <= 0.05 * exact.get(r["slot"], 0) for r in slots)
 
 
 def test_pair_quantiles_are_ranks_within_one_percent(spark):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +118,34 @@ def test_k_sweep_skips_k_without_enough_profiles(spark):
     assert rows[4]["cost"] == pytest.approx(0.0) and rows[4]["nonempty"] == 4
 
 
+def test_k_sweep_matches_pairwise_distances(spark):
+    many = {(f"{i:07d}X", f"A{i % 3:02d}"): sorted({i * 5 % 24, i * i % 30, 40 + i % 7}) for i in range(60)}
+    many[("9000000X", "A00")] = many[("0000001X", "A01")]
+    profiles = [frozenset(many[key]) for key in sorted(many)]
+    vectors = [[Fraction(slot in p) for slot in range(50)] for p in profiles]
+    far = lambda a, b: sum((x - y) ** 2 for x, y in zip(a, b))
+    found = {r["k"]: r for r in k_sweep(segment_profiles(_events(spark, many)).patterns, range(2, 9), 10).collect()}
+    assert sorted(found) == list(range(2, 9))
+    for k, row in found.items():
+        centres = [[Fraction(slot in p) for slot in range(50)] for p in list(dict.fromkeys(profiles))[:k]]
+        nearest = lambda v: min(range(k), key=lambda c: (far(v, centres[c]), c))
+        for _ in range(10):
+            own = [nearest(v) for v in vectors]
+            groups = [[v for v, c in zip(vectors, own) if c == i] for i in range(k)]
+            centres = [[sum(column) / len(g) for column in zip(*g)] if g else c for g, c in zip(groups, centres)]
+        own = [nearest(v) for v in vectors]
+        assert row["cost"] == pytest.approx(float(sum(far(v, centres[c]) for v, c in zip(vectors, own))))
+        assert row["nonempty"] == len(set(own))
+        total = 0.0
+        for i, v in enumerate(vectors):
+            spans = {c: [far(v, w) for j, w in enumerate(vectors) if own[j] == c and j != i] for c in set(own)}
+            if spans[own[i]]:
+                a = sum(spans[own[i]]) / len(spans[own[i]])
+                b = min(sum(d) / len(d) for c, d in spans.items() if c != own[i])
+                total += float((b - a) / max(a, b)) if a != b else 0.0
+        assert row["silhouette"] == pytest.approx(total / len(vectors))
+
+
 def test_mllib_members_are_behind_each_centre(spark):
     many = {(f"{i:07d}X", f"A{i % 3:02d}"): [(i * 5) % 168, (i * 11) % 168, 9 + i % 4] for i in range(40)}
     fit = mllib_segments.fit_segments(_events(spark, many), k=2, max_iter=1, seed=1)
@@ -152,3 +182,6 @@ def test_equal_centres_tie_at_any_size(spark):
     centres = kmeans.Centres((kmeans.Centre(10**8, sums), kmeans.Centre(2 * 10**8, tuple(2 * s for s in sums))))
     row = spark.createDataFrame([([3, 9, 70], 3)], "slots array<int>, active int").select(centres.distances().alias("d")).first()
     assert row["d"][0] == row["d"][1] > 0
+    profile = np.array([[float(slot in (3, 9, 70)) for slot in range(168)]])
+    assert centres.nearest_to(profile).tolist() == [0]
+    assert kmeans.Centres(centres.centres[::-1]).nearest_to(profile).tolist() == [0]
