@@ -4,6 +4,10 @@ Training counts words and character n-grams per language in Spark. A word that
 was seen often enough scores its log frequency in each language. Any other word
 is scored from the inside: each position takes the longest n-gram of the model
 that starts there, and every step to a shorter one costs a fixed discount.
+
+What a language was never seen with scores the same in every language: a share
+of its frequency in all of them together. So a language gains nothing from
+having little training text.
 """
 
 from __future__ import annotations
@@ -25,6 +29,10 @@ MAX_GRAM = 4
 TEXTS_PER_LANGUAGE = 5_000
 MOST_ENTRIES = 200_000
 BACKOFF = math.log(0.4)
+#: The part of the frequency in all languages that every language gets for each entry.
+SHARED = 0.1
+#: Added to the number of words of a language, so that a few words are weak evidence.
+FEW_WORDS = 1000
 
 
 def letter_words(text: str | None) -> list[str]:
@@ -43,13 +51,15 @@ class WordScores(dict):
         size = len(languages)
         self.rows = self._log(words, size)
         self.grams, self.gram_rows = dict(zip(grams, range(len(grams)))), self._log(grams, size)
-        total = np.sum(list(grams.values()), axis=0, dtype=float) if grams else np.ones(size)
-        self.floor = -np.log(np.maximum(total, 2.0)) + 2 * BACKOFF
+        total = np.sum(list(grams.values()), dtype=float)
+        self.floor = np.full(size, -np.log(max(total, 2.0)) + 2 * BACKOFF)
 
     @staticmethod
     def _log(table: dict[str, list[int]], size: int) -> np.ndarray:
         counts = np.array(list(table.values()), dtype=np.float32).reshape(len(table), size)
-        return np.log((counts + 0.1) / (counts.sum(axis=0) + 1.0))
+        totals = counts.sum(axis=0, dtype=float)
+        everywhere = counts.sum(axis=1, keepdims=True) / max(totals.sum(), 1.0)
+        return np.log(counts / (totals + FEW_WORDS) + SHARED * everywhere).astype(np.float32)
 
     def score(self, word: str) -> np.ndarray:
         """Log score of an unseen word in every language, from its n-grams."""
@@ -94,17 +104,19 @@ class WordScores(dict):
 def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, most_entries: int = MOST_ENTRIES) -> WordScores:
     """Learn from ``labelled(text, lang)``; rows without a language or text are left out.
 
-    About ``texts_per_language`` whole texts of each language are used, chosen
-    by a hash of the text. Counting runs in Spark; the ``most_entries`` most
-    frequent words and n-grams make the model, which bounds what every task holds.
+    About ``texts_per_language`` different whole texts of each language are used,
+    chosen by a hash of the text; copies count once. Counting runs in Spark; the
+    ``most_entries`` most frequent words and n-grams make the model, which bounds
+    what every task holds. Languages without any of them are left out.
     """
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    texts = known.select("lang", F.xxhash64("text").alias("text_hash")).distinct()
+    sizes = {row["lang"]: row["count"] for row in texts.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return WordScores([], {}, {})
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, texts_per_language / sizes[lang]))])
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
     words = (
         chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("entry"))
         .groupBy("lang", "entry")
@@ -129,8 +141,10 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_
             .drop("total")
             .toPandas()
         )
-        tables.append(dict(zip(rows["entry"], rows.drop(columns="entry").to_numpy().tolist())))
-    return WordScores(languages, *tables)
+        tables.append((rows["entry"], rows.drop(columns="entry").to_numpy(dtype=np.int64)))
+    counted = sum(counts.sum(axis=0) for _, counts in tables) > 0
+    languages = [lang for lang, some in zip(languages, counted) if some]
+    return WordScores(languages, *[dict(zip(entries, counts[:, counted].tolist())) for entries, counts in tables])
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
