@@ -2,7 +2,7 @@
 
 E-mail and IP addresses, card and phone numbers are found by their format. They
 are the seeds of a bootstrap: the word before a seed is a lexical pattern, such
-as ``tel:``. A pattern is trusted by the share of all its uses in the corpus
+as ``tel:``, with or without a blank after it. A pattern is trusted by the share of all its uses in the corpus
 that introduce a known entity. Other number-like strings behind trusted patterns
 become known entities, which may lend trust to further patterns in the next
 round. Strings behind finally trusted patterns are reported as ``other``.
@@ -24,8 +24,12 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: A word with a digit: what a pattern may introduce.
-CANDIDATE = rf"(?<![^{ASCII_SPACE}])[^0-9{ASCII_SPACE}]*+[0-9][^{ASCII_SPACE}]*+"
+#: A further group of digits behind a digit or bracket, after a blank or a sign between blanks.
+GROUP = rf"(?<=[0-9)])\x20(?:[/-]\x20)?\(?[0-9](?:[().-]*+[0-9])*+\)?(?![^{ASCII_SPACE}.,;:!?)])"
+#: A word with a digit and the groups of digits behind it: what a pattern may introduce.
+CANDIDATE = rf"(?<![^{ASCII_SPACE}:=])[^0-9{ASCII_SPACE}:=]*+[0-9][^{ASCII_SPACE}]*+(?:{GROUP})*+"
+#: A pattern joined to what it introduces, as in ``tel:123``.
+JOINED = rf"[^{ASCII_SPACE}:=]++[:=]"
 
 KINDS = ("email", "ip", "card", "phone", "other")
 ROUNDS = 3
@@ -44,7 +48,7 @@ def matches(text: Column, pattern: str) -> Column:
     def step(seen: Column, pair: Column) -> Column:
         start = seen["end"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        cue = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(40)), rf"({WORD})[{ASCII_SPACE}]+$", 1))
+        cue = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(40)), rf"({WORD}(?=[{ASCII_SPACE}]+$)|{JOINED}$)", 1))
         one = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), cue.alias("cue"))
         return F.struct(end.alias("end"), F.concat(seen["found"], F.array(one)).alias("found"))
 
@@ -86,11 +90,16 @@ def entities(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", id_key().alias("id_key"), text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     found = rows.select("doc_id", "id_key", "text_key", *[c.alias(k) for k, c in _formats(F.col("text")).items()], matches(F.col("text"), CANDIDATE).alias("candidate"))
     known = F.concat("email", "ip", "card", "phone")
-    free = F.filter(
-        "candidate",
-        lambda c: (F.length(digits(c["value"])) >= LEAST_DIGITS) & ~F.exists(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])),
-    )
-    return found.withColumn("candidate", free)
+    long_enough = lambda c: F.length(digits(c["value"])) >= LEAST_DIGITS
+
+    def before_known(c: Column) -> Column:
+        """The groups of a candidate before the first known entity in it; empty if that is in its first word."""
+        first = F.array_min(F.transform(F.filter(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])), lambda k: k["start"]))
+        head = F.regexp_extract(F.left(c["value"], (first - c["start"]).cast("int")), r"^(.*[^\x20(/-])\x20[\x20(/-]*$", 1)
+        value = F.when(first.isNull(), c["value"]).otherwise(head)
+        return F.struct(c["start"].alias("start"), (c["start"] + F.length(value)).alias("end"), value.alias("value"), c["cue"].alias("cue"))
+
+    return found.withColumn("candidate", F.filter(F.transform(F.filter("candidate", long_enough), before_known), long_enough))
 
 
 def trusted_cues(found: DataFrame, docs: DataFrame, rounds: int = ROUNDS, trust: float = TRUST, support: int = SUPPORT) -> DataFrame:
@@ -99,7 +108,8 @@ def trusted_cues(found: DataFrame, docs: DataFrame, rounds: int = ROUNDS, trust:
     others = found.select(F.explode("candidate").alias("m")).select("m.cue", "m.value", F.lit(0.0).alias("known"))
     graph = seeds.unionByName(others).where("cue <> ''").groupBy("cue", "value").agg(F.count("*").alias("n"), F.max("known").alias("known"))
     cues = graph.select("cue").distinct()
-    words = docs.where("text is not null").select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("cue"))
+    whole, joined = (F.regexp_extract_all(F.lower("text"), F.lit(p), F.lit(0)) for p in (WORD, rf"{JOINED}(?=[^{ASCII_SPACE}])"))
+    words = docs.where("text is not null").select(F.explode(F.concat(whole, joined)).alias("cue"))
     uses = words.groupBy("cue").agg(F.count("*").alias("uses")).join(cues, "cue")
     graph = written(graph.join(uses, "cue"), "cue-graph")
     trusted = None
