@@ -3,8 +3,9 @@
 Host names often run words together. A unigram Viterbi search splits each name
 into the most probable words, with word frequencies counted over the text of
 the crawled pages. A multinomial naive Bayes model over the words of host and
-path, trained on the addresses that rules decide and on a list of unwanted
-words, judges the rest.
+path judges the rest. It learns how the addresses of pages with unwanted words
+differ from those of other pages. The rules take no part in that: what they say
+of a registry or language holds only where they fit.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com"
 
 #: Words in host names and paths that mark unwanted sites.
 UNWANTED = "adult bet bets betting bonus casino cheap crack credit dating farm free gambling jackpot loan loans lottery pills poker porn replica sex slots spam viagra warez win xxx".split()
-#: How many training addresses each unwanted word stands for.
-UNWANTED_WEIGHT = 1000
+#: Share of all words in unwanted addresses that each unwanted word has at least.
+UNWANTED_SHARE = 0.1
+#: Words with a smaller share than this of the words in addresses say little.
+RARE_SHARE = 0.001
 
 #: Log-odds for blocking beyond which the model blocks: nine to one.
 BLOCK_ODDS = math.log(9)
@@ -101,24 +104,34 @@ def segmented_names(names: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def features(words: Column) -> Column:
-    """Feature numbers of an array of words."""
-    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(FEATURES)).cast("int"))
+    """Feature numbers of an array of words; each unwanted word has its own, in the order of the list."""
+    hashed = lambda w: F.pmod(F.xxhash64(w), F.lit(FEATURES - len(UNWANTED))) + len(UNWANTED)
+    place = lambda w: F.array_position(F.lit(UNWANTED), w)
+    return F.transform(words, lambda w: F.when(w.isin(UNWANTED), place(w) - 1).otherwise(hashed(w)).cast("int"))
+
+
+def unwanted_text(html: Column) -> Column:
+    """Whether over one in a hundred words of a page's text is unwanted, not counting one by chance."""
+    words = F.regexp_extract_all(F.regexp_replace(F.lower(html), r"<[^>]*+>", " "), F.lit(r"\p{L}+"), F.lit(0))
+    return F.coalesce(F.size(F.filter(words, lambda w: w.isin(UNWANTED))) * 100 > F.size(words) + 100, F.lit(False))
 
 
 def fit_weights(labelled: DataFrame) -> np.ndarray:
-    """Naive Bayes log-odds for blocking, per feature, from ``labelled(features, verdict)``.
+    """Naive Bayes log-odds for blocking, per feature, from ``labelled(features, unwanted)``.
 
-    Both verdicts count as equally likely beforehand.
+    Both kinds count as equally likely beforehand. Only shares of the words
+    count, so a table and its repetition give the same weights.
     """
-    one = lambda verdict: F.sum((F.col("verdict") == verdict).cast("long")).alias(verdict)
-    rows = labelled.select("verdict", F.explode("features").alias("feature")).groupBy("feature").agg(one("block"), one("allow")).collect()
-    counts = np.ones((2, FEATURES))
+    one = lambda kind: F.sum((F.col("unwanted") == kind).cast("long"))
+    rows = labelled.select("unwanted", F.explode("features").alias("feature")).groupBy("feature").agg(one(True).alias("bad"), one(False).alias("good")).collect()
+    counts = np.zeros((2, FEATURES))
     for row in rows:
-        counts[:, row["feature"]] += row["block"], row["allow"]
-    spark = labelled.sparkSession
-    for row in spark.createDataFrame([(UNWANTED,)], "words array<string>").select(features(F.col("words")).alias("f")).first()["f"]:
-        counts[0, row] += UNWANTED_WEIGHT
-    return np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
+        counts[:, row["feature"]] = row["bad"], row["good"]
+    totals = counts.sum(axis=1, keepdims=True)
+    # With pages of one kind only there is nothing to compare.
+    shares = counts / totals if totals.all() else np.zeros_like(counts)
+    shares[0, : len(UNWANTED)] = np.maximum(shares[0, : len(UNWANTED)], UNWANTED_SHARE)
+    return np.log(shares[0] + RARE_SHARE) - np.log(shares[1] + RARE_SHARE)
 
 
 def judge_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
@@ -129,7 +142,7 @@ def judge_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     words, null ones included, has odds 0 and is allowed unless a rule fits.
     """
     host, path = host_and_path("url")
-    rows = pages.select("page_id", host.alias("host"), path.alias("path"))
+    rows = pages.select("page_id", host.alias("host"), path.alias("path"), unwanted_text(F.col("html")).alias("unwanted"))
     hosts = written(rows.where("host <> ''").select("host").distinct(), "hosts")
     # The last label of a host is a registry, not a word of the site.
     labels = F.regexp_extract_all(F.regexp_replace("host", r"\.[^.]*$", ""), F.lit(r"\p{L}+"), F.lit(0))
@@ -139,8 +152,11 @@ def judge_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     path_words = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}+"), F.lit(0))
     name, verdict = rule_verdict(F.col("host"), F.col("path"), rules)
     tokens = F.concat(F.coalesce("words", F.array().cast("array<string>")), path_words)
-    rows = rows.join(words, "host", "left").select("page_id", "host", "path", name.alias("rule"), verdict.alias("decided"), features(tokens).alias("features"))
-    weights = pages.sparkSession.sparkContext.broadcast(fit_weights(rows.where("decided is not null").withColumnRenamed("decided", "verdict")))
+    rows = rows.join(words, "host", "left").select(
+        "page_id", "host", "path", name.alias("rule"), verdict.alias("decided"), features(tokens).alias("features"),
+        (F.col("unwanted") | F.arrays_overlap(tokens, F.lit(UNWANTED))).alias("unwanted"),
+    )
+    weights = pages.sparkSession.sparkContext.broadcast(fit_weights(rows))
 
     @F.pandas_udf("double")
     def odds(found: pd.Series) -> pd.Series:
