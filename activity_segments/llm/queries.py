@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language_id, line_dedup, packing, personal_data, quality, repeated_text, simhash, url_filter, warc
+from . import (
+    decontamination, language_id, line_dedup, main_text, packing, personal_data, quality, repeated_text, resampling, simhash, url_filter,
+    vector_codes, warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +104,19 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as one byte a part, with the error that this brings."""
+    return vector_codes.compress_vectors(_table(spark, folder, "embeddings")).drop("label")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document looks like the benchmark, and the tenth drawn by that."""
+    ranks = resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
