@@ -12,46 +12,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from activity_segments.functions.text import CONTROL_OR_BLANK, col_or_name
-
-DATE_PARTS = (
-    r"([0-9]{2})(?s:.*)([0-9]{2})(?s:.*)([0-9]{4})"
-    r"-([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{3})"
-)
-"""Day, any text, month, any text, year, then '-HH:mm:ss.SSS' (seven groups)."""
-
-EVENT_LINE = r"([0-9]{7}[A-Z]);" + DATE_PARTS + r";(A[0-9]{2})"
-"""Client id (7 digits and a capital), the date, and the antenna id ('A' and 2 digits)."""
-
-DATE_FULL = rf"\A{DATE_PARTS}\z"
-
-CANONICAL_DATE = "$1/$2/$3-$4:$5:$6.$7"
-
+from activity_segments.functions.text import col_or_name, trim_blank
 
 CANONICAL_LINE = r"\A[0-9]{7}[A-Z];[0-9]{2}/[0-9]{2}/[0-9]{4}-[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3};A[0-9]{2}\z"
-"""An event line already in canonical form; matching it needs no backtracking."""
+"""An event line already in canonical form: client id (7 digits and a capital), date, antenna id ('A' and 2 digits)."""
 
-_CANONICAL_SPANS = ((1, 8), (10, 2), (13, 2), (16, 4), (21, 2), (24, 2), (27, 2), (30, 3), (34, 3))
-"""1-based (position, length) of the nine parts in a canonical line."""
+YEAR_AND_TIME = r"\A[0-9]{4}-[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
+"""How every repairable date ends, 17 characters."""
 
 
-def event_line_fields(line: Column | str) -> Column:
-    """Parse an event line into nine text parts.
+def canonical_event_line(line: Column | str) -> Column:
+    """``0123456Q;16/03/2026-09:30:00.000;A07`` for an event line that matches or can be repaired, else null.
 
-    Returns ``[client, dd, MM, yyyy, HH, mm, ss, SSS, antenna]`` for a line
-    that matches, and nine empty strings for one that does not. Most lines are
-    already canonical (``0123456Q;16/03/2026-09:30:00.000;A07``); they are
-    recognised by a pattern without backtracking and cut by position. Only the rest go through
-    the regular expression, which has a catch-all alternative whose groups are
-    all absent, so ``regexp_replace`` always rewrites the whole line.
+    Most lines are canonical already and are recognised by one pattern. In the
+    rest the client id, once trimmed, is at the start and the antenna id at the
+    end, and the date between them is repaired. However long a malformed line
+    is, it is read a fixed number of times.
     """
     c = col_or_name(line)
-    canonical = c.rlike(CANONICAL_LINE)
-    by_position = F.array(*(F.substring(c, pos, length) for pos, length in _CANONICAL_SPANS))
-    either = rf"\A(?:{CONTROL_OR_BLANK}*{EVENT_LINE}{CONTROL_OR_BLANK}*|(?s:.*))\z"
-    replacement = ";".join(f"${i}" for i in range(1, 10))
-    by_pattern = F.split(F.regexp_replace(c, either, replacement), ";")
-    return F.when(canonical, by_position).otherwise(by_pattern)
+    trimmed = trim_blank(c)
+    client, antenna = F.left(trimmed, F.lit(9)), F.right(trimmed, F.lit(4))
+    framed = client.rlike(r"\A[0-9]{7}[A-Z];\z") & antenna.rlike(r"\A;A[0-9]{2}\z")
+    date = repaired_date(F.substring(trimmed, F.lit(10), F.greatest(F.length(trimmed) - 13, F.lit(0))))
+    return F.when(c.rlike(CANONICAL_LINE), c).when(framed, F.concat(client, date, antenna))
 
 
 def repaired_date(raw: Column | str) -> Column:
@@ -60,7 +43,13 @@ def repaired_date(raw: Column | str) -> Column:
     No range checks: ``31/02`` stays ``31/02``.
     """
     c = col_or_name(raw)
-    return F.when(c.rlike(DATE_FULL), F.regexp_replace(c, DATE_FULL, CANONICAL_DATE))
+    day, tail = F.left(c, F.lit(2)), F.right(c, F.lit(17))
+    between = F.substring(c, F.lit(3), F.greatest(F.length(c) - 19, F.lit(0)))
+    # A greedy start finds the last digit pair without looking at any character twice.
+    month = F.nullif(F.regexp_extract(between, r"(?s)\A.*([0-9]{2})", 1), F.lit(""))
+    return F.when(
+        day.rlike(r"\A[0-9]{2}\z") & tail.rlike(YEAR_AND_TIME), F.concat(day, F.lit("/"), month, F.lit("/"), tail)
+    )
 
 
 def canonical_date_parts(canonical: Column | str) -> list[Column]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTROL_OR_BLANK = r"[\x00-\x20]"
+CONTROL_OR_BLANK = "".join(map(chr, range(0x21)))
 """Characters removed by trimming: U+0000 to U+0020."""
 
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
@@ -33,12 +33,12 @@ def joined_line(*cols: Column | str, sep: str = ";") -> Column:
 
 def trim_blank(c: Column | str) -> Column:
     """Trim U+0000..U+0020 at both ends, like Java's ``String.trim``."""
-    return F.regexp_replace(col_or_name(c), rf"\A{CONTROL_OR_BLANK}+|{CONTROL_OR_BLANK}+\z", "")
+    return F.btrim(col_or_name(c), F.lit(CONTROL_OR_BLANK))
 
 
 def split_fields(line: Column | str, sep: str = ";") -> Column:
     """Split on ``sep``, drop trailing empty fields, then trim every field."""
-    stripped = F.regexp_replace(col_or_name(line), rf"{sep}+\z", "")
+    stripped = F.rtrim(col_or_name(line), F.lit(sep))
     return F.transform(F.split(stripped, sep, -1), trim_blank)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from activity_segments.functions.dates import (
     canonical_date_parts,
-    event_line_fields,
+    canonical_event_line,
     lenient_timestamp,
     repaired_date,
 )
@@ -46,17 +46,14 @@ def classify_events(raw: DataFrame) -> DataFrame:
     date is the matched parts without range correction; ``ts`` applies the
     lenient calendar and is null when the time cannot exist.
     """
-    parts = event_line_fields(joined_line(*EVENT_FIELDS))
-    stage = raw.select(*_raw(EVENT_FIELDS), "file_name", computed_once(parts).alias("_p"))
-    p = F.col("_p")
-    day, month, year, hour, minute, second, milli = (p[i].cast("int") for i in range(1, 8))
-    matched = p[0] != ""
-    canonical = F.concat(p[1], F.lit("/"), p[2], F.lit("/"), p[3], F.lit("-"), p[4], F.lit(":"), p[5], F.lit(":"), p[6], F.lit("."), p[7])
+    line = canonical_event_line(joined_line(*EVENT_FIELDS))
+    stage = raw.select(*_raw(EVENT_FIELDS), "file_name", computed_once(line).alias("_line"))
+    date = F.substring("_line", 10, 23)
     record = F.struct(
-        F.when(matched, p[0]).alias("client_id"),
-        F.when(matched, canonical).alias("date"),
-        F.when(matched, p[8]).alias("antenna_id"),
-        F.when(matched, lenient_timestamp(day, month, year, hour, minute, second, milli)).alias("ts"),
+        F.substring("_line", 1, 8).alias("client_id"),
+        date.alias("date"),
+        F.substring("_line", 34, 3).alias("antenna_id"),
+        lenient_timestamp(*canonical_date_parts(date)).alias("ts"),
     )
     parsed = stage.select(*(F.col(f"raw_{f}") for f in EVENT_FIELDS), "file_name", computed_once(record).alias("_r"))
     reason = (

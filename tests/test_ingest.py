@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 
@@ -158,3 +159,23 @@ def test_city_rows(spark):
     assert out["Madrid"]["population"] == 3165541
     assert [(p["lng"], p["lat"]) for p in out["Madrid"]["boundary"]][:2] == [(-3.7906265259, 40.3530853269), (-3.5769081116, 40.3530853269)]
     assert [(p["lng"], p["lat"]) for p in out["Alt"]["boundary"]][:2] == [(0.0, 0.0), (1.0, 0.0)]
+
+
+def test_long_malformed_rows_take_little_time(spark):
+    size = 1_000_000
+    client, date, antenna = "0123456Q", "16/03/2026-09:30:00.000", "A07"
+    rows = [
+        (client, "16" + "x1" * size + "03 2026-09:30:00.000", antenna, "f"),
+        (client, "12" * size, antenna, "f"),
+        (client, date, " " * size + "A07 x" + " " * size, "f"),
+        (client, "16" + " " * size + "2026-09:30:00.000", antenna, "f"),
+        (";" * size + "x", date, antenna, "f"),
+    ]
+    began = time.monotonic()
+    events = spark.createDataFrame(rows, "client_id string, date string, antenna_id string, file_name string")
+    found = ingest.ingest_events(events).collect()
+    assert [(r["client_id"], r["date"]) for r in found] == [(client, date)]
+    clients = [(f"{client}{';' * size}x", *[None] * 5), (client, " " * size + "x" + " " * size + "4", *["y"] * 4)]
+    subscribers = spark.createDataFrame(clients, "client_id string, age string, gender string, nationality string, civil_status string, socioeconomic_level string")
+    assert ingest.ingest_clients(subscribers).count() == 0
+    assert time.monotonic() - began < 20
