@@ -10,6 +10,8 @@ group. Global totals are scalar subqueries, never a trip through the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -124,8 +126,8 @@ def _ranked(df: DataFrame, order: list, n: int) -> DataFrame:
 
 def top_clients_by_events(events: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` clients with most accepted events (ties by id), with their share of all events."""
-    total = events.select(_count()).scalar()
     per_client = events.groupBy("client_id").agg(_count().alias("events"))
+    total = per_client.select(F.sum("events")).scalar()
     top = _ranked(per_client, [F.col("events").desc(), F.col("client_id").asc()], n)
     return top.select("rank", "client_id", "events", (F.col("events") / total).alias("share"))
 
@@ -258,15 +260,19 @@ def client_home_antenna(events: DataFrame) -> DataFrame:
     return ranked.select("client_id", "antenna_id", "night_slots", "night_events")
 
 
-def heavy_hitter_clients(events: DataFrame, threshold: float = 0.0075) -> DataFrame:
-    """Clients whose share of all accepted events is at least ``threshold``.
+def heavy_hitter_clients(events: DataFrame, threshold: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """Clients whose share of all accepted events is about ``threshold`` or more.
 
-    Counts are exact: per-client counts are combined map-side (a hot client is
-    one counter per partition), then one shuffle of those counters. The default
-    threshold sits between the 0.5% a heavy hitter may not fall below and the
-    1% it must reach.
+    One pass with a frequent-items sketch: each task keeps counters for at most
+    ``tracked`` clients, and only sketches are merged, never counts of all clients.
+    An estimate is at most 3.5 / ``tracked`` of all events too high, 0.035% by
+    default. The default threshold sits between the 0.5% a heavy hitter may not
+    fall below and the 1% it must reach, further from both than that error.
     """
-    total = events.select(_count()).scalar()
-    per_client = events.groupBy("client_id").agg(_count().alias("events"))
-    with_share = per_client.select("client_id", "events", (F.col("events") / total).alias("share"))
-    return with_share.where(F.col("share") >= threshold)
+    most = math.ceil(1 / threshold) + 1
+    summary = events.agg(F.expr(f"approx_top_k(client_id, {most}, {tracked})").alias("top"), _count().alias("total"))
+    rows = summary.select(F.explode("top").alias("client"), "total")
+    shares = rows.select(
+        F.col("client.item").alias("client_id"), F.col("client.count").alias("events"), (F.col("client.count") / F.col("total")).alias("share")
+    )
+    return shares.where(F.col("share") >= threshold)

@@ -1,16 +1,14 @@
 """Antennas placed in city polygons, and event activity rolled up per city.
 
-The placement is a spatial theta join. A crossing edge needs the point's
-latitude in ``[min_lat, max_lat)`` of the ring, whether or not the ring is
-closed, so these bounds are an exact prefilter. (Longitudes are none: where an
-edge crosses a latitude is rounded and may lie just beyond its end.) The antenna
-side goes to every task: an antenna id has two digits, so the table stays small
-however many polygons there are.
+Antennas and cities meet by an equi-join on grid cells. Every city picks the
+grid whose cells are at least twice its extent, so it touches four cells at
+most; every antenna lies in one cell of each grid. Only antennas in a city's
+cells are tested against its boundary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from activity_segments.functions.dates import hour_of_week
@@ -20,8 +18,45 @@ PAIR_BROADCAST_LIMIT = 1_000_000
 """Most (antenna, city) pairs broadcast in event roll-ups."""
 
 
-def _polygons(cities: DataFrame) -> DataFrame:
-    return cities.select("city_name", "population", "boundary", *boundary_box("boundary"))
+GRIDS = (*(4.0**k for k in range(-5, 5)), float("inf"))
+"""Cell sizes in degrees. Cities too large for the others share the one cell of the last grid."""
+
+
+def _cell(grid: Column, value: Column) -> Column:
+    """Number of the cell that holds a coordinate."""
+    return F.floor(value / F.element_at(F.lit(list(GRIDS)), grid))
+
+
+def _polygon_cells(cities: DataFrame) -> DataFrame:
+    """Cities with one row for each grid cell in which a point of theirs can lie.
+
+    A point inside needs a latitude within those of the vertices. For a closed
+    ring the same holds for longitudes, but for rounding: where an edge crosses
+    a latitude may lie just beyond its end, so the box is a little wider. A ring
+    that isn't closed may also hold points far west of it; it is found by
+    latitude alone.
+    """
+    boxed = cities.select("city_name", "population", "boundary", *boundary_box("boundary"))
+    ring = F.col("boundary")
+    closed = F.element_at(ring, 1) == F.element_at(ring, -1)
+    slack = F.greatest(F.abs("min_lng"), F.abs("max_lng")) * 1e-9
+    west, east = F.when(closed, F.col("min_lng") - slack), F.when(closed, F.col("max_lng") + slack)
+    extent = F.greatest(F.col("max_lat") - F.col("min_lat"), F.coalesce(east - west, F.lit(0.0)))
+    fitting = F.filter(F.sequence(F.lit(1), F.lit(len(GRIDS))), lambda g: F.element_at(F.lit(list(GRIDS)), g) >= 2 * F.col("extent"))
+    gridded = boxed.select("*", west.alias("west"), east.alias("east"), extent.alias("extent")).withColumn("grid", F.get(fitting, 0))
+    ends = lambda *values: F.array_distinct(F.array(*(F.coalesce(_cell(F.col("grid"), F.col(v)), F.lit(0)) for v in values)))
+    return (
+        gridded.select("*", F.explode(ends("west", "east")).alias("column"), F.col("west").isNotNull().alias("by_column"))
+        .select("city_name", "population", "boundary", "min_lat", "max_lat", "grid", "by_column", "column", F.explode(ends("min_lat", "max_lat")).alias("row"))
+    )
+
+
+def _point_cells(antennas: DataFrame) -> DataFrame:
+    """Antennas with one row for each cell that they lie in, with and without the cell's column."""
+    grids = F.explode(F.sequence(F.lit(1), F.lit(len(GRIDS))))
+    points = antennas.select("antenna_id", "lng", "lat", grids.alias("grid")).withColumn("by_column", F.explode(F.array(F.lit(True), F.lit(False))))
+    column = F.when(F.col("by_column"), _cell(F.col("grid"), F.col("lng"))).otherwise(F.lit(0))
+    return points.select("*", column.alias("column"), _cell(F.col("grid"), F.col("lat")).alias("row"))
 
 
 def antennas_in_cities(antennas: DataFrame, cities: DataFrame) -> DataFrame:
@@ -30,10 +65,9 @@ def antennas_in_cities(antennas: DataFrame, cities: DataFrame) -> DataFrame:
     Output: antenna_id, lng, lat, city_name, population. Repeated rows on
     either side repeat the pair; a point in two overlapping cities gives two.
     """
-    points = F.broadcast(antennas.select("antenna_id", "lng", "lat"))
-    near = (F.col("lat") >= F.col("min_lat")) & (F.col("lat") < F.col("max_lat"))
-    joined = _polygons(cities).join(points, near & contains_point("boundary", "lng", "lat"))
-    return joined.select("antenna_id", "lng", "lat", "city_name", "population")
+    near = _polygon_cells(cities).join(_point_cells(antennas), ["grid", "by_column", "column", "row"])
+    inside = (F.col("lat") >= F.col("min_lat")) & (F.col("lat") < F.col("max_lat")) & contains_point("boundary", "lng", "lat")
+    return near.where(inside).select("antenna_id", "lng", "lat", "city_name", "population")
 
 
 def city_antennas(antennas: DataFrame, cities: DataFrame) -> DataFrame:

@@ -223,7 +223,7 @@ class ClusterStats:
     active: int
 
 
-def _matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def slot_matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The profiles of a batch as a 0/1 matrix with a column per slot, and their weights."""
     slots = batch.column("slots")
     row = np.repeat(np.arange(batch.num_rows), slots.value_lengths().to_numpy(zero_copy_only=False))
@@ -242,7 +242,7 @@ def member_stats(patterns: DataFrame, models: list[Centres]) -> list[list[Cluste
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros((m.k, SLOTS + 1), dtype=np.int64) for m in models]
         for batch in batches:
-            bits, weight = _matrix(batch)
+            bits, weight = slot_matrix(batch)
             marks = np.c_[bits, np.ones(len(bits))] * weight[:, None]
             for model, total in zip(models, totals):
                 members = np.arange(model.k)[:, None] == model.nearest_to(bits)
@@ -321,7 +321,7 @@ def mean_silhouettes(patterns: DataFrame, models: list[Centres], stats: list[lis
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = dict.fromkeys(scored, 0.0)
         for batch in batches:
-            bits, weight = _matrix(batch)
+            bits, weight = slot_matrix(batch)
             for g in scored:
                 totals[g] += float(_silhouettes(bits, models[g].nearest_to(bits), stats[g]) @ weight)
         yield pa.RecordBatch.from_arrays(

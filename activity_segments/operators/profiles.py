@@ -54,15 +54,20 @@ def weekly_active_slots(events: DataFrame) -> DataFrame:
     return slot_masks(weekly, (*PAIR, "week_start")).select(*PAIR, "week_start", mask_slots().alias("slots"))
 
 
+def slots_of_weeks(weekly: DataFrame, week_a, week_b) -> DataFrame:
+    """Pairs active in both weeks with the slots of each, as ``a`` and ``b``."""
+    of = lambda week: F.max(F.when(F.col("week_start") == F.lit(week), F.col("slots")))
+    pairs = weekly.where(F.col("week_start").isin(week_a, week_b)).groupBy(*PAIR).agg(of(week_a).alias("a"), of(week_b).alias("b"))
+    return pairs.where("a IS NOT NULL AND b IS NOT NULL")
+
+
 def profile_stability(weekly: DataFrame, week_a, week_b) -> DataFrame:
     """Overlap of each pair's slots between two weeks, for pairs active in both.
 
     ``weekly`` is the result of :func:`weekly_active_slots`; the weeks are
     given by their Monday dates.
     """
-    a = weekly.where(F.col("week_start") == F.lit(week_a)).select(*PAIR, F.col("slots").alias("a"))
-    b = weekly.where(F.col("week_start") == F.lit(week_b)).select(*PAIR, F.col("slots").alias("b"))
-    both = a.join(b, list(PAIR), "inner")
+    both = slots_of_weeks(weekly, week_a, week_b)
     common = F.size(F.array_intersect("a", "b"))
     union = F.size("a") + F.size("b") - common
     return both.select(

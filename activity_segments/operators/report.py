@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from activity_segments.functions.dates import hour_of_week
 from activity_segments.functions.slots import mask_active, mask_slots, slot_mask_aggs
 from activity_segments.operators.kmeans import Centres, assign
-from activity_segments.operators.profiles import PAIR
+from activity_segments.operators.profiles import PAIR, slots_of_weeks
 
 REPORT_COLUMNS = {
     "client_id": "clientId",
@@ -84,12 +84,10 @@ def multi_segment_clients(assignments: DataFrame) -> DataFrame:
 
 def segment_shift_between_weeks(weekly: DataFrame, centres: Centres, week_a, week_b) -> DataFrame:
     """Pairs active in both weeks, each week's profile scored with the same centres."""
-
-    def scored(week, name):
-        one = weekly.where(F.col("week_start") == F.lit(week)).select(*PAIR, "slots", F.size("slots").alias("active"))
-        return assign(one, centres).select(*PAIR, F.col("prediction").alias(name))
-
-    both = scored(week_a, "prediction_a").join(scored(week_b, "prediction_b"), list(PAIR), "inner")
+    both = slots_of_weeks(weekly, week_a, week_b)
+    for week in ("a", "b"):
+        profiles = both.withColumns({"slots": F.col(week), "active": F.size(week)}).drop("distance")
+        both = assign(profiles, centres).withColumnRenamed("prediction", f"prediction_{week}")
     return both.select(*PAIR, "prediction_a", "prediction_b", (F.col("prediction_a") != F.col("prediction_b")).alias("changed"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_segments.operators import evaluation, geo, report
+from activity_segments.operators import evaluation, geo, mixture, report
 from activity_segments.operators.kmeans import Centres, lloyd, start_centres
 from activity_segments.operators.profiles import weekly_active_slots
 from activity_segments.operators.segments import Segmentation, k_sweep as sweep, stored_profiles
@@ -53,6 +53,14 @@ def reproducible_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/assignments")
 
 
+def soft_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability with which each profile belongs to each of two segments; the fitted model is saved beside them."""
+    seg = segmentation(spark, data_dir)
+    model = mixture.fit_mixture(seg.patterns, mixture.mixture_of(seg.patterns, seg.centres))
+    model.table(spark).coalesce(1).write.parquet(f"{work_folder(spark, 'soft-segments')}/model")
+    return mixture.memberships(seg.profiles, seg.patterns, model)
+
+
 def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     seg = segmentation(spark, data_dir)
     return evaluation.silhouette(seg.pattern_assignments(), seg.k)

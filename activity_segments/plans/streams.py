@@ -18,7 +18,7 @@ from activity_segments.storage import work_folder
 from activity_segments.streaming import jobs
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table as a stream, whether it is one file or a folder of files."""
     table = inputs.table_path(data_dir, inputs.EVENTS)
     if is_folder(spark, table):
@@ -30,13 +30,13 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the event stream into accepted and quarantined file sinks; returns the accepted events."""
     folder = work_folder(spark, "event-stream")
-    jobs.run_validation(_stream(spark, data_dir), f"{folder}/accepted", f"{folder}/rejected", f"{folder}/checkpoints")
+    jobs.run_validation(event_table_stream(spark, data_dir), f"{folder}/accepted", f"{folder}/rejected", f"{folder}/checkpoints")
     return spark.read.parquet(f"{folder}/accepted")
 
 
 def streaming_profile_update(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "profile-stream")
-    jobs.run_profile_updates(_stream(spark, data_dir), f"{folder}/profiles", f"{folder}/checkpoint")
+    jobs.run_profile_updates(event_table_stream(spark, data_dir), f"{folder}/profiles", f"{folder}/checkpoint")
     return jobs.read_profiles(spark, f"{folder}/profiles")
 
 
@@ -45,7 +45,7 @@ def streaming_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "scoring-stream")
     seg = segmentation(spark, data_dir)
     centres = load_centres(spark, save_centres(spark, seg.centres, f"{folder}/centres"))
-    jobs.run_segment_scoring(_stream(spark, data_dir), centres, f"{folder}/scores", f"{folder}/checkpoint")
+    jobs.run_segment_scoring(event_table_stream(spark, data_dir), centres, f"{folder}/scores", f"{folder}/checkpoint")
     return jobs.read_scores(spark, f"{folder}/scores")
 
 
@@ -58,7 +58,7 @@ def streaming_antenna_slot_counts(spark: SparkSession, data_dir: str) -> DataFra
     """
     folder = work_folder(spark, "antenna-load-stream")
     sink = f"{folder}/hours"
-    jobs.run_hourly_antenna_load(_stream(spark, data_dir), sink, f"{folder}/checkpoint")
+    jobs.run_hourly_antenna_load(event_table_stream(spark, data_dir), sink, f"{folder}/checkpoint")
     emitted = spark.read.parquet(sink)
     open_hours = jobs.hourly_load(inputs.accepted_events(spark, data_dir)).join(
         emitted.select("antenna_id", "window_start"), ["antenna_id", "window_start"], "left_anti"

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from activity_segments.operators import evaluation, kmeans, mllib_segments
+from activity_segments.operators import evaluation, kmeans, mixture, mllib_segments
 from activity_segments.operators.segments import k_sweep, segment_profiles
 
 MONDAY = dt.datetime(2026, 3, 16)
@@ -185,3 +185,31 @@ def test_equal_centres_tie_at_any_size(spark):
     profile = np.array([[float(slot in (3, 9, 70)) for slot in range(168)]])
     assert centres.nearest_to(profile).tolist() == [0]
     assert kmeans.Centres(centres.centres[::-1]).nearest_to(profile).tolist() == [0]
+
+
+def test_soft_segments_recover_a_mixture(spark, tmp_path):
+    # made-up profiles from two segments with known slot probabilities
+    rng = np.random.default_rng(4)
+    chance = np.where(np.arange(168) < 80, 0.3, 0.02), np.where(np.arange(168) < 80, 0.03, 0.25)
+    of = (rng.random(900) < 0.3).astype(int)
+    bits = np.array([rng.random(168) < chance[c] for c in of])
+    bits[:, 0] |= ~bits.any(axis=1)
+    rows = [(f"{i:07d}A", "A01", *(int(sum(1 << int(s) % 56 for s in np.flatnonzero(b) if s // 56 == w)) for w in range(3))) for i, b in enumerate(bits)]
+    profiles = spark.createDataFrame(rows, "client_id string, antenna_id string, w0 long, w1 long, w2 long").repartition(3)
+    patterns = kmeans.profile_patterns(profiles)
+    start = mixture.mixture_of(patterns, kmeans.lloyd(patterns, [kmeans.start_centres(patterns, 2)], 1)[0])
+    likelihoods = [mixture.fit_mixture(patterns, start, most_steps=n).log_likelihood for n in (1, 2, 3, 6)]
+    model = mixture.fit_mixture(patterns, start)
+    likelihoods.append(model.log_likelihood)
+    assert all(b >= a - 1e-6 for a, b in zip(likelihoods, likelihoods[1:]))
+    found = mixture.memberships(profiles, patterns, model).collect()
+    own = {(r["client_id"], r["segment"]): r["membership"] for r in found}
+    assert len(found) == len(own) == 1800 and all(abs(own[r[0], 0] + own[r[0], 1] - 1) < 1e-9 for r in rows)
+    swap = int(np.argmax(model.slots[:, 0]) != 0)
+    assert np.mean([(own[r[0], 1 - swap] > 0.5) == c for r, c in zip(rows, of)]) > 0.97
+    alone = mixture.Mixture(np.ones(1), bits.mean(axis=0)[None])
+    one = mixture.fit_mixture(patterns, alone)
+    assert mixture.information_criterion(model, 900) < mixture.information_criterion(one, 900)
+    model.table(spark).write.parquet(str(tmp_path / "model"))
+    again = mixture.Mixture.from_table(spark.read.parquet(str(tmp_path / "model")))
+    assert np.array_equal(again.slots, model.slots) and np.array_equal(again.shares, model.shares)
