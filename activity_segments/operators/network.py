@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 from activity_segments.storage import stash
 
 DAMPING = 0.85
-STEPS_AT_ONCE = 4
+RANKS = "antenna_id string, importance double"
 SKETCH_SIZE = 13
 """Distinct counts from sketches of 2^13 bytes have a standard error of 1.2%."""
 HOURS = 168
@@ -25,30 +25,29 @@ def antenna_importance(moves: DataFrame, damping: float = DAMPING, tolerance: fl
     A share ``damping`` of an antenna's importance goes to the antennas that
     clients move to from it, in proportion to the moves; antennas that nobody leaves
     share theirs with all, as all do with the rest. Steps repeat until no value can
-    be further than ``tolerance`` (relative) from the solution.
+    be further than ``tolerance`` (relative) from the solution. The driver keeps one
+    number for each antenna, of which there are a hundred at most, as an id has two digits.
     """
     leaving = F.sum("moves").over(Window.partitionBy("from_antenna"))
     links = stash(moves.where("moves > 0").select("from_antenna", "to_antenna", (F.col("moves") / leaving).alias("part")), "antenna-links")
-    nodes = links.select(F.explode(F.array("from_antenna", "to_antenna")).alias("antenna_id")).distinct()
-    size = nodes.count()
-    ranks = stash(nodes.withColumn("importance", F.lit(1.0 / max(size, 1))), "antenna-ranks")
-    for _ in range(0, most_steps if size else 0, STEPS_AT_ONCE):
-        old, new = ranks, ranks
-        for _ in range(STEPS_AT_ONCE):
-            received = (
-                links.join(new, F.col("from_antenna") == F.col("antenna_id"))
-                .groupBy(F.col("to_antenna").alias("antenna_id")).agg(F.sum(F.col("part") * F.col("importance")).alias("received"))
-            )
-            # What antennas with links don't pass on is held by those without.
-            held = F.lit(1.0) - F.coalesce(received.select(F.sum("received")).scalar(), F.lit(0.0))
-            value = (1 - damping) / size + damping * (F.coalesce("received", F.lit(0.0)) + held / size)
-            new = nodes.join(received, "antenna_id", "left").select("antenna_id", value.alias("importance"))
-        ranks = stash(new, "antenna-ranks")
-        change = ranks.join(old.withColumnRenamed("importance", "old"), "antenna_id").agg(F.sum(F.abs(F.col("importance") - F.col("old")))).first()[0]
-        # Each step shrinks the distance to the solution to at most ``damping`` of it, and no value is below (1 - damping) / size.
-        if change * damping**STEPS_AT_ONCE / (1 - damping**STEPS_AT_ONCE) <= tolerance * (1 - damping) / size:
+    nodes = links.select(F.explode(F.array("from_antenna", "to_antenna")).alias("antenna_id")).distinct().orderBy("antenna_id")
+    names = [r["antenna_id"] for r in nodes.collect()]
+    size = len(names)
+    ranks = dict.fromkeys(names, 1 / max(size, 1))
+    for _ in range(most_steps if size else 0):
+        current = links.sparkSession.createDataFrame(list(ranks.items()), RANKS)
+        received = links.join(F.broadcast(current), F.col("from_antenna") == F.col("antenna_id")).groupBy("to_antenna").agg(
+            F.sum(F.col("part") * F.col("importance")).alias("received")
+        )
+        passed = {r["to_antenna"]: r["received"] for r in received.collect()}
+        # What antennas with links don't pass on is held by those without.
+        rest = (1 - damping + damping * (1 - sum(passed.values()))) / size
+        old, ranks = ranks, {name: rest + damping * passed.get(name, 0.0) for name in names}
+        change = sum(abs(ranks[name] - old[name]) for name in names)
+        # Each step leaves at most ``damping`` of the distance to the solution, and no value is below (1 - damping) / size.
+        if change * damping / (1 - damping) <= tolerance * (1 - damping) / size:
             break
-    return ranks
+    return links.sparkSession.createDataFrame(list(ranks.items()), RANKS)
 
 
 def daily_reach(events: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:

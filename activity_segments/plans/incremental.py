@@ -8,11 +8,11 @@ load id, and only then records the files in the ledger.
 ledger entry leaves nothing visible and the next run loads those files again.
 
 ``merge_daily_profiles`` keeps a profile table current. A merge writes the slot
-sets of the new delivery dates alone, one partition per date, and then records
-the dates in a ledger; what is stored already isn't written again. Reading
-takes the union of a pair's sets over all dates. A union counts repeats once,
-so re-running a date changes nothing, and a restart continues after the last
-recorded date.
+sets of the files not merged yet, one partition per delivery date, and then records
+those files in a ledger; what is stored already isn't written again. So a file
+that arrives after others of its date is merged too. Reading takes the union of a
+pair's sets over all merges. A union counts repeats once, so re-running a date
+changes nothing. ``compact_profiles`` replaces many merges by one table.
 """
 
 from __future__ import annotations
@@ -112,33 +112,37 @@ def incremental_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_loaded_events(spark, target)
 
 
-PROFILE_SCHEMA = "client_id string, antenna_id string, w0 bigint, w1 bigint, w2 bigint, last_file_date date"
+PROFILE_SCHEMA = "client_id string, antenna_id string, file_name string, w0 bigint, w1 bigint, w2 bigint, last_file_date date"
+MERGES = "file_name string, file_date date, folder string, replaced array<string>"
 
 
-def merged_days(spark: SparkSession, table: str) -> DataFrame:
-    """Ledger rows (file_date, folder) of committed merges."""
+def merged_files(spark: SparkSession, table: str) -> DataFrame:
+    """Ledger of committed merges: file_name, file_date and the folder that holds its slots.
+
+    A row without a file names the folder of a compacted table and the folders that it has ``replaced``.
+    """
     path = f"{table}/{LEDGER}"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "file_date date, folder string")
-    return spark.read.option("recursiveFileLookup", True).parquet(path)
+        return spark.createDataFrame([], MERGES)
+    return spark.read.schema(MERGES).option("recursiveFileLookup", True).parquet(path)
 
 
 def _merge(events: DataFrame, table: str) -> list[dt.date]:
-    """Add the slot sets of ``events`` per pair and delivery date, then record the dates; returns them."""
+    """Add the slot sets of ``events`` per pair and file, then record the files; returns their dates."""
     spark, folder = events.sparkSession, uuid.uuid4().hex
     daily = (
-        events.select(*PAIR, hour_of_week("ts").alias("slot"), file_date("file_name").alias("last_file_date"))
+        events.select(*PAIR, "file_name", hour_of_week("ts").alias("slot"), file_date("file_name").alias("last_file_date"))
         .where("last_file_date is not null")
-        .groupBy(*PAIR, "last_file_date")
+        .groupBy(*PAIR, "file_name", "last_file_date")
         .agg(*slot_mask_aggs("slot"))
     )
     daily.write.partitionBy("last_file_date").parquet(f"{table}/{folder}")
     added = spark.read.schema(PROFILE_SCHEMA).parquet(f"{table}/{folder}")
-    days = sorted(r["last_file_date"] for r in added.select("last_file_date").distinct().collect())
-    if days:
-        entries = spark.createDataFrame([(day, folder) for day in days], "file_date date, folder string")
-        entries.coalesce(1).write.parquet(f"{table}/{LEDGER}/{folder}")
-    return days
+    files = added.select("file_name", F.col("last_file_date").alias("file_date")).distinct()
+    entries = files.withColumns({"folder": F.lit(folder), "replaced": F.array().cast("array<string>")})
+    entries.coalesce(1).write.parquet(f"{table}/{LEDGER}/{folder}")
+    merged = spark.read.schema(MERGES).parquet(f"{table}/{LEDGER}/{folder}")
+    return sorted(r["file_date"] for r in merged.select("file_date").distinct().collect())
 
 
 def merge_day(events: DataFrame, table: str, day: dt.date) -> None:
@@ -147,18 +151,41 @@ def merge_day(events: DataFrame, table: str, day: dt.date) -> None:
 
 
 def merge_pending_days(events: DataFrame, table: str) -> list[dt.date]:
-    """Merge every delivery date after the last merged one in one pass over their events."""
-    last = merged_days(events.sparkSession, table).agg(F.max("file_date").alias("d")).first()["d"]
-    return _merge(events if last is None else events.where(file_date("file_name") > F.lit(last)), table)
+    """Merge every file that isn't merged yet in one pass over their events; returns their delivery dates."""
+    if path_exists(events.sparkSession, f"{table}/{LEDGER}"):
+        done = merged_files(events.sparkSession, table).where("file_name is not null").select("file_name").distinct()
+        events = events.join(done, "file_name", "left_anti")
+    return _merge(events, table)
 
 
-def read_merged_profiles(spark: SparkSession, table: str) -> DataFrame:
-    """One row per pair: the union of its slots over all merged days, and its last delivery date."""
-    folders = [r["folder"] for r in merged_days(spark, table).select("folder").distinct().collect()]
+def _current_folders(spark: SparkSession, table: str) -> list[str]:
+    """Folders that no compacted table has replaced."""
+    merges = merged_files(spark, table)
+    replaced = merges.select(F.explode("replaced").alias("folder"))
+    return sorted(r["folder"] for r in merges.select("folder").distinct().join(replaced, "folder", "left_anti").collect())
+
+
+def _merged_masks(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
     parts = [spark.read.schema(PROFILE_SCHEMA).parquet(f"{table}/{folder}") for folder in folders]
     days = reduce(DataFrame.unionByName, parts, spark.createDataFrame([], PROFILE_SCHEMA))
-    merged = days.groupBy(*PAIR).agg(*merge_mask_aggs(), F.max("last_file_date").alias("last_file_date"))
-    return merged.select(*PAIR, mask_slots().alias("slots"), "last_file_date")
+    return days.groupBy(*PAIR).agg(*merge_mask_aggs(), F.max("last_file_date").alias("last_file_date"))
+
+
+def read_merged_profiles(spark: SparkSession, table: str) -> DataFrame:
+    """One row per pair: the union of its slots over all merges, and its last delivery date."""
+    return _merged_masks(spark, table, _current_folders(spark, table)).select(*PAIR, mask_slots().alias("slots"), "last_file_date")
+
+
+def compact_profiles(spark: SparkSession, table: str) -> None:
+    """Write the profiles of all merges as one table, which readers use from then on instead of them.
+
+    The replaced folders stay for readers that are still at work; they can be archived later.
+    """
+    folders, folder = _current_folders(spark, table), uuid.uuid4().hex
+    if len(folders) < 2:
+        return
+    _merged_masks(spark, table, folders).write.partitionBy("last_file_date").parquet(f"{table}/{folder}")
+    spark.createDataFrame([(None, None, folder, folders)], MERGES).coalesce(1).write.parquet(f"{table}/{LEDGER}/{folder}")
 
 
 def merge_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,12 +59,9 @@ def streaming_antenna_slot_counts(spark: SparkSession, data_dir: str) -> DataFra
     folder = work_folder(spark, "antenna-load-stream")
     sink = f"{folder}/hours"
     jobs.run_hourly_antenna_load(event_table_stream(spark, data_dir), sink, f"{folder}/checkpoint")
-    emitted = spark.read.parquet(sink)
-    open_hours = jobs.hourly_load(inputs.accepted_events(spark, data_dir)).join(
-        emitted.select("antenna_id", "window_start"), ["antenna_id", "window_start"], "left_anti"
-    )
-    open_hours.write.mode("append").parquet(f"{folder}/closing")
-    return emitted.unionByName(spark.read.parquet(f"{folder}/closing"))
+    standing, others = jobs.closing_hours(inputs.accepted_events(spark, data_dir), spark.read.parquet(sink))
+    others.write.parquet(f"{folder}/closing")
+    return standing.unionByName(spark.read.parquet(f"{folder}/closing"))
 
 
 def export_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:

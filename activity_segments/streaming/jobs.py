@@ -147,6 +147,11 @@ def on_time_events(events: DataFrame, lateness_days: int = 1) -> DataFrame:
     return events.where(F.to_date("ts") >= F.date_sub(file_date("file_name"), lateness_days))
 
 
+def ahead_of_file(lateness_days: int = 1) -> F.Column:
+    """Whether an event is dated more than ``lateness_days`` after its file."""
+    return F.to_date("ts") > F.date_add(file_date("file_name"), lateness_days)
+
+
 def hourly_load(events: DataFrame, lateness_days: int = 1) -> DataFrame:
     """Batch form of :func:`hourly_antenna_load` over accepted events, for closing a finished stream."""
     on_time = on_time_events(events, lateness_days).withColumn("window_start", F.date_trunc("hour", "ts"))
@@ -163,9 +168,10 @@ def hourly_antenna_load(raw: DataFrame, lateness_days: int = 1, delay: str = "2
     client), then per (antenna, hour); both are windowed on event time and
     chained in append mode, so state for an hour is dropped once it is emitted.
     ``delay`` must exceed the accepted lateness so that no kept event falls
-    behind the watermark.
+    behind the watermark. Events dated ahead of their file would move the
+    watermark past events still to come; they are left to :func:`closing_hours`.
     """
-    on_time = on_time_events(_accepted(raw), lateness_days)
+    on_time = on_time_events(_accepted(raw), lateness_days).where(~ahead_of_file(lateness_days))
     timed = on_time.select(
         "antenna_id",
         "client_id",
@@ -183,6 +189,17 @@ def hourly_antenna_load(raw: DataFrame, lateness_days: int = 1, delay: str = "2
     return per_hour.select("antenna_id", "window_start", "events", "clients")
 
 
+def closing_hours(events: DataFrame, emitted: DataFrame, lateness_days: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The emitted hours that stand at the end of the input, and all others, counted from the validated events.
+
+    The others are hours that were still open and those with events dated ahead of their file.
+    """
+    hour = ["antenna_id", "window_start"]
+    ahead = on_time_events(events, lateness_days).where(ahead_of_file(lateness_days))
+    standing = emitted.join(ahead.select("antenna_id", F.date_trunc("hour", "ts").alias("window_start")).distinct(), hour, "left_anti")
+    return standing, hourly_load(events, lateness_days).join(standing.select(*hour), hour, "left_anti")
+
+
 def event_instant(ts: str) -> F.Column:
     """The wall-clock time ``ts`` read as UTC, as a TIMESTAMP for watermarks (whole seconds).
 

@@ -100,6 +100,7 @@ def run_stays(raw: DataFrame, table: str, checkpoint_dir: str) -> None:
 ALERT = "client_id string, last_seen timestamp, returned_at timestamp"
 SPANS = "starts array<long>, ends array<long>, raised boolean"
 SECOND = 1_000_000
+NOT_BACK = -(1 << 62)
 
 
 def merged_spans(starts: np.ndarray, ends: np.ndarray, silence: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +131,7 @@ def silence_alerts(events: DataFrame, hours: int = SILENCE_HOURS, delay: str = "
         while len(ends) and ends[0] + silence < now:
             back = starts[1] if len(starts) > 1 and starts[1] < now else None
             if not raised or back is not None:
-                found.append((key[0], ends[0], back))
+                found.append((key[0], ends[0], NOT_BACK if back is None else back))
             raised = back is None
             if back is None:
                 break
@@ -140,13 +141,14 @@ def silence_alerts(events: DataFrame, hours: int = SILENCE_HOURS, delay: str = "
         if wake is not None:
             state.setTimeoutTimestamp(max(int(wake // 1000), now // 1000) + 1)
         if found:
-            rows = pd.DataFrame(found, columns=["client_id", "last_seen", "returned_at"])
-            for column in ("last_seen", "returned_at"):
-                rows[column] = pd.to_datetime(pd.array(rows[column], "Int64"), unit="us", utc=True)
-            yield rows
+            yield pd.DataFrame(found, columns=["client_id", "last_seen", "returned_at"])
 
     timed = events.withWatermark("event_time", delay).select("client_id", F.unix_micros("event_time").alias("time"), "event_time")
-    return timed.groupBy("client_id").applyInPandasWithState(watch, ALERT, SPANS, "append", GroupStateTimeout.EventTimeTimeout)
+    found = timed.groupBy("client_id").applyInPandasWithState(
+        watch, "client_id string, last_seen long, returned_at long", SPANS, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    back = F.when(F.col("returned_at") != NOT_BACK, F.timestamp_micros("returned_at"))
+    return found.select("client_id", F.timestamp_micros("last_seen").alias("last_seen"), back.alias("returned_at"))
 
 
 def set_clock(spark: SparkSession, folder: str, time: dt.datetime) -> None:

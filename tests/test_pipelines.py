@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from activity_segments.functions.dates import file_date
 from activity_segments.operators import ingest, profiles
 from activity_segments.plans import incremental, model
 from activity_segments.sinks import export
@@ -129,6 +130,23 @@ def test_incremental_load_survives_a_stop_before_the_ledger(spark, tmp_path, mon
     assert incremental.load_new_event_files(raw, target, 1) == []
 
 
+def test_an_event_dated_in_the_future_stops_no_hour_from_counting(spark, tmp_path):
+    # made-up deliveries of six days, the first with an event dated a month ahead
+    folder, sink, ckpt = (str(tmp_path / n) for n in ("land", "hours", "ckpt"))
+    for day in range(16, 22):
+        lines = [("0000001A", f"{day}/03/2026-{hour:02d}:10:00.000", "A01") for hour in (3, 3, 9)]
+        lines += [("0000002B", "20/04/2026-09:00:00.000", "A01"), ("0000002B", "21/03/2026-09:00:00.000", "A01")] * (day == 16)
+        rows = [(*line, f"c0/telephoneEvents-{day}_03_2026.csv") for line in lines]
+        spark.createDataFrame(rows, jobs.RAW_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        jobs.run_hourly_antenna_load(jobs.event_stream(spark, folder), sink, ckpt)
+    emitted = spark.read.parquet(sink)
+    assert emitted.count() >= 4
+    events = ingest.ingest_events(spark.read.parquet(folder))
+    standing, others = jobs.closing_hours(events, emitted)
+    found = sorted(tuple(r) for r in standing.unionByName(others).collect())
+    assert found == sorted(tuple(r) for r in jobs.hourly_load(events).collect())
+
+
 def test_daily_merge_is_idempotent(spark, tmp_path):
     folder = _landed(spark, tmp_path, LINES, "land")
     events = ingest.ingest_events(spark.read.parquet(folder))
@@ -143,6 +161,25 @@ def test_daily_merge_is_idempotent(spark, tmp_path):
     assert [r[:3] for r in after] == batch
 
 
+def test_late_files_are_merged_and_merges_compacted(spark, tmp_path):
+    events = ingest.ingest_events(spark.read.parquet(_landed(spark, tmp_path, LINES, "land")))
+    files = [r["file_name"] for r in events.select("file_name").distinct().orderBy("file_name").collect()]
+    late = events.where(F.col("file_name") == files[0]).withColumns(
+        {"file_name": F.concat(F.lit("late-"), "file_name"), "client_id": F.lit("7654321Z")}
+    )
+    table = str(tmp_path / "late")
+    incremental.merge_pending_days(events, table)
+    # A second collector's file for a date that is merged already.
+    assert incremental.merge_pending_days(events.unionByName(late), table) == [min(r["d"] for r in events.select(file_date("file_name").alias("d")).collect())]
+    read = lambda: sorted(tuple(r) for r in incremental.read_merged_profiles(spark, table).collect())
+    before = read()
+    assert [r[:3] for r in before] == sorted(tuple(r) for r in profiles.active_slots(events.unionByName(late)).collect())
+    incremental.compact_profiles(spark, table)
+    assert len(incremental._current_folders(spark, table)) == 1 and read() == before
+    assert incremental.merge_pending_days(events.unionByName(late), table) == []
+    assert read() == before
+
+
 def test_report_file_is_alone_and_never_overwritten(spark, tmp_path):
     rows = spark.createDataFrame([("0000001A", "A01", 0, 30, "F", "ES", "Single", "Low")],
                                  "clientId string, antennaId string, K int, age int, gender string, nat string, civil string, socioEco string")
