@@ -3,10 +3,12 @@
 A passage is a run of lines with at least ``min_words`` words. Winnowing: from
 every shortest such run that starts or ends at a line, the smallest line hash is
 selected as a fingerprint, so any repeated passage is guaranteed to share one.
-Runs whose fingerprint occurs once are dropped at this point. The positions of
-the others are joined by the hash of the whole run, in both directions from
+Runs whose fingerprint was selected at one position only are dropped at this point. The
+positions of the others are joined by the hash of the whole run, in both directions from
 each line, which extends matches to their full length without comparing pairs
-of documents. The earliest occurrence stays; the lines of all later ones go.
+of documents. The earliest occurrence stays; the lines of all later ones go. A
+passage that repeats right after itself overlaps its own copies: those that
+overlap the earliest occurrence don't count, so that one stays whole.
 
 Everything runs as DataFrame operations. Documents come in the order of their
 ids (those without an id last), so the result doesn't depend on partitioning.
@@ -48,21 +50,25 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             F.struct(
                 F.min("line").over(frame).alias("first"),
                 F.max("line").over(frame).alias("last"),
-                F.min("hash").over(frame).alias("fingerprint"),
+                F.min(F.struct("hash", "line")).over(frame).alias("selected"),
                 F.hash(F.size(F.collect_list("hash").over(frame))).cast("long").bitwiseXOR(F.xxhash64(F.collect_list("hash").over(frame))).alias("run"),
             ),
         )
 
     runs = lines.select("id_key", "text_key", run(forward).alias("forward"), run(backward).alias("backward"))
     runs = runs.select("id_key", "text_key", F.explode(F.array_distinct(F.array_compact(F.array("forward", "backward")))).alias("own"))
-    runs = written(runs.select("id_key", "text_key", "own.*"), "line-runs")
+    runs = runs.select("id_key", "text_key", "own.first", "own.last", "own.run", F.col("own.selected.hash").alias("fingerprint"), F.col("own.selected.line").alias("at"))
+    runs = written(runs, "line-runs")
+    at = F.struct("id_key", "text_key", "at")
     shared = written(
-        runs.groupBy("fingerprint").agg(F.count("*").alias("runs")).where("runs > 1").select("fingerprint"), "line-fingerprints"
+        runs.groupBy("fingerprint").agg(F.min(at).alias("one"), F.max(at).alias("other")).where("one < other").select("fingerprint"), "line-fingerprints"
     )
-    place = F.struct("id_key", "text_key", "first")
+    place = F.struct("id_key", "text_key", "first", "last")
     found = runs.join(shared, "fingerprint").select("id_key", "text_key", "first", "last", "run")
     earliest = written(found.groupBy("run").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest < latest"), "earliest-runs")
-    later = found.join(earliest, "run").where(place > F.col("earliest")).select("id_key", "text_key", "first", "last").distinct()
+    overlaps = F.struct("id_key", "text_key") == F.struct("earliest.id_key", "earliest.text_key")
+    overlaps &= F.col("first") <= F.col("earliest.last")
+    later = found.join(earliest, "run").where((place > F.col("earliest")) & ~overlaps).select("id_key", "text_key", "first", "last").distinct()
     ordered = document.orderBy("first", "last")
     reach = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     island = later.withColumn("new", F.when(F.col("first") <= reach + 1, 0).otherwise(1)).withColumn("island", F.sum("new").over(ordered))
