@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .tables import written
+
 UNKNOWN = "und"
 #: Runs of letters; digits, underscores and signs are no evidence for a language.
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -106,8 +108,8 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_
 
     About ``texts_per_language`` different whole texts of each language are used,
     chosen by a hash of the text; copies count once. Counting runs in Spark; the
-    ``most_entries`` most frequent words and n-grams make the model, which bounds
-    what every task holds. Languages without any of them are left out.
+    ``most_entries`` words and n-grams with the largest shares in any language make the model, which bounds
+    what every task holds and leaves room for languages with little text. Languages without any are left out.
     """
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
     texts = known.select("lang", F.xxhash64("text").alias("text_hash")).distinct()
@@ -122,6 +124,8 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_
         .groupBy("lang", "entry")
         .count()
     )
+    words = written(words, "language-words")
+    spoken = {row["lang"]: row["n"] for row in words.groupBy("lang").agg(F.sum("count").alias("n")).collect()}
     ends = F.concat(F.lit("<"), "entry", F.lit(">"))
 
     def pieces(size: int) -> Column:
@@ -133,10 +137,11 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_
     tables = []
     for counts, least in ((words, 2), (grams, 1)):
         per_language = [F.sum(F.when(F.col("lang") == lang, F.col("count")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
+        largest = F.greatest(F.lit(0.0), *[F.col(f"n{i}") / spoken.get(lang, 1) for i, lang in enumerate(languages)])
         rows = (
             counts.groupBy("entry").agg(F.sum("count").alias("total"), *per_language)
             .where(F.col("total") >= least)
-            .orderBy(F.desc("total"), "entry")
+            .orderBy(largest.desc(), "entry")
             .limit(most_entries // 4 if least == 1 else most_entries)
             .drop("total")
             .toPandas()

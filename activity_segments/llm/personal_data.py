@@ -41,19 +41,33 @@ LEAST_DIGITS = 4
 
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches: an array of (start, end, value, cue), cue being the word before."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    empty = F.expr("struct(0L as end, cast(array() as array<struct<start:bigint,end:bigint,value:string,cue:string>>) as found)")
+    both = F.array(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("gaps")))
+    return F.transform(both, lambda found: _placed(found["values"], F.slice(found["gaps"], F.lit(1), F.size(found["values"]))))[0]
 
-    def step(seen: Column, pair: Column) -> Column:
-        start = seen["end"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        cue = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(40)), rf"({WORD}(?=[{ASCII_SPACE}]+$)|{JOINED}$)", 1))
-        one = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), cue.alias("cue"))
-        return F.struct(end.alias("end"), F.concat(seen["found"], F.array(one)).alias("found"))
 
-    pairs = F.zip_with(values, F.slice(gaps, F.lit(1), F.size(values)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    return F.when(F.size(values) > 0, F.aggregate(pairs, empty, step)["found"]).otherwise(empty["found"])
+def _placed(values: Column, gaps: Column) -> Column:
+    """Where the matches lie, given their ``values`` and the text before each of them."""
+    ends = running_sums(F.zip_with(gaps, values, lambda gap, value: (F.length(gap) + F.length(value)).cast("long")))
+
+    def one(gap: Column, match: Column) -> Column:
+        before = F.substring_index(F.rtrim(F.translate(gap, "\t\n\x0b\f\r", " " * 5)), " ", -1)
+        apart = F.right(gap, F.lit(1)).rlike(rf"[{ASCII_SPACE}]")
+        cue = F.lower(F.when(apart, before).otherwise(F.regexp_extract(before, rf"(?<![^:=])({JOINED})\z", 1)))
+        start = match["end"] - F.length(match["value"])
+        return F.struct(start.alias("start"), match["end"].alias("end"), match["value"].alias("value"), cue.alias("cue"))
+
+    return F.zip_with(gaps, F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end"))), one)
+
+
+def _passes(size: Column) -> Column:
+    """1, 2, 4 and so on, as many as ``size`` has binary digits."""
+    return F.slice(F.lit([1 << i for i in range(31)]), F.lit(1), F.when(size > 0, F.length(F.bin(size))).otherwise(0))
+
+
+def running_sums(numbers: Column) -> Column:
+    """For each number of an array the sum of all up to it; a pass adds sums of twice as many numbers as the one before."""
+    earlier = lambda sums, at: F.when(at >= 0, F.get(sums, at)).otherwise(F.lit(0).cast("long"))
+    return F.aggregate(_passes(F.size(numbers)), numbers, lambda sums, step: F.transform(sums, lambda total, at: total + earlier(sums, at - step)))
 
 
 def digits(value: Column) -> Column:
@@ -85,21 +99,35 @@ def _formats(text: Column) -> dict[str, Column]:
     }
 
 
+def first_behind(spans: Column, place: Column) -> Column:
+    """Index of the first span that ends behind ``place``; the number of spans if none does."""
+    def halve(range_: Column, _: Column) -> Column:
+        middle = F.floor((range_["low"] + range_["high"]) / 2).cast("int")
+        before = (range_["low"] < range_["high"]) & (F.get(spans, middle)["end"] <= place)
+        low = F.when(before, middle + 1).otherwise(range_["low"])
+        return F.struct(low.alias("low"), F.when(before, range_["high"]).otherwise(middle).alias("high"))
+
+    return F.aggregate(_passes(F.size(spans)), F.struct(F.lit(0).alias("low"), F.size(spans).alias("high")), halve)["low"]
+
+
 def entities(docs: DataFrame) -> DataFrame:
     """Per row of ``docs(doc_id, text)`` its key, the entities by format, and other words with digits."""
     rows = docs.select("doc_id", id_key().alias("id_key"), text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     found = rows.select("doc_id", "id_key", "text_key", *[c.alias(k) for k, c in _formats(F.col("text")).items()], matches(F.col("text"), CANDIDATE).alias("candidate"))
-    known = F.concat("email", "ip", "card", "phone")
     long_enough = lambda c: F.length(digits(c["value"])) >= LEAST_DIGITS
 
-    def before_known(c: Column) -> Column:
+    # Entities of one kind lie apart and in order, so the first that ends behind a candidate's start is found by halving.
+    first = lambda c: F.least(*[F.get(kind, first_behind(F.col(kind), c["start"]))["start"] for kind in KINDS[:-1]])
+
+    def before_known(found: Column) -> Column:
         """The groups of a candidate before the first known entity in it; empty if that is in its first word."""
-        first = F.array_min(F.transform(F.filter(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])), lambda k: k["start"]))
-        head = F.regexp_extract(F.left(c["value"], (first - c["start"]).cast("int")), r"^(.*[^\x20(/-])\x20[\x20(/-]*$", 1)
-        value = F.when(first.isNull(), c["value"]).otherwise(head)
+        c = found["c"]
+        head = F.regexp_extract(F.left(c["value"], (found["first"] - c["start"]).cast("int")), r"^(.*[^\x20(/-])\x20[\x20(/-]*$", 1)
+        value = F.when(found["first"] < c["end"], head).otherwise(c["value"])
         return F.struct(c["start"].alias("start"), (c["start"] + F.length(value)).alias("end"), value.alias("value"), c["cue"].alias("cue"))
 
-    return found.withColumn("candidate", F.filter(F.transform(F.filter("candidate", long_enough), before_known), long_enough))
+    candidates = F.transform(F.filter("candidate", long_enough), lambda c: F.struct(c.alias("c"), first(c).alias("first")))
+    return found.withColumn("candidate", F.filter(F.transform(candidates, before_known), long_enough))
 
 
 def trusted_cues(found: DataFrame, docs: DataFrame, rounds: int = ROUNDS, trust: float = TRUST, support: int = SUPPORT) -> DataFrame:

@@ -34,7 +34,8 @@ BLOCK_ODDS = math.log(9)
 
 #: Tokens are hashed to this many features, which bounds the model.
 FEATURES = 1 << 16
-LONGEST_WORD = 24
+#: The longest part between dots that a host name may have.
+LONGEST_WORD = 63
 
 
 def host_and_path(url: str | Column) -> tuple[Column, Column]:

@@ -29,6 +29,8 @@ from .tables import written
 
 CHUNK_CHARS = 1 << 18
 LEAST_BYTES = 1000
+#: What WARC 1.1 calls a revisit of a page whose payload is stored already.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = (
     "record_id string, page_id long, url string, record_type string, refers_to long, "
     "payload_bytes long, payload_digest string, chunks long, intact boolean"
@@ -77,6 +79,7 @@ def write_archives(pages: DataFrame, least_bytes: int = LEAST_BYTES, chunk_chars
         _header("WARC-Type", kind),
         _header("WARC-Record-ID", urn(own)),
         _header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Profile", F.when(kind == "revisit", SAME_PAYLOAD)),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
         _header("WARC-Segment-Number", F.when(segmented, F.col("chunk"))),

@@ -30,3 +30,11 @@ def test_copies_do_not_keep_a_language_out_of_the_sample(spark):
     model = language_id.fit_language_model(spark.createDataFrame(train, "text string, lang string"), texts_per_language=20)
     assert model.languages == ["de", "en"]
     assert all(model.classify(_text(rng, lang))[0] == lang for lang in WORDS)
+
+
+def test_a_language_with_little_text_stays_in_a_small_model(spark):
+    rng = random.Random(9)
+    many = [" ".join(f"{a}{b}{c}" for c in "aeiou" for _ in range(6)) for a in "bdfgklmn" for b in "rstv"]
+    train = [(" ".join(rng.choice(many).split()[:20]), "en") for _ in range(300)] + [("zork blan zork blan", "tiny")]
+    model = language_id.fit_language_model(spark.createDataFrame(train, "text string, lang string"), most_entries=40)
+    assert model.languages == ["en", "tiny"] and model.classify("blan zork")[0] == "tiny"
