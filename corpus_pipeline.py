@@ -20,8 +20,10 @@ LEAST_SCORE = 0.5
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that are in one of the languages of the labelled ones."""
+    """Keep the documents that are in one of the languages of the labelled ones; without labels, keep all."""
     model = language_id.fit_language_model(docs.where(~language_id.held_out()))
+    if not model.languages:
+        return docs
     found = language_id.identify_language(docs, model)
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)
     return found.where(known).select(*docs.columns)
