@@ -19,7 +19,7 @@ def test_clean_addresses_stay_allowed_when_pages_repeat(spark):
 
 
 def test_words_learned_from_pages_block_other_addresses(spark):
-    clean = [(f"http://{site}.example.com/en/{i}", "<p>river stone walks home</p>") for i, site in enumerate(["river", "stone", "walks", "mellowbrookside"] * 10)]
+    clean = [(f"http://{site}.example.com/en/{i}", "<p>river stone walks home</p>") for i, site in enumerate(["river", "stone", "walks", "mellowbrookside"] * 40)]
     unwanted = [(f"http://glimmerjet.example.com/en/{i}", "<p>casino bonus casino glimmerjet</p>") for i in range(12)]
     long = "donaudampfschifffahrtsgesellschaft"
     unwanted += [(f"http://{long}river.example.com/en/{i}", f"<p>casino bonus {long}</p>") for i in range(12)]
