@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .tables import WORD, id_key, text_key, written
 
 MIN_WORDS = 50
-#: Words of 64 bits in the set that marks documents with repeats; bounds what every task holds.
+#: Words of 64 bits in a set that marks what may repeat; bounds what every task holds.
 MARK_WORDS = 1 << 20
 
 
@@ -57,12 +57,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     runs = lines.select("id_key", "text_key", run(forward).alias("forward"), run(backward).alias("backward"))
     runs = runs.select("id_key", "text_key", F.explode(F.array_distinct(F.array_compact(F.array("forward", "backward")))).alias("own"))
-    runs = runs.select("id_key", "text_key", "own.first", "own.last", "own.run", F.col("own.selected.hash").alias("fingerprint"), F.col("own.selected.line").alias("at"))
+    runs = runs.select("id_key", "text_key", "own.first", "own.last", "own.run", F.col("own.selected.hash").alias("fingerprint"), F.xxhash64("id_key", "text_key", "own.selected.line").alias("at"))
     runs = written(runs, "line-runs")
-    at = F.struct("id_key", "text_key", "at")
     shared = written(
-        runs.groupBy("fingerprint").agg(F.min(at).alias("one"), F.max(at).alias("other")).where("one < other").select("fingerprint"), "line-fingerprints"
+        runs.groupBy("fingerprint").agg(F.min("at").alias("one"), F.max("at").alias("other")).where("one < other").select("fingerprint"), "line-fingerprints"
     )
+    # Most runs occur once: their fingerprints aren't marked, and they need no shuffle to be dropped.
+    runs = runs.join(F.broadcast(_marks(shared, "fingerprint")), _mark_word("fingerprint") == F.col("word")).where(F.col("bits").bitwiseAND(_mark_bit("fingerprint")) != 0)
     place = F.struct("id_key", "text_key", "first", "last")
     found = runs.join(shared, "fingerprint").select("id_key", "text_key", "first", "last", "run")
     earliest = written(found.groupBy("run").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest < latest"), "earliest-runs")
@@ -76,20 +77,20 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return merged.groupBy("id_key", "text_key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
-def _mark_word() -> Column:
-    return F.pmod("text_key", F.lit(MARK_WORDS))
+def _mark_word(key: str) -> Column:
+    return F.pmod(key, F.lit(MARK_WORDS))
 
 
-def _mark_bit() -> Column:
-    return F.expr(f"shiftleft(1L, CAST(pmod(text_key div {MARK_WORDS}, 64) AS INT))")
+def _mark_bit(key: str) -> Column:
+    return F.expr(f"shiftleft(1L, CAST(pmod({key} div {MARK_WORDS}, 64) AS INT))")
 
 
-def _marks(runs: DataFrame) -> DataFrame:
-    """A bit set of the documents in ``runs`` as rows ``(word, bits)``, at most ``MARK_WORDS`` of them.
+def _marks(rows: DataFrame, key: str) -> DataFrame:
+    """A bit set of the hashes ``key`` in ``rows`` as rows ``(word, bits)``, at most ``MARK_WORDS`` of them.
 
-    A document whose bit is not set has no runs, so its text needs no shuffle to meet them.
+    A hash whose bit is not set is not in ``rows``, so what has it needs no shuffle to meet them.
     """
-    return runs.groupBy(_mark_word().alias("word")).agg(F.bit_or(_mark_bit()).alias("bits"))
+    return rows.groupBy(_mark_word(key).alias("word")).agg(F.bit_or(_mark_bit(key)).alias("bits"))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -102,8 +103,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     """
     runs = written(repeated_passages(docs, min_words), "repeated-passages")
     keyed = docs.select(F.struct("*").alias("row"), id_key().alias("id_key"), text_key().alias("text_key"))
-    keyed = keyed.join(F.broadcast(_marks(runs)), _mark_word() == F.col("word"), "left")
-    marked = F.coalesce(F.col("bits").bitwiseAND(_mark_bit()) != 0, F.lit(False))
+    keyed = keyed.join(F.broadcast(_marks(runs, "text_key")), _mark_word("text_key") == F.col("word"), "left")
+    marked = F.coalesce(F.col("bits").bitwiseAND(_mark_bit("text_key")) != 0, F.lit(False))
     lines = F.split("row.text", "\n")
     kept = F.filter(lines, lambda _, at: ~F.exists("runs", lambda r: at.between(r["first"], r["last"])))
     removed = F.aggregate("runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
