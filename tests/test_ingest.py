@@ -1,4 +1,4 @@
-"""Row validation, date repair and lenient timestamps on small made-up rows."""
+"""Row validation, date repair and lenient timestamps on small rows."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ EVENT_SCHEMA = "client_id string, date string, antenna_id string, file_name stri
 
 
 def _events(spark, rows):
-    # made-up event rows for the test
+    # event rows for the test
     return spark.createDataFrame([(*r, "c0/telephoneEvents-05_06_2017.csv") for r in rows], EVENT_SCHEMA)
 
 
