@@ -247,17 +247,18 @@ def client_home_antenna(events: DataFrame) -> DataFrame:
     reduced to (client, antenna) before the per-client ranking, so a client
     contributes at most one row per antenna to it.
     """
-    night = events.where(F.hour("ts").isin(*NIGHT_HOURS)).select(
-        "client_id", "antenna_id", hour_of_week("ts").alias("slot")
-    )
-    per_pair = night.groupBy("client_id", "antenna_id").agg(
-        F.count_distinct("slot").alias("night_slots"), _count().alias("night_events")
-    )
-    order = Window.partitionBy("client_id").orderBy(
-        F.col("night_slots").desc(), F.col("night_events").desc(), F.col("antenna_id").asc()
+    columns = {"slots": "night_slots", "events": "night_events"}
+    return most_regular_antenna(events.where(F.hour("ts").isin(*NIGHT_HOURS))).withColumnsRenamed(columns)
+
+
+def most_regular_antenna(events: DataFrame) -> DataFrame:
+    """Each client's antenna with most distinct hour-of-week slots; ties go to more events, then to the lower id."""
+    per_pair = events.select("client_id", "antenna_id", hour_of_week("ts").alias("slot")).groupBy("client_id", "antenna_id").agg(
+        F.count_distinct("slot").alias("slots"), _count().alias("events")
     )
+    order = Window.partitionBy("client_id").orderBy(F.col("slots").desc(), F.col("events").desc(), F.col("antenna_id").asc())
     ranked = per_pair.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
-    return ranked.select("client_id", "antenna_id", "night_slots", "night_events")
+    return ranked.select("client_id", "antenna_id", "slots", "events")
 
 
 def heavy_hitter_clients(events: DataFrame, threshold: float = 0.0075, tracked: int = 10_000) -> DataFrame:

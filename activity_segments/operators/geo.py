@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from activity_segments.functions.dates import hour_of_week
 from activity_segments.functions.geometry import boundary_box, contains_point
+from activity_segments.operators.activity import most_regular_antenna
+from activity_segments.storage import stash
 
 PAIR_BROADCAST_LIMIT = 1_000_000
 """Most (antenna, city) pairs broadcast in event roll-ups."""
@@ -144,3 +146,29 @@ def antennas_without_city(events: DataFrame, pairs: DataFrame, antennas: DataFra
         "antenna_id", F.coalesce(F.col("has_site"), F.lit(False)).alias("has_site"), "events"
     )
 
+
+def commuter_flows(events: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Residents of each city by the city in which they work, with their share of all residents.
+
+    Home is a client's most regular antenna from 22:00 to 04:59, its workplace
+    that from Monday to Friday, 09:00 to 16:59; clients lacking either don't
+    count. The city is null for antennas in none. A client whose antenna lies in
+    several cities counts in each of them.
+
+    Clients are counted per pair of antennas first, so cities join a table whose
+    size depends on the network only.
+    """
+    hour = F.hour("ts")
+    homes = most_regular_antenna(events.where((hour >= 22) | (hour <= 4))).select("client_id", F.col("antenna_id").alias("home"))
+    office = (F.weekday("ts") <= 4) & hour.between(9, 16)
+    works = most_regular_antenna(events.where(office)).select("client_id", F.col("antenna_id").alias("work"))
+    ways = stash(homes.join(works, "client_id").groupBy("home", "work").agg(F.count("*").alias("clients")), "commuters")
+
+    home_city = pairs.select(F.col("antenna_id").alias("home"), F.col("city_name").alias("home_city"))
+    work_city = pairs.select(F.col("antenna_id").alias("work"), F.col("city_name").alias("work_city"))
+    living = ways.join(home_city, "home", "left")
+    flows = living.join(work_city, "work", "left").groupBy("home_city", "work_city").agg(F.sum("clients").alias("clients"))
+    residents = living.groupBy(F.col("home_city").alias("city")).agg(F.sum("clients").alias("residents"))
+    return flows.join(residents, F.col("home_city").eqNullSafe(F.col("city"))).select(
+        "home_city", "work_city", "clients", (F.col("clients") / F.col("residents")).alias("share")
+    )

@@ -38,6 +38,11 @@ def antennas_without_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.antennas_without_city(inputs.accepted_events(spark, data_dir), _pairs(spark, data_dir), antennas)
 
 
+def commuter_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many residents of each city spend their working hours in which city."""
+    return geo.commuter_flows(inputs.accepted_events(spark, data_dir), _pairs(spark, data_dir))
+
+
 # Reference SQL (DuckDB) stating what each job returns, over the raw tables.
 
 ANTENNAS_IN_CITIES_SQL = f"""
@@ -84,3 +89,24 @@ SELECT city_name, CAST(ts AS DATE) AS day, gender, socioeconomic_level, count(DI
 FROM {_EVENTS} JOIN {_PAIRS} USING (antenna_id) JOIN ({inputs.ACCEPTED_CLIENTS_SQL}) AS clients USING (client_id)
 GROUP BY GROUPING SETS ((city_name, day, gender, socioeconomic_level), (city_name, day, gender), (city_name, day, socioeconomic_level), (city_name, day))
 """
+
+_REGULAR_ANTENNA = """
+SELECT client_id, antenna_id FROM {events} WHERE {hours} GROUP BY client_id, antenna_id
+QUALIFY row_number() OVER (PARTITION BY client_id
+                           ORDER BY count(DISTINCT (isodow(ts), hour(ts))) DESC, count(*) DESC, antenna_id) = 1
+"""
+
+COMMUTER_FLOWS_SQL = f"""
+WITH homes AS ({_REGULAR_ANTENNA.format(events=_EVENTS, hours="hour(ts) IN (22, 23, 0, 1, 2, 3, 4)")}),
+works AS ({_REGULAR_ANTENNA.format(events=_EVENTS, hours="isodow(ts) <= 5 AND hour(ts) BETWEEN 9 AND 16")}),
+placed AS (
+  SELECT client_id, h.city_name AS home_city, w.city_name AS work_city
+  FROM homes JOIN works USING (client_id)
+  LEFT JOIN {_PAIRS.replace("AS pairs", "AS h")} ON h.antenna_id = homes.antenna_id
+  LEFT JOIN {_PAIRS.replace("AS pairs", "AS w")} ON w.antenna_id = works.antenna_id
+),
+residents AS (SELECT home_city AS city, count(DISTINCT client_id) AS n FROM placed GROUP BY 1)
+SELECT home_city, work_city, count(DISTINCT client_id) AS clients, count(DISTINCT client_id) / any_value(n) AS share
+FROM placed JOIN residents ON home_city IS NOT DISTINCT FROM city
+GROUP BY home_city, work_city
+"""

@@ -1,7 +1,7 @@
-"""The four landed tables of a data folder, raw and validated.
+"""The landed tables of a data folder, raw and validated.
 
-A data folder holds ``phone_events``, ``subscribers``, ``antenna_sites`` and
-``city_bounds`` as Parquet (``<name>.parquet``) or as delivered ';' files in a
+A data folder holds ``phone_events``, ``subscribers``, ``antenna_sites``,
+``city_bounds``, ``contract_periods`` and ``sector_counters`` as Parquet (``<name>.parquet``) or as delivered ';' files in a
 folder ``<name>``, every column raw text. Only the columns a job needs
 are read, so the scans prune the rest.
 """
@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from activity_segments.operators import ingest
+from activity_segments.operators import contracts, ingest
 from activity_segments.sinks.quarantine import write_validated
 from activity_segments.sources.tables import (
     ANTENNA_FIELDS,
     CITY_FIELDS,
     CLIENT_FIELDS,
+    CONTRACT_FIELDS,
+    COUNTER_FIELDS,
     EVENT_FIELDS,
     path_exists,
     read_delimited_files,
@@ -28,6 +30,8 @@ EVENTS = "phone_events"
 SUBSCRIBERS = "subscribers"
 ANTENNAS = "antenna_sites"
 CITIES = "city_bounds"
+CONTRACTS = "contract_periods"
+COUNTERS = "sector_counters"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -59,6 +63,14 @@ def raw_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _raw(spark, data_dir, CITIES, CITY_FIELDS)
 
 
+def raw_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _raw(spark, data_dir, CONTRACTS, CONTRACT_FIELDS)
+
+
+def raw_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _raw(spark, data_dir, COUNTERS, COUNTER_FIELDS)
+
+
 EVENT_SCHEMA = "client_id string, date string, antenna_id string, ts timestamp_ntz, file_name string"
 
 
@@ -87,6 +99,11 @@ def accepted_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_cities(raw_cities(spark, data_dir))
 
 
+def accepted_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract periods with typed dates: client_id, start_date, end_date, plan."""
+    return contracts.contract_periods(raw_contracts(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the validated tables, used by tests to check the
 # Spark jobs against an independent formulation over the same raw tables.
 
@@ -178,3 +195,14 @@ FROM (
 WHERE len(f) = 7 AND {_INT_OK.format(v="f[2]")} AND {" AND ".join(_VERTEX_OK.format(i=i) for i in range(3, 8))}
 """
 """Accepted cities with their five vertices as a list of (lng, lat)."""
+
+_DAY_SQL = r"CASE WHEN regexp_full_match({v}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN TRY_CAST({v}[7:10] || '-' || {v}[4:5] || '-' || {v}[1:2] AS DATE) END"
+
+ACCEPTED_CONTRACTS_SQL = f"""
+SELECT client_id, first AS start_date, last AS end_date, plan
+FROM (SELECT c AS client_id, {_DAY_SQL.format(v="s")} AS first, {_DAY_SQL.format(v="e")} AS last, coalesce(e, '') = '' AS running, p AS plan
+      FROM (SELECT {_TRIMMED.format(v="client_id")} AS c, {_TRIMMED.format(v="start_date")} AS s,
+                   {_TRIMMED.format(v="end_date")} AS e, {_TRIMMED.format(v="plan")} AS p FROM contract_periods) AS trimmed) AS parsed
+WHERE first IS NOT NULL AND (running OR last >= first)
+"""
+"""Contract periods whose days exist and are in order."""

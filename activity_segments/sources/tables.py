@@ -20,6 +20,8 @@ EVENT_FIELDS = ("client_id", "date", "antenna_id")
 CLIENT_FIELDS = ("client_id", "age", "gender", "nationality", "civil_status", "socioeconomic_level")
 ANTENNA_FIELDS = ("antenna_id", "intensity", "x", "y")
 CITY_FIELDS = ("city_name", "population", "x1", "x2", "x3", "x4", "x5")
+CONTRACT_FIELDS = ("client_id", "start_date", "end_date", "plan")
+COUNTER_FIELDS = ("antenna_id", "azimuth", "hour", "connections")
 
 _LINE_SCHEMA = StructType([StructField("line", StringType())])
 

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("phone_events", "subscribers", "antenna_sites", "city_bounds")
+TABLES = ("phone_events", "subscribers", "antenna_sites", "city_bounds", "contract_periods", "sector_counters")
 
 
 def data_root() -> str:

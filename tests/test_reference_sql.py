@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from activity_segments.plans import activity, geo, incremental, ingest, inputs, segments, streams
+from activity_segments.plans import activity, contracts, geo, incremental, ingest, inputs, network, segments, streams
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
 
@@ -75,6 +75,10 @@ CASES = {
     "segment_shift_between_weeks": (segments.segment_shift_between_weeks, segments.SEGMENT_SHIFT_BETWEEN_WEEKS_SQL),
     "daily_segment_counts": (segments.daily_segment_counts, segments.DAILY_SEGMENT_COUNTS_SQL),
     "segment_by_city": (segments.segment_by_city, segments.SEGMENT_BY_CITY_SQL),
+    "ingest_contract_periods": (contracts.ingest_contract_periods, contracts.INGEST_CONTRACT_PERIODS_SQL),
+    "segment_churn": (contracts.segment_churn, contracts.SEGMENT_CHURN_SQL),
+    "commuter_flows": (geo.commuter_flows, geo.COMMUTER_FLOWS_SQL),
+    "sector_traffic": (network.sector_traffic, network.SECTOR_TRAFFIC_SQL),
 }
 
 FOLDERS = ("sf0.001", "odd")
