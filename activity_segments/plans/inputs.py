@@ -74,9 +74,9 @@ def raw_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_SCHEMA = "client_id string, date string, antenna_id string, ts timestamp_ntz, file_name string"
 
 
-def validated_events_folder(spark: SparkSession, data_dir: str) -> str:
+def validated_events_folder(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
     """Validate the events into a new folder, accepted rows and quarantine in one pass."""
-    folder = work_folder(spark, "validated-events")
+    folder = folder or work_folder(spark, "validated-events")
     raw = {f: f"raw_{f}" for f in EVENT_FIELDS} | {"file_name": "file_name"}
     write_validated(ingest.classify_events(raw_events(spark, data_dir)), folder, ingest.EVENT_COLUMNS, raw)
     return folder

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_segments.operators import evaluation, geo, mixture, report
+from activity_segments.operators import evaluation, geo, mixture, release, report
 from activity_segments.operators.kmeans import Centres, lloyd, start_centres
 from activity_segments.operators.profiles import weekly_active_slots
 from activity_segments.operators.segments import Segmentation, k_sweep as sweep, stored_profiles
@@ -17,7 +17,7 @@ from activity_segments.plans import activity, inputs
 from activity_segments.plans import geo as geo_jobs
 from activity_segments.plans.activity import WEEK_A, WEEK_B
 from activity_segments.sinks.export import export_partitioned
-from activity_segments.storage import work_folder
+from activity_segments.storage import stash, work_folder
 
 K = 2
 ITERATIONS = 1
@@ -129,6 +129,11 @@ def enrich_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.enrich_assignments(seg.assignments(), inputs.accepted_clients(spark, data_dir))
 
 
+def anonymous_segment_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment shares by demographic group, as detailed as anonymity allows."""
+    return release.anonymous_segment_release(stash(enrich_assignments(spark, data_dir), "enriched"))
+
+
 def segment_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.segment_demographics(enrich_assignments(spark, data_dir))
 
@@ -427,3 +432,24 @@ FROM ({ENRICH_ASSIGNMENTS_SQL}) AS enriched
 """
 
 STREAMING_SEGMENT_SCORING_SQL = f"WITH {SEGMENT_CTES} SELECT client_id, antenna_id, slots, prediction FROM members"
+
+_GROUPS = release.GROUP_COLUMNS
+_MASKED = ", ".join(f"CASE WHEN (mask >> {len(_GROUPS) - 1 - i}) & 1 = 1 THEN {c} END AS {c}" for i, c in enumerate(_GROUPS))
+
+ANONYMOUS_SEGMENT_RELEASE_SQL = f"""
+WITH enriched AS MATERIALIZED (SELECT * REPLACE (CAST(floor(age / 10) * 10 AS INTEGER) AS age) FROM ({ENRICH_ASSIGNMENTS_SQL}) AS e),
+masked AS (SELECT mask, client_id, antenna_id, prediction, {_MASKED} FROM enriched, (SELECT range AS mask FROM range({2 ** len(_GROUPS)})) AS masks),
+grouped AS (
+  SELECT mask, {", ".join(_GROUPS)}, list(DISTINCT client_id) AS members, count(DISTINCT client_id) AS clients,
+         count(DISTINCT (client_id, antenna_id)) AS profiles,
+         count(DISTINCT (client_id, antenna_id)) FILTER (WHERE prediction = 1) / count(DISTINCT (client_id, antenna_id)) AS share_1
+  FROM masked GROUP BY ALL
+), withheld AS (
+  SELECT mask, count(DISTINCT member) AS n
+  FROM (SELECT mask, unnest(CASE WHEN clients < {release.LEAST_CLIENTS} THEN members ELSE [NULL] END) AS member FROM grouped) AS small GROUP BY mask
+), chosen AS (
+  SELECT mask FROM withheld WHERE 100 * n <= {release.MOST_WITHHELD_PERCENT} * (SELECT count(DISTINCT client_id) FROM enriched)
+  ORDER BY bit_count(mask) DESC, n, mask DESC LIMIT 1
+)
+SELECT {", ".join(_GROUPS)}, clients, profiles, share_1 FROM grouped WHERE clients >= {release.LEAST_CLIENTS} AND mask = (SELECT mask FROM chosen)
+"""

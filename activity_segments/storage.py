@@ -49,6 +49,24 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{require_shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class OwnFolder:
+    """A fresh folder under the shared folder that its maker can remove again.
+
+    It can only remove the folder that it named itself.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._path = spark, work_folder(spark, name)
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stash(df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` once for repeated use, cutting its lineage when possible.
 

@@ -78,6 +78,8 @@ CASES = {
     "ingest_contract_periods": (contracts.ingest_contract_periods, contracts.INGEST_CONTRACT_PERIODS_SQL),
     "segment_churn": (contracts.segment_churn, contracts.SEGMENT_CHURN_SQL),
     "commuter_flows": (geo.commuter_flows, geo.COMMUTER_FLOWS_SQL),
+    "erase_former_clients": (contracts.erase_former_clients, contracts.ERASE_FORMER_CLIENTS_SQL),
+    "anonymous_segment_release": (segments.anonymous_segment_release, segments.ANONYMOUS_SEGMENT_RELEASE_SQL),
     "sector_traffic": (network.sector_traffic, network.SECTOR_TRAFFIC_SQL),
 }
 
