@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from activity_segments.operators import ingest, report
 from activity_segments.plans import inputs
+from activity_segments.plans.model import read_report
 from activity_segments.plans.segments import load_centres, save_centres, segmentation
-from activity_segments.sinks.export import export_text_lines as write_text_lines, text_lines
-from activity_segments.sources.tables import is_folder
+from activity_segments.sinks.export import export_report, export_text_lines as write_text_lines, text_lines
+from activity_segments.sources.tables import CLIENT_FIELDS, EVENT_FIELDS, is_folder, read_delimited_files
 from activity_segments.storage import work_folder
 from activity_segments.streaming import jobs
 
@@ -71,6 +73,21 @@ def export_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_lines(events)
 
 
+def live_report(spark: SparkSession, event_folder: str, client_folder: str, centres_folder: str, state_folder: str) -> DataFrame:
+    """Bring the segmentation report up to date with the ';' event files delivered so far; returns its rows as written.
+
+    Each call reads only the event files that arrived since the last one, even
+    if that was stopped, and quarantines their rejected lines under
+    ``state_folder/rejected``. Profiles keep the nearest of the saved centres.
+    Subscribers are read anew, and the report is written as one ';' file with a
+    header in a fresh folder under ``state_folder/reports``.
+    """
+    arriving = lambda: read_delimited_files(spark, event_folder, EVENT_FIELDS, stream=True)
+    jobs.run_rejects(arriving(), f"{state_folder}/rejected", f"{state_folder}/checkpoints/rejected")
+    jobs.run_segment_scoring(arriving(), load_centres(spark, centres_folder), f"{state_folder}/scores", f"{state_folder}/checkpoints/scores")
+    clients = ingest.ingest_clients(read_delimited_files(spark, client_folder, CLIENT_FIELDS))
+    rows = report.as_report(report.enrich_assignments(jobs.read_scores(spark, f"{state_folder}/scores"), clients))
+    return read_report(spark, export_report(rows, f"{state_folder}/reports"))
 
 
 # Reference SQL (DuckDB) stating what each job returns, over the raw tables.

@@ -75,18 +75,19 @@ def read_table(spark: SparkSession, path: str, fields: tuple[str, ...] | None =
     return df
 
 
-def scan_lines(spark: SparkSession, root: str) -> DataFrame:
+def scan_lines(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
     """Every line of every file under ``root`` as (file_name, line), header lines skipped.
 
     Lines are kept whole: the separator is a control character that never
     occurs in the data and quoting is off. ``file_name`` is the file's path
-    relative to ``root``. A missing ``root`` yields no rows.
+    relative to ``root``. A missing ``root`` yields no rows. ``stream`` reads
+    files as they arrive; the folder must exist then.
     """
     schema = StructType([StructField("file_name", StringType()), StructField("line", StringType())])
-    if not path_exists(spark, root):
+    if not stream and not path_exists(spark, root):
         return spark.createDataFrame([], schema)
     raw = (
-        spark.read.schema(_LINE_SCHEMA)
+        (spark.readStream if stream else spark.read).schema(_LINE_SCHEMA)
         .options(header=True, sep="\u0001", quote="", escape="\u0000", nullValue="\u0000", recursiveFileLookup=True)
         .csv(root)
     )
@@ -96,14 +97,14 @@ def scan_lines(spark: SparkSession, root: str) -> DataFrame:
     return raw.select(relative.alias("file_name"), F.col("line"))
 
 
-def read_delimited_files(spark: SparkSession, root: str, fields: tuple[str, ...], sep: str = ";") -> DataFrame:
+def read_delimited_files(spark: SparkSession, root: str, fields: tuple[str, ...], sep: str = ";", stream: bool = False) -> DataFrame:
     """Raw ';' files under ``root`` as text columns ``fields`` plus ``file_name``.
 
     A line splits into at most ``len(fields)`` parts; anything beyond the last
     separator stays in the last field, so joining the fields again gives the
     original line back for validation.
     """
-    lines = scan_lines(spark, root)
+    lines = scan_lines(spark, root, stream)
     parts = F.split(F.col("line"), sep, len(fields))
     cols = [F.get(parts, i).alias(f) for i, f in enumerate(fields)]
     return lines.select(*cols, "file_name")

@@ -70,6 +70,12 @@ def validate_stream(raw: DataFrame, accepted_dir: str, rejects_dir: str, checkpo
     return queries
 
 
+def run_rejects(raw: DataFrame, rejects_dir: str, checkpoint_dir: str) -> None:
+    """Quarantine the rejected rows of the available input."""
+    writer = ingest.event_rejects(raw).writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+    _run(writer.trigger(availableNow=True).start(rejects_dir))
+
+
 def run_validation(raw: DataFrame, accepted_dir: str, rejects_dir: str, checkpoint_dir: str) -> None:
     for q in validate_stream(raw, accepted_dir, rejects_dir, checkpoint_dir, once=True):
         _run(q)
