@@ -1,8 +1,9 @@
 """Find personal data in texts: fixed formats first, then what stands where they stand.
 
-E-mail and IP addresses, card and phone numbers are found by their format. They
+E-mail and IP addresses, card and phone numbers are found by their format, and
+so are access keys: long hexadecimal values given to a name. They
 are the seeds of a bootstrap: the word before a seed is a lexical pattern, such
-as ``tel:``, with or without a blank after it. A pattern is trusted by the share of all its uses in the corpus
+as ``tel:``, with or without a blank after it, or ``token =``; quotes don't matter. A pattern is trusted by the share of all its uses in the corpus
 that introduce a known entity. Other number-like strings behind trusted patterns
 become known entities, which may lend trust to further patterns in the next
 round. Strings behind finally trusted patterns are reported as ``other``.
@@ -24,14 +25,19 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
+#: A long hexadecimal value behind a colon or equals sign, quoted or not.
+KEY = r"(?<=[\x20\"':=])(?<=[:=]\x20?[\"']?)[0-9A-Fa-f]{32,}+(?![0-9A-Za-z])"
 #: A further group of digits behind a digit or bracket, after a blank or a sign between blanks.
 GROUP = rf"(?<=[0-9)])\x20(?:[/-]\x20)?\(?[0-9](?:[().-]*+[0-9])*+\)?(?![^{ASCII_SPACE}.,;:!?)])"
 #: A word with a digit and the groups of digits behind it: what a pattern may introduce.
 CANDIDATE = rf"(?<![^{ASCII_SPACE}:=])[^0-9{ASCII_SPACE}:=]*+[0-9][^{ASCII_SPACE}]*+(?:{GROUP})*+"
 #: A pattern joined to what it introduces, as in ``tel:123``.
 JOINED = rf"[^{ASCII_SPACE}:=]++[:=]"
+#: A name and a sign that stands apart from it and from the value, as in ``token = 123``.
+APART = rf"[^{ASCII_SPACE}:=]++\x20[:=](?![^{ASCII_SPACE}])"
 
-KINDS = ("email", "ip", "card", "phone", "other")
+FORMATS = ("email", "ip", "card", "phone")
+KINDS = (*FORMATS, "key", "other")
 ROUNDS = 3
 TRUST = 0.5
 #: Different entities that a pattern must introduce.
@@ -50,7 +56,10 @@ def _placed(values: Column, gaps: Column) -> Column:
     ends = running_sums(F.zip_with(gaps, values, lambda gap, value: (F.length(gap) + F.length(value)).cast("long")))
 
     def one(gap: Column, match: Column) -> Column:
-        before = F.substring_index(F.rtrim(F.translate(gap, "\t\n\x0b\f\r", " " * 5)), " ", -1)
+        gap = F.rtrim(gap, F.lit("\"'"))
+        words = F.rtrim(F.translate(gap, "\t\n\x0b\f\r", " " * 5))
+        last = F.substring_index(words, " ", -1)
+        before = F.when(last.isin(":", "="), F.substring_index(words, " ", -2)).otherwise(last)
         apart = F.right(gap, F.lit(1)).rlike(rf"[{ASCII_SPACE}]")
         cue = F.lower(F.when(apart, before).otherwise(F.regexp_extract(before, rf"(?<![^:=])({JOINED})\z", 1)))
         start = match["end"] - F.length(match["value"])
@@ -96,6 +105,7 @@ def _formats(text: Column) -> dict[str, Column]:
         "ip": F.filter(matches(text, IP), small),
         "card": F.filter(matches(text, CARD), lambda m: size(m).between(16, 19) & passes_luhn(digits(m["value"]))),
         "phone": F.filter(matches(text, PHONE), lambda m: size(m).between(8, 15)),
+        "key": matches(text, KEY),
     }
 
 
@@ -132,12 +142,13 @@ def entities(docs: DataFrame) -> DataFrame:
 
 def trusted_cues(found: DataFrame, docs: DataFrame, rounds: int = ROUNDS, trust: float = TRUST, support: int = SUPPORT) -> DataFrame:
     """The words (``cue``) that mostly introduce personal data, learned from all ``docs``."""
-    seeds = found.select(F.explode(F.concat("email", "ip", "card", "phone")).alias("m")).select("m.cue", "m.value", F.lit(1.0).alias("known"))
+    seeds = found.select(F.explode(F.concat(*KINDS[:-1])).alias("m")).select("m.cue", "m.value", F.lit(1.0).alias("known"))
     others = found.select(F.explode("candidate").alias("m")).select("m.cue", "m.value", F.lit(0.0).alias("known"))
     graph = seeds.unionByName(others).where("cue <> ''").groupBy("cue", "value").agg(F.count("*").alias("n"), F.max("known").alias("known"))
     cues = graph.select("cue").distinct()
-    whole, joined = (F.regexp_extract_all(F.lower("text"), F.lit(p), F.lit(0)) for p in (WORD, rf"{JOINED}(?=[^{ASCII_SPACE}])"))
-    words = docs.where("text is not null").select(F.explode(F.concat(whole, joined)).alias("cue"))
+    patterns = (WORD, rf"{JOINED}(?=[^{ASCII_SPACE}])", APART)
+    found_words = [F.regexp_extract_all(F.lower("text"), F.lit(p), F.lit(0)) for p in patterns]
+    words = docs.where("text is not null").select(F.explode(F.concat(*found_words)).alias("cue"))
     uses = words.groupBy("cue").agg(F.count("*").alias("uses")).join(cues, "cue")
     graph = written(graph.join(uses, "cue"), "cue-graph")
     trusted = None
@@ -156,7 +167,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """Personal data in every text of ``docs(doc_id, text)``.
 
     One row per row of ``docs`` with arrays of (start, end, value, cue) named
-    ``email``, ``ip``, ``card``, ``phone`` and ``other``. Null texts have none.
+    ``email``, ``ip``, ``card``, ``phone``, ``key`` and ``other``. Null texts have none.
     """
     found = written(entities(docs), "entities")
     trusted = trusted_cues(found, docs)
@@ -164,7 +175,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     free = found.select(*keys, F.explode("candidate").alias("m")).select(*keys, "m", F.col("m.cue").alias("cue"))
     other = free.join(trusted, "cue").groupBy(*keys).agg(F.sort_array(F.collect_set("m")).alias("other"))
     joined = found.drop("candidate").join(other, keys, "left")
-    return joined.select("doc_id", "email", "ip", "card", "phone", F.coalesce("other", F.slice("email", 1, 0)).alias("other"))
+    return joined.select("doc_id", *KINDS[:-1], F.coalesce("other", F.slice("email", 1, 0)).alias("other"))
 
 
 def span_list(kinds: tuple[str, ...] = KINDS) -> Column:

@@ -76,7 +76,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data, and how much of each kind."""
     found = personal_data.personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
-    formats = personal_data.KINDS[:-1]
+    formats = personal_data.FORMATS
     return found.select(
         "doc_id",
         *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in formats],
