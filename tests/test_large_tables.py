@@ -30,3 +30,14 @@ def test_validation_evaluates_each_part_of_a_line_once(spark, tmp_path):
         ingest.ingest_events(spark.read.parquet(f"{tmp_path}/events")).explain("codegen")
     # Repeated parts would make the compiled method about twice as long.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue()))) < 5000
+
+
+def test_outcomes_are_written_side_by_side_without_a_sort(spark, tmp_path, monkeypatch):
+    seen, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(int(spark.conf.get(quarantine.OPEN_FILES))), write(self, *a, **k))[1])
+    before = spark.conf.get(quarantine.OPEN_FILES)
+    raw = _raw_events(spark, 20).unionByName(spark.createDataFrame([("x", None, "A1", "f")] * 3, RAW))
+    quarantine.write_validated(ingest.classify_events(raw), f"{tmp_path}/out", ("client_id",), {"client_id": "raw_client_id"})
+    assert seen == [2] and spark.conf.get(quarantine.OPEN_FILES) == before
+    assert quarantine.read_accepted(spark, f"{tmp_path}/out", ("client_id",), "client_id string").count() == 20
+    assert quarantine.read_rejected(spark, f"{tmp_path}/out", ("client_id",), "client_id string, reason string").count() == 3
