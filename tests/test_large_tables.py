@@ -41,3 +41,13 @@ def test_outcomes_are_written_side_by_side_without_a_sort(spark, tmp_path, monke
     assert seen == [2] and spark.conf.get(quarantine.OPEN_FILES) == before
     assert quarantine.read_accepted(spark, f"{tmp_path}/out", ("client_id",), "client_id string").count() == 20
     assert quarantine.read_rejected(spark, f"{tmp_path}/out", ("client_id",), "client_id string, reason string").count() == 3
+
+
+def test_kmeans_keeps_short_vectors_of_few_profiles_a_file(spark, monkeypatch):
+    fitted, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, data: (fitted.append(data), fit(self, data))[1])
+    rows = [(f"{i:07d}Q", "A07", dt.datetime(2026, 3, 16, i % 24)) for i in range(60)]
+    mllib_segments.fit_segments(spark.createDataFrame(rows, "client_id string, antenna_id string, ts timestamp_ntz"))
+    vectors = [r["features"] for r in fitted[0].collect()]
+    assert len(vectors) == 60 and all(isinstance(v, SparseVector) and v.numNonzeros() == 1 for v in vectors)
+    assert len(stash(spark.range(100).coalesce(1), "numbers", 10).inputFiles()) == 10
