@@ -51,3 +51,10 @@ def test_kmeans_keeps_short_vectors_of_few_profiles_a_file(spark, monkeypatch):
     vectors = [r["features"] for r in fitted[0].collect()]
     assert len(vectors) == 60 and all(isinstance(v, SparseVector) and v.numNonzeros() == 1 for v in vectors)
     assert len(stash(spark.range(100).coalesce(1), "numbers", 10).inputFiles()) == 10
+
+
+def test_hourly_load_holds_few_entries_for_many_clients(spark, tmp_path):
+    _raw_events(spark, 500).write.parquet(f"{tmp_path}/events")
+    query = jobs.run_hourly_antenna_load(jobs.event_stream(spark, f"{tmp_path}/events"), f"{tmp_path}/hours", f"{tmp_path}/checkpoint")
+    held = max(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"])
+    assert 0 < held <= jobs.CLIENT_GROUPS
