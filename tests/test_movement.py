@@ -27,9 +27,7 @@ def _events(count: int, clients: int, antennas: int, hours: float, seed: int) ->
     return rows + rows[:20]
 
 
-@pytest.mark.parametrize("block", [2_000, 2])
-def test_companions_equal_all_pairs(spark, block):
-    rows = _events(700, 14, 3, 72, 4)
+def expected_companions(rows):
     met = defaultdict(set)
     for (a, x, s), (b, y, t) in combinations(rows, 2):
         if a != b and x == y and abs(s - t) <= dt.timedelta(minutes=10):
@@ -38,11 +36,33 @@ def test_companions_equal_all_pairs(spark, block):
     for (a, b, day), antennas in met.items():
         if len(antennas) > 1:
             together[a, b][day] = antennas
-    expected = {(*p, len(d), len(set().union(*d.values())), min(d)) for p, d in together.items() if len(d) > 1}
+    return {(*p, len(d), len(set().union(*d.values())), min(d)) for p, d in together.items() if len(d) > 1}
+
+
+@pytest.mark.parametrize("block", [2_000, 2])
+def test_companions_equal_all_pairs(spark, block):
+    rows = _events(700, 14, 3, 72, 4)
+    expected = expected_companions(rows)
     found = companions.travel_companions(spark.createDataFrame(rows, SCHEMA).repartition(3), block_clients=block)
     assert expected and {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
 
 
+@pytest.mark.parametrize("busy", [16, 5])
+def test_companions_of_busy_clients_equal_all_pairs(spark, busy):
+    rows = _events(700, 14, 3, 72, 4)
+    found = companions.travel_companions(spark.createDataFrame(rows, SCHEMA), block_clients=2, busy_places=busy)
+    assert {tuple(r) for r in found.collect()} == expected_companions(rows)
+
+
+def test_meetings_on_a_single_antenna_are_not_passed_on(spark):
+    # made-up crowd: 60 clients on one antenna all morning, two of whom also meet on another
+    crowd = [(f"{c:07d}A", "A01", START + dt.timedelta(minutes=10 * m)) for c in range(60) for m in range(6)]
+    pair = [(f"{c:07d}A", "A02", START + dt.timedelta(hours=5, minutes=c)) for c in (3, 8)]
+    seen = companions.presences(spark.createDataFrame(crowd + pair, SCHEMA))
+    found = companions.common_journeys(seen, 144).distinct().collect()
+    assert [(r.client_a >> 5, r.client_b >> 5, r.antenna, r.other_antenna) for r in found] == [(3, 8, 1, 2)]
+
+
 def expected_stays(rows, pause=60):
     found = []
     for client, events in groupby(sorted(rows, key=lambda r: (r[0], r[2], r[1])), key=lambda r: r[0]):
