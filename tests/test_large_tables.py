@@ -53,6 +53,17 @@ def test_kmeans_keeps_short_vectors_of_few_profiles_a_file(spark, monkeypatch):
     assert len(stash(spark.range(100).coalesce(1), "numbers", 10).inputFiles()) == 10
 
 
+def test_patterns_are_stored_without_their_vectors(spark, monkeypatch):
+    stored, keep = {}, mllib_segments.stash
+    monkeypatch.setattr(mllib_segments, "stash", lambda df, name, *a: (stored.update({name: df.columns}), keep(df, name, *a))[1])
+    rows = [(f"{i:07d}Q", "A07", dt.datetime(2026, 3, 16, i % 24)) for i in range(60)]
+    fit = mllib_segments.fit_segments(spark.createDataFrame(rows, "client_id string, antenna_id string, ts timestamp_ntz"))
+    assert stored["patterns"] == ["w0", "w1", "w2", "weight"]
+    assert {(tuple(r["slots"]), r["active"], r["weight"], r["features"].numNonzeros()) for r in fit.patterns.collect()} == {
+        ((h,), 1, 3 if h < 12 else 2, 1) for h in range(24)
+    }
+
+
 def test_hourly_load_holds_few_entries_for_many_clients(spark, tmp_path):
     _raw_events(spark, 500).write.parquet(f"{tmp_path}/events")
     query = jobs.run_hourly_antenna_load(jobs.event_stream(spark, f"{tmp_path}/events"), f"{tmp_path}/hours", f"{tmp_path}/checkpoint")
