@@ -11,7 +11,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql.readwriter import DataFrameWriter
 
-from activity_segments.operators import ingest, mllib_segments
+from activity_segments.operators import ingest, mllib_segments, report
+from activity_segments.operators.kmeans import Centre, Centres
 from activity_segments.sinks import quarantine
 from activity_segments.storage import stash
 from activity_segments.streaming import jobs
@@ -64,6 +65,16 @@ def test_patterns_are_stored_without_their_vectors(spark, monkeypatch):
     }
 
 
+def test_daily_counts_score_each_set_of_hours_once(spark, monkeypatch):
+    scored, assign = [], report.assign
+    monkeypatch.setattr(report, "assign", lambda df, *a: (scored.append(df), assign(df, *a))[1])
+    rows = [(f"{i:07d}Q", "A07", dt.datetime(2026, 3, 16, i % 3)) for i in range(60)]
+    events = spark.createDataFrame(rows, "client_id string, antenna_id string, ts timestamp_ntz")
+    centres = Centres(tuple(Centre(1, tuple(int(j == hour) for j in range(168))) for hour in (0, 1)))
+    found = {r["prediction"]: r["profiles"] for r in report.daily_segment_counts(events, centres).collect()}
+    assert found == {0: 40, 1: 20} and scored[0].count() == 3
+
+
 def test_hourly_load_holds_few_entries_for_many_clients(spark, tmp_path):
     _raw_events(spark, 500).write.parquet(f"{tmp_path}/events")
     query = jobs.run_hourly_antenna_load(jobs.event_stream(spark, f"{tmp_path}/events"), f"{tmp_path}/hours", f"{tmp_path}/checkpoint")
