@@ -13,6 +13,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from activity_segments.operators import ingest, mllib_segments, report
 from activity_segments.operators.kmeans import Centre, Centres
+from activity_segments.plans import inputs, segments
 from activity_segments.sinks import quarantine
 from activity_segments.storage import stash
 from activity_segments.streaming import jobs
@@ -75,6 +76,15 @@ def test_daily_counts_score_each_set_of_hours_once(spark, monkeypatch):
     assert found == {0: 40, 1: 20} and scored[0].count() == 3
 
 
+def test_weekly_segments_validate_the_events_once(spark, tmp_path, monkeypatch):
+    asked, accepted = [], inputs.accepted_events
+    monkeypatch.setattr(inputs, "accepted_events", lambda *a: (asked.append(a), accepted(*a))[1])
+    rows = [(f"{i:07d}Q", f"{d}/03/2026-0{i % 2}:30:00.000", "A07", f"c/telephoneEvents-{d}_03_2026.csv") for i in range(6) for d in (16, 23)]
+    spark.createDataFrame(rows, RAW).write.parquet(f"{tmp_path}/phone_events.parquet")
+    moves = {(r["from_segment"], r["to_segment"]): r["pairs"] for r in segments.segment_transition_matrix(spark, str(tmp_path)).collect()}
+    assert moves == {(0, 0): 3, (0, 1): 0, (1, 0): 0, (1, 1): 3} and len(asked) == 1
+
+
 def test_hourly_load_holds_few_entries_for_many_clients(spark, tmp_path):
     _raw_events(spark, 500).write.parquet(f"{tmp_path}/events")
     query = jobs.run_hourly_antenna_load(jobs.event_stream(spark, f"{tmp_path}/events"), f"{tmp_path}/hours", f"{tmp_path}/checkpoint")
