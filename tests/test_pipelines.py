@@ -206,6 +206,30 @@ def test_named_report_keeps_line_breaks_in_fields(spark, tmp_path):
     assert [tuple(r) for r in model.read_report(spark, first).collect()] == [row]
 
 
+def test_report_is_written_and_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    joined, join = [], export._join_files
+    monkeypatch.setattr(export, "_join_files", lambda spark, fs, parts, target: (joined.append(len(parts)), join(spark, fs, parts, target)))
+    rows = [(f"{i:07d}A", "A01", i % 2, 30, "F", "ES", "Single", "") for i in range(200)]
+    path = export.export_report(spark.createDataFrame(rows, model.REPORT_SCHEMA).repartition(4), str(tmp_path))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        back = model.read_report(spark, path)
+        assert back.rdd.getNumPartitions() > 1 and sorted(tuple(r) for r in back.collect()) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert joined == [5]  # the header and four parts
+
+
+@pytest.mark.parametrize("text", ["a\rb", 'a"b\nc"d', "a\\\nb", "\n", 'a"b', "a;b\\"])
+def test_report_fields_survive_quotes_and_line_breaks(spark, tmp_path, text):
+    # made-up subscribers with odd characters in the nationality
+    rows = [("0000001A", "A01", 0, 30, "F", text, "Single", ""), ("0000002A", "A01", 1, 31, "M", "ES", "", "Low")]
+    path = export.export_report(spark.createDataFrame(rows, model.REPORT_SCHEMA).coalesce(1), str(tmp_path))
+    whole = spark.read.options(header=True, sep=";", nullValue="\u0000", multiLine=True).schema(model.REPORT_SCHEMA).csv(path)
+    assert sorted(model.read_report(spark, path).collect()) == sorted(whole.collect()) and whole.count() == 2
+
+
 def test_text_lines_header_first_and_quoting(spark, tmp_path):
     df = spark.createDataFrame([("a,b", 'say "hi"', "plain"), ("x", None, "y")], "client_id string, date string, antenna_id string")
     out = str(tmp_path / "text")
