@@ -55,6 +55,16 @@ def test_kmeans_keeps_short_vectors_of_few_profiles_a_file(spark, monkeypatch):
     assert len(stash(spark.range(100).coalesce(1), "numbers", 10).inputFiles()) == 10
 
 
+def test_kmeans_spreads_profiles_over_tasks_by_their_number(spark, monkeypatch):
+    fitted, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, data: (fitted.append(data), fit(self, data))[1])
+    monkeypatch.setattr(mllib_segments, "FILE_PROFILES", 5)
+    rows = [(f"{i:07d}Q", "A07", dt.datetime(2026, 3, 16, i % 24)) for i in range(60)]
+    found = mllib_segments.fit_segments(spark.createDataFrame(rows, "client_id string, antenna_id string, ts timestamp_ntz"))
+    assert fitted[0].rdd.getNumPartitions() == 12 and fitted[0].count() == 60
+    assert sum(found.members()) == 60
+
+
 def test_patterns_are_stored_without_their_vectors(spark, monkeypatch):
     stored, keep = {}, mllib_segments.stash
     monkeypatch.setattr(mllib_segments, "stash", lambda df, name, *a: (stored.update({name: df.columns}), keep(df, name, *a))[1])
