@@ -40,6 +40,8 @@ class Encoder:
 
     The vocabulary splits a text before every single space between two visible
     characters, so the parts between such spaces can be encoded on their own.
+    The first word and the new ones are encoded in one go; every word but the first
+    begins with a space and holds no other, so its ids begin at the one whose bytes do.
     Texts with other runs of white space or special tokens go to the tokenizer whole.
     """
 
@@ -51,24 +53,34 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        # A byte-level vocabulary writes the space as this letter.
+        self.begins_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
         self.known: dict[str, bytes] = {}
+        """Ids of words after a space. Words with white space at an end are never kept."""
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def encode(self, text: str) -> np.ndarray:
         """The ids as unsigned 32-bit numbers."""
-        words = text.split(" ")
-        plain = "" not in words and not any(w[0].isspace() or w[-1].isspace() for w in words)
-        if not plain or any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        words[1:] = [" " + w for w in words[1:]]
+        first, *words = text.split(" ")
         known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
+        found = list(map(known.get, words))
+        new = list(dict.fromkeys(w for w, ids in zip(words, found) if ids is None)) if None in found else []
+        if any(not w or w[0].isspace() or w[-1].isspace() for w in (first, *new)) or any(s in text for s in self.special):
+            return self._ids(text)
+        if len(known) + len(new) > self.MOST_WORDS:
+            known.clear()
+            new = list(dict.fromkeys(words))
+        ids = self._ids(" ".join([first, *new]))
+        starts = (4 * np.flatnonzero(self.begins_word[ids])).tolist()
+        encoded, ends = ids.tobytes(), [*starts[1:], 4 * len(ids)]
         if new:
-            if len(known) + len(new) > self.MOST_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4")
+            known.update(zip(new, (encoded[a:b] for a, b in zip(starts, ends)), strict=True))
+            found = map(known.__getitem__, words)
+        return np.frombuffer(b"".join([encoded[: starts[0]] if new else encoded, *found]), dtype="<u4")
 
 
 def pack_lengths(lengths: list[int], window: int = WINDOW) -> list[list[tuple[int, int, int]]]:

@@ -84,6 +84,21 @@ def test_encoder_agrees_on_odd_white_space_and_special_tokens():
         assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_of_a_text_are_encoded_together():
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer, given = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    for text in ("one two, three\nfour five two,", "five six two, \u00e9t\u00e9 one"):
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert given == ["one two, three\nfour five", "five six \u00e9t\u00e9 one"]
+
+
 def test_later_passages_lose_their_lines(spark):
     passage = "\n".join(f"line {i} " + "word " * 8 for i in range(7))
     rows = [(2, "intro\n" + passage + "\nend"), (1, passage + "\nother"), (3, "short line\n" * 3), (4, None), (None, passage), (5, "")]
