@@ -9,27 +9,24 @@ complete, whatever the order of the lines.
   event can change are written to a log; the events after them stay open. Each
   attempt writes to a folder of its own and is recorded in a ledger last, so a batch
   that runs again after a failure counts once.
-* **Silences.** Spark's state store holds, for each client, the spans of time without
-  a silence. A timer fires when a silence is certain, and raises one alert.
+* **Silences.** Every micro-batch adds its events to the clients' spans of time without
+  a silence. An alert is logged when a silence is certain, and another row when its end
+  is. Attempts and ledger are as for stays.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.window import Window
 
 from activity_segments.functions.dates import file_date
 from activity_segments.operators import ingest
 from activity_segments.operators.stays import PAUSE_MINUTES, client_stays, with_origins
 from activity_segments.sources.tables import path_exists
-from activity_segments.streaming.jobs import event_instant
 
 EVENTS = "client_id string, antenna_id string, ts timestamp_ntz, events bigint"
 STAYS = "client_id string, antenna_id string, arrival timestamp_ntz, departure timestamp_ntz, events bigint"
@@ -97,88 +94,81 @@ def run_stays(raw: DataFrame, table: str, checkpoint_dir: str) -> None:
     query.awaitTermination()
 
 
-ALERT = "client_id string, last_seen timestamp, returned_at timestamp"
-SPANS = "starts array<long>, ends array<long>, raised boolean"
-SECOND = 1_000_000
-NOT_BACK = -(1 << 62)
-
-
-def merged_spans(starts: np.ndarray, ends: np.ndarray, silence: int) -> tuple[np.ndarray, np.ndarray]:
-    """Join spans of time that lie at most ``silence`` apart."""
-    order = np.argsort(starts, kind="stable")
-    starts, ends = starts[order], np.maximum.accumulate(ends[order])
-    apart = np.flatnonzero(starts[1:] - ends[:-1] > silence)
-    return starts[np.r_[0, apart + 1]], ends[np.r_[apart, len(ends) - 1]]
-
-
-def silence_alerts(events: DataFrame, hours: int = SILENCE_HOURS, delay: str = "3 days") -> DataFrame:
-    """Alerts for a stream ``events(client_id, event_time)``: one row when a silence is certain, one when its end is.
-
-    ``last_seen`` names the silence; ``returned_at`` is null in the first row unless the client is back by then.
-    """
-    silence = hours * 3600 * SECOND
-
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if key[0] is None:  # the clock
-            return
-        starts, ends, raised = state.get if state.exists else ([], [], False)
-        starts, ends = np.array(starts, np.int64), np.array(ends, np.int64)
-        if not state.hasTimedOut:
-            for batch in batches:
-                times = batch["time"].to_numpy(np.int64)
-                starts, ends = merged_spans(np.r_[starts, times], np.r_[ends, times], silence)
-        now, found = state.getCurrentWatermarkMs() * 1000, []
-        while len(ends) and ends[0] + silence < now:
-            back = starts[1] if len(starts) > 1 and starts[1] < now else None
-            if not raised or back is not None:
-                found.append((key[0], ends[0], NOT_BACK if back is None else back))
-            raised = back is None
-            if back is None:
-                break
-            starts, ends = starts[1:], ends[1:]
-        state.update((starts.tolist(), ends.tolist(), raised))
-        wake = starts[1] if raised and len(starts) > 1 else None if raised else ends[0] + silence
-        if wake is not None:
-            state.setTimeoutTimestamp(max(int(wake // 1000), now // 1000) + 1)
-        if found:
-            yield pd.DataFrame(found, columns=["client_id", "last_seen", "returned_at"])
-
-    timed = events.withWatermark("event_time", delay).select("client_id", F.unix_micros("event_time").alias("time"), "event_time")
-    found = timed.groupBy("client_id").applyInPandasWithState(
-        watch, "client_id string, last_seen long, returned_at long", SPANS, "append", GroupStateTimeout.EventTimeTimeout
+ALERT = "client_id string, last_seen timestamp_ntz, returned_at timestamp_ntz"
+SPANS = "client_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, raised boolean"
+FOUND = f"{SPANS}, returned_at timestamp_ntz, silent boolean"
+CLOSINGS = 1 << 20
+"""Ledger numbers between two micro-batches, for closings of the input."""
+
+
+def merged_spans(spans: DataFrame, silence: Column) -> DataFrame:
+    """Join a client's spans of time that lie at most ``silence`` apart; ``raised`` stays with the end that it belongs to."""
+    order = Window.partitionBy("client_id").orderBy("first_seen", "last_seen")
+    before = F.max("last_seen").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = spans.withColumn("starts", F.when(F.col("first_seen") <= before + silence, 0).otherwise(1))
+    numbered = starts.withColumn("span", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = numbered.groupBy("client_id", "span").agg(F.min("first_seen").alias("first_seen"), F.max(F.struct("last_seen", "raised")).alias("end"))
+    return joined.select("client_id", "first_seen", "end.*")
+
+
+def _open_spans(spark: SparkSession, folder: str, done: list[tuple[int, str, dt.date]]) -> DataFrame:
+    """The spans after which a silence may still begin or end."""
+    found = _read(spark, [f"{folder}/batches/{b}-{a}/spans" for b, a, _ in done[-1:]], FOUND)
+    going_on = found.where(~F.col("silent") | F.col("returned_at").isNull())
+    return going_on.select("client_id", "first_seen", "last_seen", (F.col("raised") | F.col("silent")).alias("raised"))
+
+
+def _raise_alerts(spans: DataFrame, folder: str, step: int, attempt: str, latest: dt.date, complete: dt.datetime, hours: int) -> None:
+    """Log the silences that are certain, and the returns from them, once no event before ``complete`` can come; then record the step."""
+    spark, silence = spans.sparkSession, F.make_dt_interval(hours=F.lit(hours))
+    limit = F.lit(complete).cast("timestamp_ntz")
+    back = F.lead("first_seen").over(Window.partitionBy("client_id").orderBy("first_seen"))
+    found = merged_spans(spans, silence).withColumn("returned_at", back)
+    found = found.withColumns({"returned_at": F.when(F.col("returned_at") < limit, F.col("returned_at")), "silent": F.col("last_seen") + silence < limit})
+    found.write.parquet(f"{folder}/batches/{step}-{attempt}/spans")
+    found = spark.read.schema(FOUND).parquet(f"{folder}/batches/{step}-{attempt}/spans")
+    alerts = found.where(F.col("silent") & (~F.col("raised") | F.col("returned_at").isNotNull()))
+    alerts.select("client_id", "last_seen", "returned_at").write.parquet(f"{folder}/alerts/step={step}/attempt={attempt}")
+    spark.createDataFrame([(step, attempt, latest)], LEDGER).coalesce(1).write.parquet(f"{folder}/ledger/{step}-{attempt}")
+
+
+def add_silences(events: DataFrame, batch: int, folder: str, hours: int = SILENCE_HOURS) -> None:
+    """Add the validated events of a micro-batch to the clients' spans without a silence, and raise the alerts that are certain."""
+    spark, step, attempt = events.sparkSession, batch * CLOSINGS, uuid.uuid4().hex
+    done = _attempts(spark, folder, before=step)
+    # Events of one day, or of one hour for short silences, have no silence between them.
+    part = F.date_trunc("day" if hours >= 24 else "hour", "ts")
+    seen = near_file_date(events).groupBy("client_id", part.alias("part")).agg(
+        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"), F.max(file_date("file_name")).alias("date")
     )
-    back = F.when(F.col("returned_at") != NOT_BACK, F.timestamp_micros("returned_at"))
-    return found.select("client_id", F.timestamp_micros("last_seen").alias("last_seen"), back.alias("returned_at"))
-
-
-def set_clock(spark: SparkSession, folder: str, time: dt.datetime) -> None:
-    """Tell a stream that reads the clock ``folder`` that all events up to ``time`` (wall clock) have arrived."""
-    clock = spark.range(1).select(F.lit(None).cast("string").alias("client_id"), F.lit(time).cast("timestamp_ntz").alias("ts"))
-    clock.coalesce(1).write.mode("append").parquet(folder)
+    seen.write.parquet(f"{folder}/batches/{step}-{attempt}/new")
+    new = spark.read.parquet(f"{folder}/batches/{step}-{attempt}/new")
+    latest = max([d for d in (new.agg(F.max("date")).first()[0], done[-1][2] if done else None) if d], default=None)
+    if latest is None:
+        return
+    spans = _open_spans(spark, folder, done).unionByName(new.select("client_id", "first_seen", "last_seen", F.lit(False).alias("raised")))
+    complete = dt.datetime.combine(latest, dt.time()) - dt.timedelta(days=1)
+    _raise_alerts(spans, folder, step, attempt, latest, complete, hours)
 
 
 def run_silence_alerts(raw: DataFrame, folder: str, checkpoint_dir: str, hours: int = SILENCE_HOURS) -> None:
     """Add the alerts of the available part of a raw event stream to the log in ``folder``."""
-    spark = raw.sparkSession
-    clock = f"{folder}/clock"
-    if not path_exists(spark, clock):
-        set_clock(spark, clock, dt.datetime(1970, 1, 2))
-    ticks = spark.readStream.schema("client_id string, ts timestamp_ntz").parquet(clock)
-    events = near_file_date(ingest.ingest_events(raw)).select("client_id", "ts").unionByName(ticks)
-    exact = F.timestamp_micros(F.unix_micros(event_instant("ts")) + F.expr("CAST(extract(SECOND FROM ts) * 1000000 AS BIGINT) % 1000000"))
-    alerts = silence_alerts(events.select("client_id", exact.alias("event_time")), hours)
     query = (
-        alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True).start(f"{folder}/alerts")
+        ingest.ingest_events(raw).writeStream.foreachBatch(lambda events, batch: add_silences(events, batch, folder, hours))
+        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     )
     query.awaitTermination()
 
 
 def close_silences(raw: DataFrame, folder: str, checkpoint_dir: str, end: dt.datetime, hours: int = SILENCE_HOURS) -> None:
     """Raise the alerts that are due once the input has ended at ``end``."""
-    # Events may lie up to a day beyond the end, and the watermark is three days behind the clock.
-    set_clock(raw.sparkSession, f"{folder}/clock", end + dt.timedelta(days=5))
     run_silence_alerts(raw, folder, checkpoint_dir, hours)
+    spark = raw.sparkSession
+    done = _attempts(spark, folder)
+    if done:
+        # Events may lie up to a day beyond the end.
+        complete = end + max(dt.timedelta(days=2), dt.timedelta(hours=hours))
+        _raise_alerts(_open_spans(spark, folder, done), folder, done[-1][0] + 1, uuid.uuid4().hex, done[-1][2], complete, hours)
 
 
 def read_silences(spark: SparkSession, folder: str, end: dt.datetime | None = None, hours: int = SILENCE_HOURS) -> DataFrame:
@@ -186,9 +176,7 @@ def read_silences(spark: SparkSession, folder: str, end: dt.datetime | None = No
 
     With the ``end`` of the input, silences that had not lasted ``hours`` by then are left out.
     """
-    wall = lambda c: F.to_utc_timestamp(c, F.current_timezone()).cast("timestamp_ntz")
-    log = spark.read.schema(ALERT).parquet(f"{folder}/alerts")
+    log = _read(spark, [f"{folder}/alerts/step={b}/attempt={a}" for b, a, _ in _attempts(spark, folder)], ALERT)
     alerts = log.groupBy("client_id", "last_seen").agg(F.max("returned_at").alias("returned_at"))
-    alerts = alerts.select("client_id", wall("last_seen").alias("last_seen"), wall("returned_at").alias("returned_at"))
     alerts = alerts.select("client_id", "last_seen", (F.col("last_seen") + F.make_dt_interval(hours=F.lit(hours))).alias("alert_at"), "returned_at")
     return alerts if end is None else alerts.where(F.col("returned_at").isNotNull() | (F.col("alert_at") < F.lit(end).cast("timestamp_ntz")))

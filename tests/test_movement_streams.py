@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from activity_segments.streaming import jobs, movement
 from tests.test_movement import expected_stays
@@ -89,3 +90,15 @@ def test_each_silence_raises_one_alert(spark, deliveries, tmp_path):
     assert 0 < early < len(expected)
     log = spark.read.schema(movement.ALERT).parquet(f"{folder}/alerts")
     assert log.groupBy("client_id", "last_seen", "returned_at").count().where("count > 1").count() == 0
+
+
+def test_spans_join_across_late_events_and_keep_their_alert(spark):
+    at = lambda day, hour=0: dt.datetime(2026, 3, day, hour)
+    rows = [
+        ("a", at(1), at(2), False), ("a", at(5), at(6), False), ("a", at(3), at(4), False),  # the late one fills the gap
+        ("b", at(1), at(9), False), ("b", at(2), at(3), False), ("b", at(11), at(11), False),  # a span inside another; exactly two days
+        ("c", at(1), at(2), True), ("c", at(2), at(2), False), ("c", at(4, 1), at(5), False),
+    ]
+    spans = spark.createDataFrame(rows, movement.SPANS)
+    found = [tuple(r) for r in movement.merged_spans(spans, F.make_dt_interval(hours=F.lit(48))).collect()]
+    assert sorted(found) == [("a", at(1), at(6), False), ("b", at(1), at(11), False), ("c", at(1), at(2), True), ("c", at(4, 1), at(5), False)]
